@@ -181,6 +181,19 @@ INTAKE_COUNTS = _s(
     ("rejected", T.LongType()),
 )
 
+HOT_BARS = _s(
+    ("symbol", T.StringType()),
+    ("rn", T.LongType()),
+    ("time_id", T.LongType()),
+    ("avg_price", PRICE),
+    ("max_price", PRICE),
+    ("min_price", PRICE),
+    ("open_price", PRICE),
+    ("close_price", PRICE),
+    ("total_volume", T.LongType()),
+    ("trade_count", T.LongType()),
+)
+
 TABLES: dict[str, T.StructType] = {
     "trade_msgs": TRADE_MSGS,
     "raw_trades": RAW_TRADES,
@@ -199,4 +212,5 @@ TABLES: dict[str, T.StructType] = {
     "rejected_messages": REJECTED_MESSAGES,
     "field_errors": FIELD_ERRORS,
     "intake_counts": INTAKE_COUNTS,
+    "hot_bars": HOT_BARS,
 }

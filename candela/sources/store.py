@@ -77,13 +77,13 @@ class TableStore:
         Touched partitions that end with no rows are cleared.
         """
         col, derive = PARTITIONS[name]
+        # Touched dates are bounded by calendar days, not by rows, so they are
+        # brought to the driver before any file they derive from is replaced.
+        touched = {r[0] for r in touched_dates.select("d").distinct().collect()}
         rows = conform(new_rows, name).withColumn(col, derive).checkpoint(eager=True)
+        kept = {r[0] for r in rows.select(col).distinct().collect()}
         self._write(name, rows, mode="overwrite", dynamic=True, with_partition=True)
-        kept = rows.select(F.col(col).alias("d")).distinct()
-        emptied = touched_dates.select("d").distinct().join(kept, "d", "left_anti")
-        # Emptied partitions are few (bounded by touched calendar days), so
-        # their dates are brought to the driver to issue one statement each.
-        for (d,) in emptied.collect():
+        for d in sorted(touched - kept):
             self._clear_partition(name, col, d)
 
     def append_batch(self, name: str, rows: DataFrame, batch_id: int) -> None:
