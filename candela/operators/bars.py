@@ -162,3 +162,22 @@ def recent_buckets(trades: DataFrame, k: int = 30) -> DataFrame:
     top = b.orderBy(F.desc("time_bucket"), F.asc("symbol")).limit(k)
     w = Window.orderBy(F.desc("time_bucket"), F.asc("symbol"))
     return top.select(F.row_number().over(w).cast("bigint").alias("rn"), "symbol", "time_bucket")
+
+
+def newest_bars(bars: DataFrame, symbol: str, min_avg: str, max_avg: str, n: int = 20) -> DataFrame:
+    """The newest ``n`` bars of one symbol whose average lies in an inclusive range.
+
+    Bars carry symbol, time_bucket, avg_price and trade_count.  ``total`` is
+    the number of matching bars, a scalar subquery over the same filter.
+    """
+    m = bars.where(
+        (F.col("symbol") == canonical_symbol(F.lit(symbol)))
+        & (F.col("avg_price") >= F.lit(min_avg).cast("decimal(18,4)"))
+        & (F.col("avg_price") <= F.lit(max_avg).cast("decimal(18,4)"))
+    )
+    total = m.agg(F.count(F.lit(1))).scalar()
+    top = m.orderBy(F.desc("time_bucket")).limit(n)
+    w = Window.orderBy(F.desc("time_bucket"))
+    return top.select(
+        F.row_number().over(w).cast("bigint").alias("rn"), "symbol", "time_bucket", "avg_price", "trade_count", total.alias("total")
+    )

@@ -8,7 +8,7 @@ joins against them are left to the planner's size-checked broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candela.functions.timecols import calendar_parts, minute_start, time_id
@@ -171,3 +171,19 @@ def layer_sync(stage: DataFrame, fact: DataFrame) -> DataFrame:
         F.coalesce(F.sum("_f"), F.lit(0)).cast("bigint").alias("fact_rows"),
     )
     return counts.withColumn("in_sync", F.col("stage_rows") == F.col("fact_rows"))
+
+
+def first_write_facts(trades: DataFrame, batch_col: str = "batch") -> DataFrame:
+    """Facts frozen at their first write when trades arrive in numbered batches.
+
+    A bucket's fact is written once, by the first batch holding one of its
+    trades, from the trades seen up to that batch; no earlier batch has a
+    trade in the bucket, so that is exactly the bucket's trades of its first
+    batch.  Computed in one pass, without replaying the batches one by one.
+    """
+    t = trades.withColumn("time_bucket", minute_start("event_time"))
+    w = Window.partitionBy("symbol", "time_bucket")
+    first = t.withColumn("first_batch", F.min(batch_col).over(w)).where(F.col(batch_col) == F.col("first_batch"))
+    bars = ohlcv_bars(first.drop("time_bucket"))
+    keys = first.select("symbol", "time_bucket", F.col("first_batch").cast("int").alias("first_batch")).distinct()
+    return bars.join(keys, ["symbol", "time_bucket"], "inner")

@@ -75,3 +75,58 @@ def dirty_buckets(spark: SparkSession, root: str, batch_id: int = 0) -> DataFram
     out = S.new_run_dir(spark, "dirty_buckets")
     write_table(req, f"{out}/rebuild_requests")
     return spark.read.parquet(f"{out}/rebuild_requests").select("symbol", "time_bucket", "job_type", "job_id")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+# The exact average is round-half-up of sum/count in integer arithmetic.
+_TRADES_SQL = "(select event_id, upper(symbol) as symbol, price, volume, event_time from raw_trades)"
+_AVG_SQL = (
+    "cast(cast((2 * cast(sum(price) * 10000 as hugeint) + count(*)) // (2 * count(*)) as decimal(18,0)) * 0.0001"
+    " as decimal(18,4))"
+)
+
+
+def _bars_sql(bucket: str, with_avg: bool) -> str:
+    avg = f", {_AVG_SQL} as avg_price" if with_avg else ""
+    return f"""
+select symbol, {bucket} as time_bucket,
+       first(price order by event_time, event_id) as open_price, max(price) as high_price,
+       min(price) as low_price, last(price order by event_time, event_id) as close_price,
+       cast(sum(volume) as bigint) as total_volume, count(*) as trade_count{avg}
+from {_TRADES_SQL} t group by 1, 2"""
+
+
+OHLCV_BARS_SQL = _bars_sql("date_trunc('minute', event_time)", False)
+HOURLY_BARS_SQL = _bars_sql("date_trunc('hour', event_time)", True)
+DAILY_BARS_SQL = _bars_sql("date_trunc('day', event_time)", True)
+
+BAR_AVG_PRICE_SQL = f"""
+select symbol, date_trunc('minute', event_time) as time_bucket, {_AVG_SQL} as avg_price, count(*) as trade_count
+from {_TRADES_SQL} t group by 1, 2"""
+
+_BUSIEST_SQL = f"(select symbol from {_TRADES_SQL} t group by symbol order by count(*) desc, symbol limit 1)"
+
+BUCKET_TRADES_SQL = f"""
+select row_number() over (order by event_time, event_id) as rn, event_id, symbol, price, volume, event_time
+from {_TRADES_SQL} t
+where symbol = {_BUSIEST_SQL}
+  and event_time >= timestamp '2026-03-02 09:00:00' and event_time < timestamp '2026-03-02 10:00:00'"""
+
+RECENT_TRADES_SQL = f"""
+select count(*) as trades, cast(coalesce(sum(volume), 0) as bigint) as volume
+from {_TRADES_SQL} t
+where symbol = {_BUSIEST_SQL} and event_time > timestamp '2026-03-02 10:00:00' - interval 1 hour"""
+
+LATEST_TRADES_SQL = f"""
+select row_number() over (order by event_time desc, event_id desc) as rn, event_id, symbol, price, volume, event_time
+from {_TRADES_SQL} t order by event_time desc, event_id desc limit 5"""
+
+RECENT_BUCKETS_SQL = f"""
+select row_number() over (order by time_bucket desc, symbol) as rn, symbol, time_bucket
+from (select distinct symbol, date_trunc('minute', event_time) as time_bucket from {_TRADES_SQL} t)
+order by time_bucket desc, symbol limit 30"""
+
+TRADES_FOR_BUCKETS_SQL = f"""
+select event_id, symbol, price, volume, event_time, date_trunc('minute', event_time) as time_bucket
+from {_TRADES_SQL} t
+where (symbol, date_trunc('minute', event_time)) in (select (symbol, time_bucket) from job_runs)"""

@@ -79,3 +79,61 @@ def latest_bars_per_symbol(spark: SparkSession, root: str, n: int = 20) -> DataF
     """The newest twenty facts of every symbol."""
     t = TableSet(spark, root)
     return R.latest_bars_per_symbol(t.read("bar_fact"), t.read("minute_dim"), n)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+_REPORT_SQL = """
+select symbol || ':' || cast(f.time_id as varchar) as id, symbol, m.ts as timestamp, avg_price, max_price,
+       min_price, open_price, close_price, total_volume, trade_count"""
+
+QUERY_BARS_SQL = f"""
+with m as (
+  {_REPORT_SQL}, f.time_id
+  from bar_fact f join minute_dim m on f.time_id = m.time_id
+  where m.ts between timestamp '2026-03-02 09:00:00' and timestamp '2026-03-06 14:45:00'
+    and avg_price between 20 and 200),
+r as (select *, row_number() over (order by time_id desc, symbol) as rn, count(*) over () as total from m)
+select rn, id, symbol, timestamp, avg_price, max_price, min_price, open_price, close_price, total_volume,
+       trade_count, total
+from r where rn between 21 and 40"""
+
+FILTER_BARS_SQL = f"""
+{_REPORT_SQL}
+from bar_fact f join minute_dim m on f.time_id = m.time_id
+where symbol = (select symbol from bar_fact group by symbol order by count(*) desc, symbol limit 1)
+  and m.ts between timestamp '2026-02-02 09:00:00' and timestamp '2026-02-27 14:45:00'"""
+
+REPORT_ROWS_SQL = f"""
+{_REPORT_SQL}
+from bar_fact f left join minute_dim m on f.time_id = m.time_id"""
+
+JOIN_FACT_TIME_SQL = """
+select symbol, f.time_id, avg_price, max_price, min_price, open_price, close_price, total_volume, trade_count,
+       ts, hour_of_day, day_of_month, month_of_year, year
+from bar_fact f join minute_dim m on f.time_id = m.time_id"""
+
+ATTACH_TIMESTAMPS_SQL = """
+select symbol, f.time_id, m.ts from bar_fact f left join minute_dim m on f.time_id = m.time_id"""
+
+RESOLVE_TIME_BOUNDS_SQL = """
+with r(range_id, lo, hi) as (values
+  (1, timestamp '2026-02-16 00:00:00', timestamp '2026-02-17 23:59:00'),
+  (2, timestamp '2026-03-02 11:31:00', timestamp '2026-03-02 12:59:00'),
+  (3, timestamp '2025-12-01 00:00:00', timestamp '2026-01-05 09:00:00'),
+  (4, timestamp '2026-06-26 14:00:00', timestamp '2026-12-31 00:00:00'),
+  (5, timestamp '2027-01-01 00:00:00', timestamp '2027-02-01 00:00:00')),
+b as (select range_id,
+        (select min(ts) from minute_dim where ts >= lo) as lo_ts,
+        (select max(ts) from minute_dim where ts <= hi) as hi_ts
+      from r)
+select range_id, lo_ts, hi_ts, (lo_ts is null or hi_ts is null or lo_ts > hi_ts) as empty from b"""
+
+LIST_SYMBOLS_SQL = """
+select row_number() over (order by symbol) as rn, symbol from (select distinct symbol from bar_fact)"""
+
+LATEST_BARS_PER_SYMBOL_SQL = """
+select symbol, rn, time_id, symbol || ':' || cast(time_id as varchar) as id, ts as timestamp, avg_price,
+       max_price, min_price, open_price, close_price, total_volume, trade_count
+from (select f.*, m.ts, row_number() over (partition by symbol order by f.time_id desc) as rn
+      from bar_fact f left join minute_dim m on f.time_id = m.time_id)
+where rn <= 20"""

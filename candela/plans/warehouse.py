@@ -31,7 +31,7 @@ def _warehouse(t: TableSet) -> Warehouse:
 
 def _write_partitioned(df: DataFrame, out: str, name: str) -> DataFrame:
     col, derive = PARTITIONS[name]
-    write_table(conform(df, name).withColumn(col, derive), f"{out}/{name}", [col])
+    write_table(conform(df, name).withColumn(col, derive()), f"{out}/{name}", [col])
     return read_written(df.sparkSession, f"{out}/{name}", name)
 
 
@@ -251,3 +251,57 @@ def replay_jobs(spark: SparkSession, root: str) -> DataFrame:
     write_table(ledger, f"{out}/job_runs")
     return results.select("job_id", "symbol", "time_bucket", "trade_count", "status", "retry_count")
 
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+_TRADES_SQL = "(select event_id, upper(symbol) as symbol, price, volume, event_time from raw_trades)"
+_AVG_SQL = (
+    "cast(cast((2 * cast(sum(price) * 10000 as hugeint) + count(*)) // (2 * count(*)) as decimal(18,0)) * 0.0001"
+    " as decimal(18,4))"
+)
+_NEW_FACTS_SQL = f"""
+select symbol, epoch_ms(date_trunc('minute', event_time)) // 60000 as time_id, {_AVG_SQL} as avg_price,
+       max(price) as max_price, min(price) as min_price,
+       first(price order by event_time, event_id) as open_price,
+       last(price order by event_time, event_id) as close_price,
+       cast(sum(volume) as bigint) as total_volume, count(*) as trade_count
+from {_TRADES_SQL} t where symbol in (select symbol from symbols) group by 1, 2"""
+
+REBUILD_ALL_BARS_SQL = _NEW_FACTS_SQL
+
+NEW_FACTS_SQL = f"""
+select * from ({_NEW_FACTS_SQL}) n
+where not exists (select 1 from bar_fact f where f.symbol = n.symbol and f.time_id = n.time_id)"""
+
+CHECK_REFERENCES_SQL = f"""
+select symbol, time_bucket, time_id,
+       (reason is null) as loadable, reason
+from (select b.*, case when b.symbol not in (select symbol from symbols) then 'unknown_symbol'
+                        when b.time_id not in (select time_id from minute_dim) then 'unknown_minute' end as reason
+      from (select distinct symbol, date_trunc('minute', event_time) as time_bucket,
+                   epoch_ms(date_trunc('minute', event_time)) // 60000 as time_id from {_TRADES_SQL} t) b)"""
+
+ORPHAN_TRADES_SQL = f"""
+select symbol, count(*) as trades, cast(sum(volume) as bigint) as volume, min(event_time) as first_time,
+       max(event_time) as last_time, count(distinct date_trunc('minute', event_time)) as buckets
+from {_TRADES_SQL} t where symbol not in (select symbol from symbols) group by symbol"""
+
+UPSERT_DIM_TIME_SQL = f"""
+select * from minute_dim
+union all
+select time_id, ts, minute(ts), hour(ts), day(ts), month(ts), year(ts)
+from (select distinct epoch_ms(date_trunc('minute', event_time)) // 60000 as time_id,
+             date_trunc('minute', event_time) as ts from raw_trades)
+where time_id not in (select time_id from minute_dim)"""
+
+STAGE_FACT_DRIFT_SQL = """
+with s as (select symbol, epoch_ms(time_bucket) // 60000 as time_id, open_price, close_price, high_price,
+                  low_price, total_volume, event_count from bar_stage),
+j as (select coalesce(s.symbol, f.symbol) as symbol, coalesce(s.time_id, f.time_id) as time_id,
+             case when f.symbol is null then 'stage_only' when s.symbol is null then 'fact_only'
+                  when s.open_price <> f.open_price or s.close_price <> f.close_price
+                    or s.high_price <> f.max_price or s.low_price <> f.min_price
+                    or s.total_volume <> f.total_volume or s.event_count <> f.trade_count then 'differs' end as status,
+             s.event_count as stage_count, f.trade_count as fact_count
+      from s full outer join bar_fact f on s.symbol = f.symbol and s.time_id = f.time_id)
+select * from j where status is not null"""

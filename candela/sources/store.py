@@ -14,6 +14,7 @@ id, so re-running a batch replaces its own rows instead of adding copies.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,11 +26,11 @@ from candela.functions.timecols import MINUTES_PER_DAY
 from candela.sources.tables import conform, empty
 
 # Partition column of each maintained table, and how it derives from the row.
-PARTITIONS: dict[str, tuple[str, Column]] = {
-    "raw_trades": ("event_date", F.to_date("event_time")),
-    "bar_stage": ("bucket_date", F.to_date("time_bucket")),
-    "bar_fact": ("bar_date", F.date_from_unix_date(F.floor(F.col("time_id") / MINUTES_PER_DAY).cast("int"))),
-    "minute_dim": ("minute_date", F.to_date("ts")),
+PARTITIONS: dict[str, tuple[str, Callable[[], Column]]] = {
+    "raw_trades": ("event_date", lambda: F.to_date("event_time")),
+    "bar_stage": ("bucket_date", lambda: F.to_date("time_bucket")),
+    "bar_fact": ("bar_date", lambda: F.date_from_unix_date(F.floor(F.col("time_id") / MINUTES_PER_DAY).cast("int"))),
+    "minute_dim": ("minute_date", lambda: F.to_date("ts")),
 }
 BATCH_TABLES = ("quarantine", "rebuild_requests", "rejected_messages", "field_errors", "intake_counts", "job_attempts")
 
@@ -80,7 +81,7 @@ class TableStore:
         # Touched dates are bounded by calendar days, not by rows, so they are
         # brought to the driver before any file they derive from is replaced.
         touched = {r[0] for r in touched_dates.select("d").distinct().collect()}
-        rows = conform(new_rows, name).withColumn(col, derive).checkpoint(eager=True)
+        rows = conform(new_rows, name).withColumn(col, derive()).checkpoint(eager=True)
         kept = {r[0] for r in rows.select(col).distinct().collect()}
         self._write(name, rows, mode="overwrite", dynamic=True, with_partition=True)
         for d in sorted(touched - kept):
@@ -106,7 +107,7 @@ class TableStore:
         col, derive = PARTITIONS.get(name, (None, None))
         out = conform(df, name)
         if col is not None:
-            out = df.select(*out.columns, col) if with_partition else out.withColumn(col, derive)
+            out = df.select(*out.columns, col) if with_partition else out.withColumn(col, derive())
         w = out.write.mode(mode).option("partitionOverwriteMode", "dynamic" if dynamic else "static")
         if col is not None:
             w = w.partitionBy(col)
