@@ -109,7 +109,7 @@ with a as {_ATTEMPTS_SQL},
 g as (select job_id,
         arg_max(job_type, attempt_seq) as job_type, arg_max(symbol, attempt_seq) as symbol,
         arg_max(time_bucket, attempt_seq) as time_bucket,
-        arg_max({'ok': ok}, attempt_seq).ok as last_ok, arg_max(retry_count, attempt_seq) as retry_count,
+        arg_max(struct_pack(ok := ok), attempt_seq).ok as last_ok, arg_max(retry_count, attempt_seq) as retry_count,
         max(case when ok then attempt_seq end) as ok_seq,
         max(case when ok = false and retry_count >= 3 then attempt_seq end) as fail_seq,
         min("at") as created_at, max("at") as updated_at
