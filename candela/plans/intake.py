@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from candela import session as S
 from candela.operators import ingest as I
 from candela.operators.bars import rebuild_requests
+from candela.plans.pipeline import checkpointed
 from candela.sources.tables import TableSet, read_written, write_table
 
 
@@ -99,7 +100,7 @@ def ingest_trades(spark: SparkSession, root: str) -> DataFrame:
     write_table(I.reject_trades(msgs), f"{out}/rejected_messages")
     write_table(I.validation_errors(msgs), f"{out}/field_errors")
     write_table(I.ingest_counts(msgs).withColumn("batch_id", F.lit(0).cast("bigint")), f"{out}/intake_counts")
-    acc = I.accepted_trades(msgs)
+    acc = checkpointed(I.accepted_trades(msgs))
     write_table(rebuild_requests(I.touched_buckets(acc, raw), F.lit(0)), f"{out}/rebuild_requests")
     merged = I.merge_raw(raw, I.latest_versions(acc, "msg_id"))
     write_table(merged.withColumn("event_date", F.to_date("event_time")), f"{out}/raw_trades", ["event_date"])

@@ -10,6 +10,7 @@ bar is always recomputed from the raw layer.  The step is a pure function of
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -48,12 +49,30 @@ def bucket_bars(trades: DataFrame, buckets: DataFrame) -> DataFrame:
     return B.ohlcv_bars(B.trades_for_buckets(trades, buckets))
 
 
+Materialize = Callable[[DataFrame], DataFrame]
+
+
+def _keep(df: DataFrame) -> DataFrame:
+    return df
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialize a result reused by several writes in the shared checkpoint folder.
+
+    A reliable checkpoint both avoids recomputing the result for every table
+    written from it and cuts the lineage, so a lost executor does not send
+    the job back to the raw input.
+    """
+    return df.checkpoint(eager=True)
+
+
 def rebuild_buckets(
     wh: Warehouse,
     buckets: DataFrame,
     mode: str = "refresh",
     drop_empty: bool = True,
     now: Column | None = None,
+    materialize: Materialize = _keep,
 ) -> StepResult:
     """Recompute staging, time rows and facts of the given (symbol, time_bucket) buckets.
 
@@ -61,11 +80,13 @@ def rebuild_buckets(
     quarantine rows.  With ``drop_empty`` a bucket that has no trades left
     loses its staging bar and fact (refresh mode only); otherwise it keeps
     them.  ``mode="insert_only"`` adds facts only for keys that have none.
+    ``materialize`` is applied to the recomputed bars, which every output
+    table reads.
     """
-    b = buckets.select("symbol", "time_bucket").distinct()
+    b = materialize(buckets.select("symbol", "time_bucket").distinct())
     known = b.join(wh.symbols.select("symbol"), "symbol", "left_semi")
     orphans = W.orphan_buckets(b, wh.symbols)
-    bars = bucket_bars(B.trades_of_raw(wh.raw), known)
+    bars = materialize(bucket_bars(B.trades_of_raw(wh.raw), known))
 
     replaced = known if drop_empty else bars.select("symbol", "time_bucket")
     stage_kept = wh.stage.join(replaced, ["symbol", "time_bucket"], "left_anti")
@@ -90,16 +111,19 @@ def apply_trades(
     mode: str = "refresh",
     drop_empty: bool = True,
     now: Column | None = None,
+    materialize: Materialize = _keep,
 ) -> StepResult:
     """Apply a batch of landed messages: merge accepted trades into raw, then rebuild.
 
     Touched buckets are those of the accepted trades and of the stored
-    versions they replace.
+    versions they replace.  ``materialize`` is applied to the decoded
+    accepted trades and to the merged raw layer, so each JSON payload is
+    parsed once.
     """
-    acc = I.accepted_trades(msgs)
+    acc = materialize(I.accepted_trades(msgs))
     buckets = I.touched_buckets(acc, wh.raw)
-    raw = I.merge_raw(wh.raw, I.latest_versions(acc, "msg_id", now))
-    return rebuild_buckets(replace(wh, raw=raw), buckets, mode, drop_empty, now)
+    raw = materialize(I.merge_raw(wh.raw, I.latest_versions(acc, "msg_id", now)))
+    return rebuild_buckets(replace(wh, raw=raw), buckets, mode, drop_empty, now, materialize)
 
 
 def changed_symbols(bars: DataFrame, buckets: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from candela.functions.timecols import minute_start
 from candela.operators import bars as B
 from candela.operators import jobs as J
 from candela.operators import warehouse as W
-from candela.plans.pipeline import Warehouse, apply_trades, changed_symbols, rebuild_buckets, refresh_hot_rows
+from candela.plans.pipeline import Warehouse, apply_trades, changed_symbols, checkpointed, rebuild_buckets, refresh_hot_rows
 from candela.operators.reports import latest_bars_per_symbol
 from candela.sources.store import PARTITIONS
 from candela.sources.tables import TableSet, conform, empty, read_written, write_table
@@ -135,7 +135,7 @@ def rebuild_all_bars(spark: SparkSession, root: str) -> DataFrame:
     trades = B.trades_of_raw(wh.raw)
     buckets = trades.select("symbol", minute_start("event_time").alias("time_bucket")).distinct()
     fresh = Warehouse(wh.raw, empty(spark, "bar_stage"), empty(spark, "bar_fact"), wh.dim, wh.symbols)
-    res = rebuild_buckets(fresh, buckets, "refresh", True)
+    res = rebuild_buckets(fresh, buckets, "refresh", True, materialize=checkpointed)
     _write_partitioned(res.warehouse.stage, out, "bar_stage")
     _write_partitioned(res.warehouse.dim, out, "minute_dim")
     write_table(conform(res.orphans, "quarantine"), f"{out}/quarantine")
@@ -146,7 +146,7 @@ def rebuild_all_bars(spark: SparkSession, root: str) -> DataFrame:
 def apply_late_trades(spark: SparkSession, root: str) -> DataFrame:
     """Apply all landed messages as one batch in insert-only mode; staging afterwards."""
     t = TableSet(spark, root)
-    res = apply_trades(_warehouse(t), t.read("trade_msgs"), mode="insert_only", drop_empty=False)
+    res = apply_trades(_warehouse(t), t.read("trade_msgs"), mode="insert_only", drop_empty=False, materialize=checkpointed)
     out = S.new_run_dir(spark, "apply_late_trades")
     _write_partitioned(res.warehouse.raw, out, "raw_trades")
     _write_partitioned(res.warehouse.fact, out, "bar_fact")
@@ -166,7 +166,7 @@ def process_rebuild_requests(spark: SparkSession, root: str) -> DataFrame:
     runs = t.read("job_runs")
     started = time.monotonic()
     out = S.new_run_dir(spark, "process_rebuild_requests")
-    res = rebuild_buckets(_warehouse(t), runs.select("symbol", "time_bucket"), "refresh", drop_empty=False)
+    res = rebuild_buckets(_warehouse(t), runs.select("symbol", "time_bucket"), "refresh", drop_empty=False, materialize=checkpointed)
     _write_partitioned(res.warehouse.stage, out, "bar_stage")
     _write_partitioned(res.warehouse.dim, out, "minute_dim")
     fact = _write_partitioned(res.warehouse.fact, out, "bar_fact")
@@ -212,7 +212,7 @@ def replay_dead_letters(spark: SparkSession, root: str) -> DataFrame:
     write_table(outcomes, f"{out}/replay_outcomes")
     outcomes = spark.read.parquet(f"{out}/replay_outcomes")
     loaded = outcomes.where(F.col("outcome") == "loaded").select("symbol", "time_bucket")
-    res = rebuild_buckets(_warehouse(t), loaded, "refresh", drop_empty=False)
+    res = rebuild_buckets(_warehouse(t), loaded, "refresh", drop_empty=False, materialize=checkpointed)
     _write_partitioned(res.warehouse.stage, out, "bar_stage")
     _write_partitioned(res.warehouse.fact, out, "bar_fact")
     still = quarantine.join(outcomes.where(F.col("outcome") == "failed").select("symbol", "time_bucket"), ["symbol", "time_bucket"], "left_semi")
@@ -236,7 +236,7 @@ def replay_jobs(spark: SparkSession, root: str) -> DataFrame:
     out = S.new_run_dir(spark, "replay_jobs")
     write_table(results, f"{out}/replay_results")
     results = spark.read.parquet(f"{out}/replay_results")
-    res = rebuild_buckets(_warehouse(t), failed.select("symbol", "time_bucket"), "refresh", drop_empty=False)
+    res = rebuild_buckets(_warehouse(t), failed.select("symbol", "time_bucket"), "refresh", drop_empty=False, materialize=checkpointed)
     _write_partitioned(res.warehouse.stage, out, "bar_stage")
     _write_partitioned(res.warehouse.fact, out, "bar_fact")
     upd = results.select("job_id", F.col("status").alias("_st"), F.col("retry_count").alias("_rc"))

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from candela import schemas
 from candela.operators import bars as B
 from candela.operators import ingest as I
-from candela.plans.pipeline import Warehouse, changed_symbols, rebuild_buckets, refresh_hot_rows
+from candela.plans.pipeline import Warehouse, changed_symbols, checkpointed, rebuild_buckets, refresh_hot_rows
 from candela.sources.store import TableStore
 from candela.sources.tables import conform
 
@@ -86,7 +86,7 @@ class TradeStreamJob:
             st.append_batch("intake_counts", I.ingest_counts(msgs), batch_id)
         if not ({"raw", "bars"} & set(steps)):
             return
-        acc = I.accepted_trades(msgs)
+        acc = checkpointed(I.accepted_trades(msgs))
         raw_now = st.read("raw_trades")
         earlier = st.read_batch("rebuild_requests", batch_id).select("symbol", "time_bucket")
         touched = I.touched_buckets(acc, raw_now).unionByName(earlier).distinct()
@@ -111,7 +111,7 @@ class TradeStreamJob:
             dim=st.read_partitions("minute_dim", dates),
             symbols=st.read("symbols"),
         )
-        res = rebuild_buckets(wh, requests, "refresh", drop_empty=True)
+        res = rebuild_buckets(wh, requests, "refresh", drop_empty=True, materialize=checkpointed)
         st.replace_partitions("bar_stage", res.warehouse.stage, dates)
         st.replace_partitions("minute_dim", res.warehouse.dim, dates)
         st.replace_partitions("bar_fact", res.warehouse.fact, dates)
