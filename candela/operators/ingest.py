@@ -30,16 +30,20 @@ def decode_trades(msgs: DataFrame) -> DataFrame:
     """
     v = F.col("_v")
     decoded = msgs.withColumn("_v", TR.parse_payload("payload"))
-    obj = TR.is_json_object(v)
-    return decoded.select(
-        *[c for c in msgs.columns],
-        (~obj).alias("malformed"),
-        F.when(obj, TR.text_field(v, "eventId")).alias("event_id"),
-        F.when(obj, TR.text_field(v, "symbol")).alias("symbol"),
-        F.when(obj, TR.price_field(v)).alias("price"),
-        F.when(obj, TR.volume_field(v)).alias("volume"),
-        F.when(obj, TR.text_field(v, "eventTime")).alias("event_time_text"),
+    # A payload that is not an object has no fields, so each field lookup is
+    # already null for it; no field needs a guard on the object test.
+    fields = F.struct(
+        (~TR.is_json_object(v)).alias("malformed"),
+        TR.text_field(v, "eventId").alias("event_id"),
+        TR.text_field(v, "symbol").alias("symbol"),
+        TR.price_field(v).alias("price"),
+        TR.volume_field(v).alias("volume"),
+        TR.text_field(v, "eventTime").alias("event_time_text"),
     )
+    # The fields come out of a one-row generator.  A filter on them (accepted
+    # or rejected) then stays above the decode; pushed below it, the filter
+    # would inline and re-run the JSON parse once per rule.
+    return decoded.select(*msgs.columns, F.inline(F.array(fields)))
 
 
 def _rules(decoded: DataFrame) -> TR.RuleColumns:
