@@ -63,6 +63,57 @@ def checked_messages(msgs: DataFrame) -> DataFrame:
     return d.withColumn("reason", TR.first_failure(_rules(d)))
 
 
+def intake_view(msgs: DataFrame, keep: tuple[str, ...] = ("msg_id", "msg_key")) -> DataFrame:
+    """Every message decoded once, with all that intake outputs need.
+
+    Columns: ``keep``, ``reason``, ``errors`` (failing fields with messages),
+    the typed trade (``event_id``, ``symbol``, ``price``, ``volume``,
+    ``event_time``), the wire price and time text for topic records, and the
+    payload for rejected messages only (accepted rows carry no payload, which
+    keeps a materialized view narrow).  The ``*_from_view`` functions derive
+    each output from it, so jobs that write several outputs materialize this
+    once instead of parsing every payload per output.
+    """
+    d = decode_trades(msgs)
+    rules = _rules(d)
+    reason = TR.first_failure(rules)
+    return d.select(
+        *[F.col(k) for k in keep],
+        reason.alias("reason"),
+        TR.failing_fields(rules).alias("errors"),
+        *_typed(d),
+        F.col("price").alias("wire_price"),
+        "event_time_text",
+        F.when(reason.isNotNull(), F.col("payload")).alias("payload"),
+    )
+
+
+def accepted_from_view(view: DataFrame, keep: tuple[str, ...] = ("msg_id",)) -> DataFrame:
+    """Accepted typed trades from an intake view."""
+    return view.where(F.col("reason").isNull()).select(*keep, "event_id", "symbol", "price", "volume", "event_time")
+
+
+def rejects_from_view(view: DataFrame) -> DataFrame:
+    """Quarantine rows from an intake view, one per message."""
+    rej = view.where(F.col("reason").isNotNull()).select("msg_id", "msg_key", "payload", "reason")
+    return rej.dropDuplicates(["msg_id"])
+
+
+def errors_from_view(view: DataFrame) -> DataFrame:
+    """Field errors from an intake view, one per message and failing field."""
+    errs = view.select("msg_id", F.explode("errors").alias("e"))
+    return errs.select("msg_id", "e.field", "e.message").dropDuplicates(["msg_id", "field"])
+
+
+def counts_from_view(view: DataFrame) -> DataFrame:
+    """Distinct, accepted and rejected message counts from an intake view."""
+    per_msg = view.select("msg_id", F.col("reason").isNull().alias("ok")).groupBy("msg_id").agg(F.max("ok").alias("ok"))
+    return per_msg.agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("ok")).alias("accepted"),
+    ).select("messages", "accepted", (F.col("messages") - F.col("accepted")).alias("rejected"))
+
+
 def _typed(accepted: DataFrame) -> list[Column]:
     return [
         F.col("event_id"),
@@ -171,17 +222,21 @@ def encode_trade_records(msgs: DataFrame) -> DataFrame:
     The value carries the price as sent (a JSON number, not rounded), the
     volume as an integer and the event time text as sent.
     """
-    c = checked_messages(msgs.select("msg_id", "payload")).where(F.col("reason").isNull())
+    return records_from_view(intake_view(msgs.select("msg_id", "payload"), keep=("msg_id",)))
+
+
+def records_from_view(view: DataFrame) -> DataFrame:
+    """Topic records of the accepted messages of an intake view."""
     value = F.to_json(
         F.struct(
             F.col("event_id").alias("eventId"),
-            TR.canonical_symbol("symbol").alias("symbol"),
-            F.col("price").alias("price"),
+            F.col("symbol").alias("symbol"),
+            F.col("wire_price").alias("price"),
             F.col("volume").alias("volume"),
             F.col("event_time_text").alias("eventTime"),
         )
     )
-    out = c.select("msg_id", TR.canonical_symbol("symbol").alias("key"), value.alias("value"))
+    out = view.where(F.col("reason").isNull()).select("msg_id", F.col("symbol").alias("key"), value.alias("value"))
     return out.dropDuplicates(["msg_id"])
 
 

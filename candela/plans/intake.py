@@ -79,11 +79,11 @@ def encode_trade_records(spark: SparkSession, root: str) -> DataFrame:
 
 def intake_trades(spark: SparkSession, root: str) -> DataFrame:
     """Intake: field errors and counts are written; accepted requests are published by key."""
-    msgs = TableSet(spark, root).read("trade_msgs")
     out = S.new_run_dir(spark, "intake_trades")
-    write_table(I.validation_errors(msgs), f"{out}/field_errors")
-    write_table(I.ingest_counts(msgs), f"{out}/intake_counts")
-    write_table(I.partition_by_key(I.encode_trade_records(msgs)), f"{out}/trade_records")
+    view = checkpointed(I.intake_view(TableSet(spark, root).read("trade_msgs")))
+    write_table(I.errors_from_view(view), f"{out}/field_errors")
+    write_table(I.counts_from_view(view), f"{out}/intake_counts")
+    write_table(I.partition_by_key(I.records_from_view(view)), f"{out}/trade_records")
     return spark.read.parquet(f"{out}/trade_records").select("msg_id", "key", "value")
 
 
@@ -94,13 +94,13 @@ def ingest_trades(spark: SparkSession, root: str) -> DataFrame:
     retry after a failed raw write still knows which buckets a correction left.
     """
     t = TableSet(spark, root)
-    msgs = t.read("trade_msgs")
     raw = t.read("raw_trades")
     out = S.new_run_dir(spark, "ingest_trades")
-    write_table(I.reject_trades(msgs), f"{out}/rejected_messages")
-    write_table(I.validation_errors(msgs), f"{out}/field_errors")
-    write_table(I.ingest_counts(msgs).withColumn("batch_id", F.lit(0).cast("bigint")), f"{out}/intake_counts")
-    acc = checkpointed(I.accepted_trades(msgs))
+    view = checkpointed(I.intake_view(t.read("trade_msgs")))
+    write_table(I.rejects_from_view(view), f"{out}/rejected_messages")
+    write_table(I.errors_from_view(view), f"{out}/field_errors")
+    write_table(I.counts_from_view(view).withColumn("batch_id", F.lit(0).cast("bigint")), f"{out}/intake_counts")
+    acc = I.accepted_from_view(view)
     write_table(rebuild_requests(I.touched_buckets(acc, raw), F.lit(0)), f"{out}/rebuild_requests")
     merged = I.merge_raw(raw, I.latest_versions(acc, "msg_id"))
     write_table(merged.withColumn("event_date", F.to_date("event_time")), f"{out}/raw_trades", ["event_date"])

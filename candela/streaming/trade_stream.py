@@ -80,13 +80,16 @@ class TradeStreamJob:
         st, steps = self.store, self.steps
         if "messages" in steps:
             st.append_batch("trade_msgs", msgs, batch_id)
+        if not ({"rejects", "counts", "raw", "bars"} & set(steps)):
+            return
+        view = checkpointed(I.intake_view(msgs))
         if "rejects" in steps:
-            st.append_batch("rejected_messages", I.reject_trades(msgs), batch_id)
+            st.append_batch("rejected_messages", I.rejects_from_view(view), batch_id)
         if "counts" in steps:
-            st.append_batch("intake_counts", I.ingest_counts(msgs), batch_id)
+            st.append_batch("intake_counts", I.counts_from_view(view), batch_id)
         if not ({"raw", "bars"} & set(steps)):
             return
-        acc = checkpointed(I.accepted_trades(msgs))
+        acc = I.accepted_from_view(view)
         raw_now = st.read("raw_trades")
         earlier = st.read_batch("rebuild_requests", batch_id).select("symbol", "time_bucket")
         touched = I.touched_buckets(acc, raw_now).unionByName(earlier).distinct()
