@@ -50,3 +50,42 @@ def rank_percentiles(
     hist = hist.withColumn("_cum", F.sum("_cnt").over(w_cum)).withColumn("n", F.sum("_cnt").over(w_group))
     aggs = [F.min(F.when(F.col("_cum") >= r, F.col(value))).alias(name) for name, r in ranks.items()]
     return hist.groupBy(*keys).agg(*aggs)
+
+
+def distribution_summary(
+    df: DataFrame,
+    keys: list[str],
+    value: str,
+    ranks: dict[str, Column],
+    counts: dict[str, Column] | None = None,
+    include: Column | None = None,
+) -> DataFrame:
+    """Counts, min, mean, max and rank percentiles per group, from one scan.
+
+    Rows are first reduced to a (group, value) histogram by a partial
+    aggregate; every output is then taken from the histogram, whose size is
+    the number of distinct values per group.  ``counts`` maps output names to
+    row conditions counted per group over all rows; the value statistics
+    (``n``, ``min_ms``, ``max_ms``, ``mean_ms`` and the ``ranks``) use the rows
+    with a non-null value for which ``include`` holds.  Groups with no such
+    row get null statistics.
+    """
+    counts = counts or {}
+    use = F.col(value).isNotNull() & (include if include is not None else F.lit(True))
+    v = F.when(use, F.col(value))
+    hist = df.groupBy(*keys, v.alias("_v")).agg(
+        F.count(F.lit(1)).alias("_cnt"), *[F.count_if(c).alias(f"_c_{name}") for name, c in counts.items()]
+    )
+    w_group = Window.partitionBy(*keys)
+    w_cum = w_group.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = F.when(F.col("_v").isNotNull(), F.col("_cnt")).otherwise(F.lit(0))
+    hist = hist.withColumn("_cum", F.sum(counted).over(w_cum)).withColumn("n", F.sum(counted).over(w_group))
+    aggs = [F.sum(f"_c_{name}").cast("bigint").alias(name) for name in counts]
+    aggs += [
+        F.sum(counted).cast("bigint").alias("n"),
+        F.min("_v").alias("min_ms"),
+        F.max("_v").alias("max_ms"),
+        F.try_divide(F.sum(F.col("_v") * F.col("_cnt")).cast("double"), F.sum(counted)).alias("mean_ms"),
+    ]
+    aggs += [F.min(F.when(F.col("_v").isNotNull() & (F.col("_cum") >= r), F.col("_v"))).alias(name) for name, r in ranks.items()]
+    return hist.groupBy(*keys).agg(*aggs)

@@ -2,7 +2,7 @@
 
 Percentiles are taken at a stated 1-based rank over a (group, value)
 histogram, so no group is ever sorted whole in one task; see
-:func:`candela.functions.numbers.rank_percentiles`.
+:func:`candela.functions.numbers.distribution_summary`.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candela.functions.numbers import rank_percentiles
+from candela.functions.numbers import distribution_summary
 from candela.functions.timecols import instant_micros, millis_between, minute_start, wallclock_micros
 
 # Length of one load-test level, in seconds.
@@ -74,33 +74,23 @@ def _upper_rank_95(n: Column) -> Column:
     return F.floor(n * 95 / 100).cast("bigint") + 1
 
 
-def _stats(df: DataFrame, keys: list[str], value: str, ranks: dict[str, Column]) -> DataFrame:
-    """Count, min, mean, max and rank percentiles of the non-null values per group."""
-    base = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_vn"),
-        F.min(value).alias("min_ms"),
-        F.max(value).alias("max_ms"),
-        (F.sum(value).cast("double") / F.count(F.lit(1))).alias("mean_ms"),
-    )
-    pct = rank_percentiles(df, keys, value, ranks)
-    return base.join(pct, keys, "inner")
-
-
 def latency_summary(log: DataFrame) -> DataFrame:
-    """Per (run_id, phase, level): counts, error share, rate, latency stats and a verdict."""
+    """Per (run_id, phase, level): counts, error share, rate, latency stats and a verdict.
+
+    Everything comes from one scan of the log, through a (level, latency)
+    histogram.
+    """
     keys = ["run_id", "phase", "level"]
-    ok_code = F.col("phase").cast("string")
     ok_expr = F.lit(False)
     for phase, code in OK_STATUS.items():
-        ok_expr = F.when(ok_code == phase, F.col("status_code") == code).otherwise(ok_expr)
-    counts = log.groupBy(*keys).agg(F.count(F.lit(1)).alias("total"), F.count_if(ok_expr).alias("ok"))
-    stats = _stats(
+        ok_expr = F.when(F.col("phase") == phase, F.col("status_code") == code).otherwise(ok_expr)
+    j = distribution_summary(
         log,
         keys,
         "latency_ms",
         {"p95_ms": _nearest_rank(F.col("n"), 95), "p99_ms": _nearest_rank(F.col("n"), 99)},
+        counts={"total": F.lit(True), "ok": ok_expr},
     )
-    j = counts.join(stats, keys, "left")
     j = j.withColumn("errors", F.col("total") - F.col("ok"))
     j = j.withColumn("error_pct", _int_div_pct(F.col("errors"), F.col("total"), 2))
     j = j.withColumn("rps", F.floor(F.col("total") * 10 / LEVEL_SECONDS).cast("double") / 10)
@@ -146,11 +136,14 @@ def breaking_point(summary: DataFrame) -> DataFrame:
 def freshness_summary(samples: DataFrame) -> DataFrame:
     """Per stage: found samples, misses, and min/mean/p95/max of found delays."""
     found = F.col("found") & F.col("e2e_ms").isNotNull()
-    counts = samples.groupBy("stage").agg(
-        F.count_if(found).alias("found_samples"), F.count_if(F.col("found") == F.lit(False)).alias("missed")
+    j = distribution_summary(
+        samples,
+        ["stage"],
+        "e2e_ms",
+        {"p95_ms": _upper_rank_95(F.col("n"))},
+        counts={"found_samples": found, "missed": F.col("found") == F.lit(False)},
+        include=F.col("found"),
     )
-    stats = _stats(samples.where(found), ["stage"], "e2e_ms", {"p95_ms": _upper_rank_95(F.col("n"))})
-    j = counts.join(stats, ["stage"], "left")
     return j.select("stage", "found_samples", "missed", "min_ms", "mean_ms", "p95_ms", "max_ms")
 
 
@@ -160,9 +153,8 @@ def bar_freshness(stage: DataFrame) -> DataFrame:
     d = stage.select(
         F.to_date("time_bucket").alias("day"), millis_between(end, wallclock_micros("created_at")).alias("delay_ms")
     )
-    counts = d.groupBy("day").agg(F.count(F.lit(1)).alias("bars"))
-    stats = _stats(d, ["day"], "delay_ms", {"p95_ms": _upper_rank_95(F.col("n"))})
-    return counts.join(stats, ["day"], "left").select("day", "bars", "min_ms", "mean_ms", "p95_ms", "max_ms")
+    j = distribution_summary(d, ["day"], "delay_ms", {"p95_ms": _upper_rank_95(F.col("n"))}, counts={"bars": F.lit(True)})
+    return j.select("day", "bars", "min_ms", "mean_ms", "p95_ms", "max_ms")
 
 
 def arrival_lateness(accepted: DataFrame) -> DataFrame:
@@ -175,11 +167,14 @@ def arrival_lateness(accepted: DataFrame) -> DataFrame:
         F.to_date("event_time").alias("day"),
         millis_between(wallclock_micros("event_time"), instant_micros("broker_ts")).alias("lateness_ms"),
     )
-    counts = d.groupBy("day").agg(
-        F.count(F.lit(1)).alias("trades"), F.count_if(F.col("lateness_ms") > 3_600_000).alias("over_hour")
+    j = distribution_summary(
+        d,
+        ["day"],
+        "lateness_ms",
+        {"p95_ms": _upper_rank_95(F.col("n"))},
+        counts={"trades": F.lit(True), "over_hour": F.col("lateness_ms") > 3_600_000},
     )
-    stats = _stats(d, ["day"], "lateness_ms", {"p95_ms": _upper_rank_95(F.col("n"))})
-    return counts.join(stats, ["day"], "left").select("day", "trades", "min_ms", "p95_ms", "max_ms", "over_hour")
+    return j.select("day", "trades", "min_ms", "p95_ms", "max_ms", "over_hour")
 
 
 def _readings(snapshots: DataFrame) -> DataFrame:

@@ -61,3 +61,15 @@ def test_error_share_truncates_and_sets_verdict(spark):
     rows = [(i, "run", "ingest", 5, 0, 202 if i > 2 else 0, 10, t) for i in range(1, 31)]
     row = M.latency_summary(spark.createDataFrame(rows, schemas.REQUEST_LOG)).collect()[0]
     assert (row.errors, row.error_pct, row.rps, row.verdict) == (2, 6.66, 1.5, "break")
+
+
+def test_groups_without_values_get_null_statistics(spark):
+    t = dt.datetime(2026, 4, 2, 10, 0, tzinfo=dt.timezone.utc)
+    # Made-up probes: one stage only missed, one found without a delay.
+    rows = [(1, "low", "VCB", None, False, t), (2, "high", "VCB", None, True, t)]
+    out = {r.stage: r for r in M.freshness_summary(spark.createDataFrame(rows, schemas.DELAY_SAMPLES)).collect()}
+    assert (out["low"].missed, out["low"].found_samples, out["low"].mean_ms, out["low"].p95_ms) == (1, 0, None, None)
+    assert out["high"].found_samples == 0 and out["high"].min_ms is None
+    log = spark.createDataFrame([(1, "run", "report_hit", 1, 0, 0, None, t)], schemas.REQUEST_LOG)
+    row = M.latency_summary(log).collect()[0]
+    assert (row.total, row.ok, row.p99_ms, row.mean_ms, row.verdict) == (1, 0, None, None, "degraded")
