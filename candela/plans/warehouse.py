@@ -30,8 +30,12 @@ def _warehouse(t: TableSet) -> Warehouse:
 
 
 def _write_partitioned(df: DataFrame, out: str, name: str) -> DataFrame:
+    if name not in PARTITIONS:
+        write_table(conform(df, name), f"{out}/{name}")
+        return read_written(df.sparkSession, f"{out}/{name}", name)
     col, derive = PARTITIONS[name]
-    write_table(conform(df, name).withColumn(col, derive()), f"{out}/{name}", [col])
+    rows = conform(df, name).withColumn(col, derive()).hint("rebalance", col)
+    write_table(rows, f"{out}/{name}", [col])
     return read_written(df.sparkSession, f"{out}/{name}", name)
 
 

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import types as T
 
 from candela import schemas
 from candela.functions.timecols import MINUTES_PER_DAY
@@ -30,9 +30,11 @@ PARTITIONS: dict[str, tuple[str, Callable[[], Column]]] = {
     "raw_trades": ("event_date", lambda: F.to_date("event_time")),
     "bar_stage": ("bucket_date", lambda: F.to_date("time_bucket")),
     "bar_fact": ("bar_date", lambda: F.date_from_unix_date(F.floor(F.col("time_id") / MINUTES_PER_DAY).cast("int"))),
-    "minute_dim": ("minute_date", lambda: F.to_date("ts")),
 }
-BATCH_TABLES = ("quarantine", "rebuild_requests", "rejected_messages", "field_errors", "intake_counts", "job_attempts")
+# Tables small by construction (one row per calendar minute or per listed
+# symbol), rewritten whole when they change.
+WHOLE_TABLES = ("minute_dim", "symbols", "hot_bars")
+BATCH_TABLES = ("quarantine", "rebuild_requests", "rejected_messages", "field_errors", "intake_counts", "job_attempts", "trade_msgs")
 
 
 @dataclass
@@ -46,24 +48,37 @@ class TableStore:
         return f"{self.root.rstrip('/')}/{name}"
 
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-            return True
-        except AnalysisException:
-            return False
+        """Whether a table has been written (a file-system lookup, no schema inference)."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(path))
+
+    def _scan(self, name: str) -> DataFrame:
+        """A scan with the declared schema plus the layout column, so nothing is inferred."""
+        schema = schemas.TABLES[name]
+        extra = None
+        if name in PARTITIONS:
+            extra = T.StructField(PARTITIONS[name][0], T.DateType(), True)
+        elif name in BATCH_TABLES:
+            extra = T.StructField("batch_id", T.LongType(), True)
+        full = T.StructType(schema.fields + ([extra] if extra else []))
+        return self.spark.read.schema(full).parquet(self.path(name))
 
     def read(self, name: str) -> DataFrame:
         """The current content of a table in its declared schema (empty if never written)."""
         if not self.exists(name):
             return empty(self.spark, name)
-        return conform(self.spark.read.parquet(self.path(name)), name)
+        return conform(self._scan(name), name)
 
     def read_partitions(self, name: str, dates: DataFrame) -> DataFrame:
         """Rows of the given date partitions only (partition pruning by semi-join)."""
+        if name in WHOLE_TABLES:
+            return self.read(name)
         col, _ = PARTITIONS[name]
         if not self.exists(name):
             return empty(self.spark, name)
-        df = self.spark.read.parquet(self.path(name))
+        df = self._scan(name)
         return conform(df.join(F.broadcast(dates.select(F.col("d").alias(col)).distinct()), col, "left_semi"), name)
 
     def initialize(self, name: str, df: DataFrame) -> None:
@@ -77,6 +92,9 @@ class TableStore:
         checkpointed first, so the overwrite never reads the files it replaces.
         Touched partitions that end with no rows are cleared.
         """
+        if name in WHOLE_TABLES:
+            self.initialize(name, conform(new_rows, name).checkpoint(eager=True))
+            return
         col, derive = PARTITIONS[name]
         # Touched dates are bounded by calendar days, not by rows, so they are
         # brought to the driver before any file they derive from is replaced.
@@ -93,21 +111,26 @@ class TableStore:
         out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.path(name))
 
     def read_batches(self, name: str) -> DataFrame:
+        """All batches of an append-style table."""
         if not self.exists(name):
             return empty(self.spark, name)
-        return conform(self.spark.read.parquet(self.path(name)), name)
+        return conform(self._scan(name), name)
 
     def read_batch(self, name: str, batch_id: int) -> DataFrame:
+        """One batch of an append-style table (partition pruned by batch id)."""
         if not self.exists(name):
             return empty(self.spark, name)
-        df = self.spark.read.parquet(self.path(name))
-        return conform(df.where(F.col("batch_id") == batch_id), name)
+        return conform(self._scan(name).where(F.col("batch_id") == batch_id), name)
 
     def _write(self, name: str, df: DataFrame, mode: str, dynamic: bool, with_partition: bool = False) -> None:
         col, derive = PARTITIONS.get(name, (None, None))
         out = conform(df, name)
         if col is not None:
             out = df.select(*out.columns, col) if with_partition else out.withColumn(col, derive())
+        if col is not None:
+            # Rebalance by the partition column: few files per date, and AQE
+            # splits a date that holds a large share of the rows.
+            out = out.hint("rebalance", col)
         w = out.write.mode(mode).option("partitionOverwriteMode", "dynamic" if dynamic else "static")
         if col is not None:
             w = w.partitionBy(col)

@@ -70,3 +70,15 @@ def test_stream_equals_one_batch_across_restarts(spark):
     raw = {r.event_id: r.price for r in store.read("raw_trades").collect()}
     assert set(raw) == {"e1", "e2", "e3", "e4"} and float(raw["e1"]) == 5.0
     assert conform(store.read("raw_trades"), "raw_trades").count() == 4
+
+
+def test_registered_stream_equals_batch_rebuild_on_tables(spark):
+    from candela.plans import streams
+    from candela.sources.tables import TableSet
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    t = TableSet(spark, folder)
+    wh = Warehouse(t.read("raw_trades"), t.read("bar_stage"), t.read("bar_fact"), t.read("minute_dim"), t.read("symbols"))
+    batch = apply_trades(wh, t.read("trade_msgs").dropDuplicates(["msg_id"]))
+    assert _facts(streams.stream_bars(spark, folder)) == _facts(batch.warehouse.fact)
