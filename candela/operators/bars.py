@@ -181,3 +181,39 @@ def newest_bars(bars: DataFrame, symbol: str, min_avg: str, max_avg: str, n: int
     return top.select(
         F.row_number().over(w).cast("bigint").alias("rn"), "symbol", "time_bucket", "avg_price", "trade_count", total.alias("total")
     )
+
+
+# Trading sessions of a market day, as (name, start, end) wall-clock times;
+# a session holds trades from its start up to, not including, its end.
+SESSIONS = (("morning", "09:00:00", "11:30:00"), ("afternoon", "13:00:00", "14:45:00"))
+OFF_SESSION = "off_session"
+
+
+def session_of(ts: Column | str) -> Column:
+    """Name of the trading session holding a wall-clock time, or off_session."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    clock = F.date_format(t, "HH:mm:ss.SSSSSS")
+    out = None
+    for name, start, end in SESSIONS:
+        cond = (clock >= F.lit(start)) & (clock < F.lit(end))
+        out = F.when(cond, F.lit(name)) if out is None else out.when(cond, F.lit(name))
+    return out.otherwise(F.lit(OFF_SESSION))
+
+
+def session_bars(trades: DataFrame) -> DataFrame:
+    """OHLCV bars per (symbol, day, session); trades outside sessions form their own bar.
+
+    Same measures as the minute bars, including the exact unweighted average.
+    """
+    order = F.struct("event_time", "event_id")
+    g = trades.withColumn("day", F.to_date("event_time")).withColumn("session", session_of("event_time"))
+    bars = g.groupBy("symbol", "day", "session").agg(
+        F.min_by("price", order).alias("open_price"),
+        F.max("price").alias("high_price"),
+        F.min("price").alias("low_price"),
+        F.max_by("price", order).alias("close_price"),
+        F.sum("volume").cast("bigint").alias("total_volume"),
+        F.count(F.lit(1)).alias("trade_count"),
+        F.sum("price").alias("_psum"),
+    )
+    return bars.withColumn("avg_price", exact_mean_price(F.col("_psum"), F.col("trade_count"))).drop("_psum")

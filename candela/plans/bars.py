@@ -67,6 +67,13 @@ def trades_for_buckets(spark: SparkSession, root: str) -> DataFrame:
     return B.trades_for_buckets(B.trades_of_raw(t.read("raw_trades")), t.read("job_runs"))
 
 
+def session_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Bars per symbol, day and trading session over all stored trades."""
+    return B.session_bars(_trades(spark, root)).select(
+        "symbol", "day", "session", "open_price", "high_price", "low_price", "close_price", "total_volume", "trade_count", "avg_price"
+    )
+
+
 def dirty_buckets(spark: SparkSession, root: str, batch_id: int = 0) -> DataFrame:
     """Rebuild requests for the buckets an incoming batch touches, saved before raw changes."""
     t = TableSet(spark, root)
@@ -130,3 +137,13 @@ TRADES_FOR_BUCKETS_SQL = f"""
 select event_id, symbol, price, volume, event_time, date_trunc('minute', event_time) as time_bucket
 from {_TRADES_SQL} t
 where (symbol, date_trunc('minute', event_time)) in (select (symbol, time_bucket) from job_runs)"""
+
+SESSION_BARS_SQL = f"""
+select symbol, cast(event_time as date) as day,
+       case when strftime(event_time, '%H:%M:%S.%f') >= '09:00:00' and strftime(event_time, '%H:%M:%S.%f') < '11:30:00' then 'morning'
+            when strftime(event_time, '%H:%M:%S.%f') >= '13:00:00' and strftime(event_time, '%H:%M:%S.%f') < '14:45:00' then 'afternoon'
+            else 'off_session' end as session,
+       first(price order by event_time, event_id) as open_price, max(price) as high_price,
+       min(price) as low_price, last(price order by event_time, event_id) as close_price,
+       cast(sum(volume) as bigint) as total_volume, count(*) as trade_count, {_AVG_SQL} as avg_price
+from {_TRADES_SQL} t group by 1, 2, 3"""

@@ -129,3 +129,15 @@ def test_time_bounds_resolve_as_of(spark):
     rows = {r.range_id: r for r in R.resolve_time_bounds(dim, ranges).collect()}
     assert rows[1].lo_ts == dt.datetime(1970, 1, 1, 1, 40) and rows[1].hi_ts == dt.datetime(1970, 1, 1, 3, 20)
     assert rows[1].empty is False and rows[2].empty is True and rows[2].lo_ts is None
+
+
+def test_session_edges(spark):
+    rows = [
+        ("a", "AAA", "1.0", 1, at(9, 0)),
+        ("b", "AAA", "2.0", 1, at(11, 29, 59, 999999)),
+        ("c", "AAA", "3.0", 1, at(11, 30)),
+        ("d", "AAA", "4.0", 1, at(13, 0)),
+        ("e", "AAA", "5.0", 1, at(14, 45)),
+    ]
+    got = {(r.session, r.trade_count) for r in B.session_bars(trades(spark, rows)).collect()}
+    assert got == {("morning", 2), ("off_session", 2), ("afternoon", 1)}

@@ -10,6 +10,7 @@ from tests.conftest import data_dir
 
 CASES = {
     "ohlcv_bars": (bars.ohlcv_bars, bars.OHLCV_BARS_SQL),
+    "session_bars": (bars.session_bars, bars.SESSION_BARS_SQL),
     "bar_avg_price": (bars.bar_avg_price, bars.BAR_AVG_PRICE_SQL),
     "hourly_bars": (bars.hourly_bars, bars.HOURLY_BARS_SQL),
     "daily_bars": (bars.daily_bars, bars.DAILY_BARS_SQL),
