@@ -105,3 +105,69 @@ def ingest_trades(spark: SparkSession, root: str) -> DataFrame:
     merged = I.merge_raw(raw, I.latest_versions(acc, "msg_id"))
     write_table(merged.withColumn("event_date", F.to_date("event_time")), f"{out}/raw_trades", ["event_date"])
     return read_written(spark, f"{out}/raw_trades", "raw_trades")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+# One decoded row per distinct message; JSON token kinds come from json_type.
+DECODED_MESSAGES_SQL = r"""
+with m0 as (select * from trade_msgs qualify row_number() over (partition by msg_id) = 1),
+m as (select msg_id, msg_key, payload, broker_ts, case when json_valid(payload) then payload end as j from m0),
+d as (
+  select msg_id, msg_key, payload, broker_ts, coalesce(json_type(j) = 'OBJECT', false) as obj,
+         json_type(j, '$.eventId') as k_id, json_type(j, '$.symbol') as k_sym, json_type(j, '$.price') as k_price,
+         json_type(j, '$.volume') as k_vol, json_type(j, '$.eventTime') as k_time,
+         json_extract_string(j, '$.eventId') as id_text, json_extract_string(j, '$.symbol') as sym_text,
+         json_extract_string(j, '$.price') as price_text, json_extract_string(j, '$.volume') as vol_text,
+         json_extract_string(j, '$.eventTime') as time_text
+  from m),
+t as (
+  select msg_id, msg_key, payload, broker_ts, not obj as malformed,
+         case when k_id = 'VARCHAR' then id_text end as event_id,
+         case when k_sym = 'VARCHAR' then sym_text end as symbol,
+         case when k_price in ('VARCHAR', 'DOUBLE', 'UBIGINT', 'BIGINT') then try_cast(price_text as decimal(38,18)) end as price,
+         case when k_vol in ('UBIGINT', 'BIGINT') then try_cast(vol_text as bigint)
+              when k_vol = 'VARCHAR' and regexp_matches(vol_text, '^-?[0-9]+$') then try_cast(vol_text as bigint) end as volume,
+         case when k_time = 'VARCHAR' then time_text end as event_time_text
+  from d),
+c as (
+  select *,
+         case when regexp_matches(event_time_text, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?$')
+              then try_cast(regexp_replace(event_time_text, '(\.[0-9]{6})[0-9]+$', '\1') as timestamp) end as event_time
+  from t),
+r as (
+  select *,
+         case when malformed then 'payload'
+              when not coalesce(regexp_matches(event_id, '[^ \t\n\r]') and length(event_id) <= 36, false) then 'eventId'
+              when not coalesce(regexp_matches(symbol, '[^ \t\n\r]') and length(symbol) <= 10, false) then 'symbol'
+              when not coalesce(price > 0 and price <= 9999999.9999, false) then 'price'
+              when not coalesce(volume > 0, false) then 'volume'
+              when event_time is null then 'eventTime' end as reason
+  from c)"""
+
+DECODE_TRADES_SQL = DECODED_MESSAGES_SQL + """
+select msg_id, malformed, event_id, symbol, price, volume, event_time_text from r"""
+
+VALIDATE_TRADES_SQL = DECODED_MESSAGES_SQL + """
+select msg_id, event_id, upper(symbol) as symbol, cast(round(price, 4) as decimal(18,4)) as price, volume, event_time
+from r where reason is null"""
+
+REJECT_TRADES_SQL = DECODED_MESSAGES_SQL + """
+select msg_id, msg_key, payload, reason from r where reason is not null"""
+
+INGEST_COUNTS_SQL = DECODED_MESSAGES_SQL + """
+select count(*) as messages, count(*) filter (where reason is null) as accepted,
+       count(*) filter (where reason is not null) as rejected from r"""
+
+_ACCEPTED_SQL = """,
+v as (select msg_id, event_id, upper(symbol) as symbol, cast(round(price, 4) as decimal(18,4)) as price, volume, event_time
+      from r where reason is null)"""
+
+DUPLICATE_EVENT_VERSIONS_SQL = DECODED_MESSAGES_SQL + _ACCEPTED_SQL + """,
+a as (select event_id, symbol, price, volume, event_time, 1 as msg, false as stored from v
+      union all
+      select event_id, upper(symbol), price, volume, event_time, 0, true from raw_trades
+      where event_id in (select event_id from v))
+select event_id, count(distinct (symbol, price, volume, event_time)) as versions, sum(msg) as messages,
+       bool_or(stored) as stored, count(distinct symbol) > 1 as symbol_changed,
+       count(distinct date_trunc('minute', event_time)) > 1 as bucket_changed
+from a group by event_id having count(distinct (symbol, price, volume, event_time)) >= 2"""

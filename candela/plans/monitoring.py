@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candela.operators import ingest as I
 from candela.operators import monitoring as M
 from candela.operators import warehouse as W
+from candela.plans.intake import DECODED_MESSAGES_SQL
 from candela.sources.tables import TableSet
 
 
@@ -188,3 +189,14 @@ select run, ts, lag, lag - lag(lag) over (partition by run order by ts) as chang
             when lag - lag(lag) over (partition by run order by ts) > 50 then 'growing'
             when lag - lag(lag) over (partition by run order by ts) < -50 then 'shrinking' else 'stable' end as trend
 from l"""
+
+ARRIVAL_LATENESS_SQL = DECODED_MESSAGES_SQL + """,
+v as (select cast(event_time as date) as day,
+             cast(trunc((epoch_us(broker_ts) - epoch_us(event_time)) / 1000) as bigint) as lateness_ms
+      from r where reason is null),
+s as (select day, lateness_ms, row_number() over (partition by day order by lateness_ms) as rk,
+             count(*) over (partition by day) as n from v)
+select day, count(*) as trades, min(lateness_ms) as min_ms,
+       max(case when rk = (n * 95) // 100 + 1 then lateness_ms end) as p95_ms, max(lateness_ms) as max_ms,
+       count(*) filter (where lateness_ms > 3600000) as over_hour
+from s group by day"""

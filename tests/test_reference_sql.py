@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import pytest
 
-from candela.plans import bars, jobs, monitoring, reports, warehouse
+from candela.plans import bars, intake, jobs, monitoring, reports, warehouse
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
 CASES = {
+    "decode_trades": (intake.decode_trades, intake.DECODE_TRADES_SQL),
+    "validate_trades": (intake.validate_trades, intake.VALIDATE_TRADES_SQL),
+    "reject_trades": (intake.reject_trades, intake.REJECT_TRADES_SQL),
+    "ingest_counts": (intake.ingest_counts, intake.INGEST_COUNTS_SQL),
+    "duplicate_event_versions": (intake.duplicate_event_versions, intake.DUPLICATE_EVENT_VERSIONS_SQL),
+    "arrival_lateness": (monitoring.arrival_lateness, monitoring.ARRIVAL_LATENESS_SQL),
     "ohlcv_bars": (bars.ohlcv_bars, bars.OHLCV_BARS_SQL),
     "session_bars": (bars.session_bars, bars.SESSION_BARS_SQL),
     "bar_avg_price": (bars.bar_avg_price, bars.BAR_AVG_PRICE_SQL),
