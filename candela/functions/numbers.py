@@ -17,40 +17,12 @@ def exact_mean_price(price_sum: Column, count: Column) -> Column:
     return F.round(price_sum / count.cast("decimal(20,0)"), 4).cast("decimal(18,4)")
 
 
-def truncate_to(x: Column, places: int) -> Column:
-    """Truncate a double toward zero to a number of decimal places."""
-    scale = 10**places
-    return (F.when(x >= 0, F.floor(x * scale)).otherwise(F.ceil(x * scale)) / scale).cast("double")
-
 
 def round_half_up(x: Column, places: int) -> Column:
     """Round a double half up (away from zero on ties) to decimal places."""
     return F.round(x, places).cast("double")
 
 
-def rank_percentiles(
-    df: DataFrame,
-    keys: list[str],
-    value: str,
-    ranks: dict[str, Column],
-) -> DataFrame:
-    """Values at given 1-based ranks of each group's ascending sorted values.
-
-    ``ranks`` maps an output name to a rank expression of ``n`` (the group's
-    number of values), e.g. ``{"p95": F.floor(F.col("n") * 95 / 100) + 1}``.
-
-    The values are first reduced to a (group, value) histogram with a
-    partial aggregate, so a hot group never lands whole in one task; the
-    running count is then taken over the histogram, whose size is the number
-    of distinct values, not the number of rows.
-    """
-    hist = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt"))
-    w_group = Window.partitionBy(*keys)
-    w_cum = w_group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = hist.withColumn("_cum", F.sum("_cnt").over(w_cum)).withColumn("n", F.sum("_cnt").over(w_group))
-    aggs = [F.min(F.when(F.col("_cum") >= r, F.col(value))).alias(name) for name, r in ranks.items()]
-    return hist.groupBy(*keys).agg(*aggs)
-
 
 def distribution_summary(
     df: DataFrame,

@@ -89,9 +89,6 @@ class RuleColumns:
     volume: Column
     eventTime: Column
 
-    def as_dict(self) -> dict[str, Column]:
-        return {f: getattr(self, f) for f in FIELD_ORDER}
-
 
 def rule_failures(
     malformed: Column, event_id: Column, symbol: Column, price: Column, volume: Column, event_time: Column

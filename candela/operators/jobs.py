@@ -16,7 +16,6 @@ from candela.schemas import JOB_TYPE_STAGING
 
 MAX_RETRIES = 3
 MAX_ERROR_LENGTH = 500
-STATUSES = ("RUNNING", "SUCCESS", "FAILED")
 
 
 def distinct_attempts(attempts: DataFrame) -> DataFrame:

@@ -45,10 +45,6 @@ def upsert_dim_time(dim: DataFrame, minutes: DataFrame) -> DataFrame:
     return dim.unionByName(new.select(*dim.columns))
 
 
-def new_minutes(dim: DataFrame, minutes: DataFrame) -> DataFrame:
-    """Only the minute rows missing from the time dimension."""
-    return minute_rows(minutes).join(dim.select("time_id"), "time_id", "left_anti")
-
 
 def new_facts(fact: DataFrame, facts: DataFrame) -> DataFrame:
     """Fact-shaped bars whose (symbol, time_id) has no fact yet."""

@@ -149,7 +149,3 @@ class TableStore:
         )
         self.spark.sql(f"DROP TABLE IF EXISTS {view}")
 
-
-def touched_dates(df: DataFrame, date_col: Column) -> DataFrame:
-    """Distinct partition dates of some rows, as a one-column DataFrame ``d``."""
-    return df.select(date_col.alias("d")).distinct()

@@ -79,10 +79,6 @@ def read_written(spark: SparkSession, path: str, name_or_schema: str | T.StructT
     return conform(df, s)
 
 
-def with_date_partition(df: DataFrame, ts_col: str, name: str) -> DataFrame:
-    """Add a ``date`` partition column derived from a wall-clock time column."""
-    return df.withColumn(name, F.to_date(F.col(ts_col)))
-
 
 def ntz(value: str) -> F.Column:
     """A ``timestamp_ntz`` literal from ISO text."""
