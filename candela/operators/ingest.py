@@ -254,11 +254,23 @@ def touched_buckets(accepted: DataFrame, raw: DataFrame) -> DataFrame:
     the stored version it replaces, since a correction must also rebuild the
     bucket it leaves.
     """
-    new_b = accepted.select("symbol", minute_start("event_time").alias("time_bucket"))
+    return touched_buckets_of(accepted, stored_versions(accepted, raw))
+
+
+def stored_versions(accepted: DataFrame, raw: DataFrame) -> DataFrame:
+    """The stored raw rows (event_id, symbol, event_time) of the accepted event ids.
+
+    Only raw's key columns are scanned; the batch's ids are the small side of
+    the semi-join, so the planner broadcasts them when their size allows.
+    """
     ids = accepted.select("event_id").distinct()
-    old_b = raw.join(ids, "event_id", "left_semi").select(
-        TR.canonical_symbol("symbol").alias("symbol"), minute_start("event_time").alias("time_bucket")
-    )
+    return raw.join(ids, "event_id", "left_semi").select("event_id", "symbol", "event_time")
+
+
+def touched_buckets_of(accepted: DataFrame, stored: DataFrame) -> DataFrame:
+    """Touched buckets from accepted trades and their already-found stored versions."""
+    new_b = accepted.select("symbol", minute_start("event_time").alias("time_bucket"))
+    old_b = stored.select(TR.canonical_symbol("symbol").alias("symbol"), minute_start("event_time").alias("time_bucket"))
     return new_b.unionByName(old_b).distinct()
 
 

@@ -89,16 +89,17 @@ class TradeStreamJob:
         if not ({"raw", "bars"} & set(steps)):
             return
         acc = I.accepted_from_view(view)
-        raw_now = st.read("raw_trades")
+        # Stored versions of the batch's ids, found once: they name the buckets
+        # a correction leaves and the raw partitions the merge rewrites.
+        stored = checkpointed(I.stored_versions(acc, st.read("raw_trades")))
         earlier = st.read_batch("rebuild_requests", batch_id).select("symbol", "time_bucket")
-        touched = I.touched_buckets(acc, raw_now).unionByName(earlier).distinct()
+        touched = I.touched_buckets_of(acc, stored).unionByName(earlier).distinct()
         st.append_batch("rebuild_requests", B.rebuild_requests(touched, F.lit(batch_id)), batch_id)
         requests = st.read_batch("rebuild_requests", batch_id).select("symbol", "time_bucket")
 
         new_rows = I.latest_versions(acc, "msg_id")
-        old_rows = raw_now.join(new_rows.select("event_id"), "event_id", "left_semi")
         raw_dates = new_rows.select(F.to_date("event_time").alias("d")).unionByName(
-            old_rows.select(F.to_date("event_time").alias("d"))
+            stored.select(F.to_date("event_time").alias("d"))
         ).distinct()
         merged = I.merge_raw(st.read_partitions("raw_trades", raw_dates), new_rows)
         st.replace_partitions("raw_trades", merged, raw_dates)
