@@ -110,3 +110,31 @@ def test_refresh_and_insert_only_loads(spark):
     untouched = old.join(recomputed.select(*key), key, "left_anti")
     assert refreshed.exceptAll(untouched.unionByName(recomputed)).count() == 0
     assert refreshed.count() == untouched.count() + recomputed.count()
+
+
+def test_replaying_jobs_twice_gives_the_same_rows(spark):
+    folder = data_dir("sf0.01")
+    first = warehouse.replay_jobs(spark, folder)
+    second = warehouse.replay_jobs(spark, folder)
+    assert first.count() == second.count() > 0
+    assert first.exceptAll(second).count() == 0
+
+
+def test_worker_rebuild_equals_recompute_of_requested_buckets(spark):
+    from candela.functions.timecols import minute_start
+    from candela.operators import bars as B
+
+    folder = data_dir("sf0.01")
+    t = TableSet(spark, folder)
+    key = ["symbol", "time_id"]
+    cols = key + ["avg_price", "max_price", "min_price", "open_price", "close_price", "total_volume", "trade_count"]
+    got = warehouse.process_rebuild_requests(spark, folder).select(*cols)
+    requests = t.read("job_runs").select("symbol", "time_bucket").distinct()
+    trades = B.trades_of_raw(t.read("raw_trades")).join(t.read("symbols").select("symbol"), "symbol", "left_semi")
+    requested = trades.withColumn("time_bucket", minute_start("event_time")).join(requests, ["symbol", "time_bucket"], "left_semi")
+    rebuilt = B.bars_as_facts(B.ohlcv_bars(requested.drop("time_bucket"))).select(*cols)
+    kept = t.read("bar_fact").select(*cols).join(rebuilt.select(*key), key, "left_anti")
+    want = kept.unionByName(rebuilt)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
+    assert requests.count() > 0
