@@ -138,3 +138,25 @@ def test_worker_rebuild_equals_recompute_of_requested_buckets(spark):
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
     assert requests.count() > 0
+
+
+def test_late_batch_staging_equals_recompute_of_touched_buckets(spark):
+    from candela.functions.timecols import minute_start
+    from candela.operators import bars as B
+
+    folder = data_dir("sf0.01")
+    t = TableSet(spark, folder)
+    key = ["symbol", "time_bucket"]
+    cols = key + ["open_price", "close_price", "high_price", "low_price", "total_volume", "event_count"]
+    got = warehouse.apply_late_trades(spark, folder).select(*cols)
+    msgs = t.read("trade_msgs")
+    acc = I.accepted_trades(msgs)
+    touched = I.touched_buckets(acc, t.read("raw_trades"))
+    merged = B.trades_of_raw(I.upsert_raw_trades(t.read("raw_trades"), msgs))
+    known = merged.join(t.read("symbols").select("symbol"), "symbol", "left_semi")
+    in_touched = known.withColumn("time_bucket", minute_start("event_time")).join(touched, key, "left_semi")
+    fresh = B.bars_as_staging(B.ohlcv_bars(in_touched.drop("time_bucket"))).select(*cols)
+    kept = t.read("bar_stage").select(*cols).join(fresh.select(*key), key, "left_anti")
+    want = kept.unionByName(fresh)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
