@@ -183,19 +183,36 @@ def _readings(snapshots: DataFrame) -> DataFrame:
 
 
 def throughput_rates(snapshots: DataFrame) -> DataFrame:
-    """Rows per second between consecutive readings of each (series, partition)."""
-    r = _readings(snapshots)
-    w = Window.partitionBy("series", "partition").orderBy("ts")
-    r = r.withColumn("prev_ts", F.lag("ts").over(w)).withColumn("prev_value", F.lag("value").over(w))
-    r = r.where(F.col("prev_ts").isNotNull())
-    secs = (wallclock_micros("ts") - wallclock_micros("prev_ts")).cast("double") / 1e6
-    return r.select(
-        "series",
-        "partition",
-        "ts",
-        "prev_ts",
-        (F.col("value") - F.col("prev_value")).alias("delta"),
-        ((F.col("value") - F.col("prev_value")).cast("double") / secs).alias("rate"),
+    """Rows per second between consecutive readings of each (series, partition).
+
+    The previous reading is found in two levels so that a long-lived series is
+    never ordered whole in one task: within each day of a series, and, for a
+    day's first reading, the last reading of the series' previous non-empty
+    day, taken from a window over one row per day.
+    """
+    keys = ["series", "partition"]
+    r = _readings(snapshots).withColumn("_day", F.to_date("ts"))
+    w_day = Window.partitionBy(*keys, "_day").orderBy("ts")
+    r = r.withColumn("_prev", F.lag(F.struct("ts", "value")).over(w_day))
+    last = r.groupBy(*keys, "_day").agg(F.max_by(F.struct("ts", "value"), F.col("ts")).alias("_last"))
+    last = last.withColumn("_carry", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_day")))
+    carry = last.select(
+        F.col("series").alias("_ls"), F.col("partition").alias("_lq"), F.col("_day").alias("_ld"), "_carry"
+    )
+    # A null partition is its own group, so the keys match null-safely.
+    cond = (
+        F.col("series").eqNullSafe(F.col("_ls"))
+        & F.col("partition").eqNullSafe(F.col("_lq"))
+        & (F.col("_day") == F.col("_ld"))
+    )
+    j = r.join(carry, cond, "left").select(
+        "series", "partition", "ts", "value", F.coalesce(F.col("_prev"), F.col("_carry")).alias("_p")
+    )
+    j = j.where(F.col("_p").isNotNull())
+    secs = (wallclock_micros("ts") - wallclock_micros(F.col("_p.ts"))).cast("double") / 1e6
+    delta = F.col("value") - F.col("_p.value")
+    return j.select(
+        "series", "partition", "ts", F.col("_p.ts").alias("prev_ts"), delta.alias("delta"), (delta.cast("double") / secs).alias("rate")
     )
 
 

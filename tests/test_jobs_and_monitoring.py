@@ -73,3 +73,27 @@ def test_groups_without_values_get_null_statistics(spark):
     log = spark.createDataFrame([(1, "run", "report_hit", 1, 0, 0, None, t)], schemas.REQUEST_LOG)
     row = M.latency_summary(log).collect()[0]
     assert (row.total, row.ok, row.p99_ms, row.mean_ms, row.verdict) == (1, 0, None, None, "degraded")
+
+
+def test_rates_carry_across_days_and_gaps(spark):
+    # Made-up counter readings: one series over three days with an empty day
+    # between, repeated and same-time readings, and a null partition.
+    d = dt.datetime
+    rows = [
+        ("r/raw_rows", d(2026, 4, 1, 23, 59, 50), None, 100),
+        ("r/raw_rows", d(2026, 4, 1, 23, 59, 55), None, 150),
+        ("r/raw_rows", d(2026, 4, 1, 23, 59, 55), None, 140),
+        ("r/raw_rows", d(2026, 4, 2, 0, 0, 5), None, 250),
+        ("r/raw_rows", d(2026, 4, 2, 0, 0, 5), None, 250),
+        ("r/raw_rows", d(2026, 4, 4, 0, 0, 0), None, 10),
+        ("r/offset", d(2026, 4, 2, 0, 0, 0), 1, 5),
+    ]
+    snaps = spark.createDataFrame(rows, schemas.COUNTER_SNAPSHOTS)
+    got = [(r.ts, r.prev_ts, r.delta) for r in M.throughput_rates(snaps).orderBy("ts").collect()]
+    assert got == [
+        (d(2026, 4, 1, 23, 59, 55), d(2026, 4, 1, 23, 59, 50), 50),
+        (d(2026, 4, 2, 0, 0, 5), d(2026, 4, 1, 23, 59, 55), 100),
+        (d(2026, 4, 4, 0, 0, 0), d(2026, 4, 2, 0, 0, 5), -240),
+    ]
+    peak = M.peak_throughput(snaps).collect()
+    assert len(peak) == 1 and peak[0].readings == 4 and peak[0].peak_rate == 10.0
