@@ -74,7 +74,8 @@ def search(
     share: float = 0.45,
     least: int = 2000,
     sample_rows: int = 20_000,
-    block_rows: int = 4096,
+    n_parts: int = 16,
+    part_rows: int = 50_000,
 ) -> DataFrame:
     """The ``k`` entries with the largest inner product found for each query.
 
@@ -126,11 +127,11 @@ def search(
     filled = filled.reshape(len(c1), len(c2))
     enough = max(least, k + 1, int(share * total))
 
-    # Entries are dealt out in parts of at most about block_rows.  A part holds some rows of cells;
-    # when these hold too much, it is split further and its queries go to every split.
-    parts = max(1, min(len(c1), -(-total // block_rows)))
+    # Entries are dealt out in parts that hold some rows of cells each.  Parts of more than part_rows
+    # are split further, and their queries go to every split.
+    parts = min(len(c1), n_parts)
     per_part = [int(filled[p::parts].sum()) for p in range(parts)]
-    splits = -(-max(per_part) // block_rows)
+    splits = -(-max(per_part) // part_rows)
 
     def to_probes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -159,8 +160,8 @@ def search(
             ids, cell = entries["vec_id"].to_numpy(), entries["cell"].to_numpy()
             e = np.array(entries["embedding"].tolist(), dtype=np.float64)
             n = min(k + 1, len(ids))  # one more than asked for, as the query itself may be there
-            for at in range(0, len(asked), 256):
-                some = asked.iloc[at : at + 256]
+            for at in range(0, len(asked), 128):
+                some = asked.iloc[at : at + 128]
                 qids, q = some["vec_id"].to_numpy(), np.array(some["embedding"].tolist(), dtype=np.float64)
                 opened = np.zeros((len(q), n_cells), dtype=bool)
                 for row, cells in zip(opened, some["cells"], strict=True):
