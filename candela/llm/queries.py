@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.llm import decontaminate, licenses, mixing, pii, quality, simhash, token_counts, toxicity, vector_search
+from candela.llm import decontaminate, licenses, mixing, pii, quality, simhash, substrings, token_counts, toxicity, vector_search
 
 # A fixed key makes runs repeatable; pass a secret one for data that leaves the house.
 PSEUDONYM_KEY = "candela"
@@ -78,6 +78,4 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
     """Words left in every document once passages of 20 words or more that occur earlier are removed."""
-    from candela.llm import substrings
-
     return substrings.remove_repeats(table(spark, root, "documents"), window=20)
