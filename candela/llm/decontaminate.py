@@ -224,16 +224,22 @@ def find_benchmark_items(
     return found
 
 
+def holds_none(index: ItemIndex):
+    """A function of a text column: whether the text holds no item of ``index``."""
+
+    @F.pandas_udf("boolean")
+    def clean(texts: pd.Series) -> pd.Series:
+        reader = WordReader(letter_values(PUNCTUATION, fold_case=True))
+        held = {t for t, *_ in find_items(reader, pa.array(texts, pa.string(), from_pandas=True), index)}
+        return pd.Series([i not in held for i in range(len(texts))], dtype=bool)
+
+    return clean
+
+
 def without_benchmark_items(
     docs: DataFrame, items: DataFrame, similarity: float = 0.8, tries: int = 10, min_words: int = 8
 ) -> DataFrame:
     """``docs`` without the rows that hold a benchmark item; nothing is shuffled."""
     for index in item_indexes(items, similarity, tries, min_words):
-        @F.pandas_udf("boolean")
-        def clean(texts: pd.Series, index=index) -> pd.Series:
-            reader = WordReader(letter_values(PUNCTUATION, fold_case=True))
-            held = {t for t, *_ in find_items(reader, pa.array(texts, pa.string()), index)}
-            return pd.Series([i not in held for i in range(len(texts))], dtype=bool)
-
-        docs = docs.where(clean("text"))
+        docs = docs.where(holds_none(index)("text"))
     return docs
