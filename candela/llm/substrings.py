@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from candela.llm.words import ODD, WordReader, mix
 
-PHRASE = 6  # words of an anchor, if the window is long enough
+PHRASE = 4  # words of an anchor, if the window is long enough
 SHARE = 5000  # occurrences of an anchor that one shard takes
 SHARD_BYTES = 4_000_000  # text that one automaton is built for
 SPANS = "key long, doc_id long, version long, start int, end int, text binary"
