@@ -18,7 +18,7 @@ MICROS_PER_DAY = 86_400_000_000
 # Strict ISO-8601 local date-time as the intake accepts it: upper-case T,
 # minutes required, seconds optional, 1-9 fraction digits only after seconds,
 # no zone or offset.
-ISO_LOCAL_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?$"
+ISO_LOCAL_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?\z"
 
 
 def _c(c: Column | str) -> Column:

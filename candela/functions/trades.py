@@ -24,7 +24,9 @@ MAX_PRICE = "9999999.9999"
 # White space for the blank tests: space, tab and line breaks.
 NON_BLANK = r"[^ \t\n\r]"
 
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+# Put behind a payload before it is parsed; only when it is found there was the payload one whole value.
+END_MARK = "end of payload"
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _NUMBER_KINDS = _INTEGER_KINDS + ("FLOAT", "DOUBLE")
 
@@ -45,10 +47,22 @@ def _kind(v: Column, field: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(v, f"$.{field}", "variant"))
 
 
-def parse_payload(payload: Column | str) -> Column:
-    """The payload as a VARIANT, or null when it is not valid JSON."""
+def parse_with_end(payload: Column | str) -> Column:
+    """The payload and an end mark, parsed as a JSON array.
+
+    The parser ignores whatever follows the first value, such as a second
+    object; inside an array with a known end this shows.
+    """
     p = F.col(payload) if isinstance(payload, str) else payload
-    return F.try_parse_json(p)
+    return F.try_parse_json(F.concat(F.lit("["), p, F.lit(f', "{END_MARK}"]')))
+
+
+def whole_value(parsed: Column) -> Column:
+    """The payload's one value as a VARIANT, or null when it was not exactly one."""
+    return F.when(
+        F.coalesce(F.try_variant_get(parsed, "$[1]", "string") == END_MARK, F.lit(False)),
+        F.try_variant_get(parsed, "$[0]", "variant"),
+    )
 
 
 def is_json_object(v: Column) -> Column:

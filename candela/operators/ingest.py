@@ -29,7 +29,7 @@ def decode_trades(msgs: DataFrame) -> DataFrame:
     ``volume`` and ``event_time_text``; other columns are kept.
     """
     v = F.col("_v")
-    decoded = msgs.withColumn("_v", TR.parse_payload("payload"))
+    decoded = msgs.withColumn("_parsed", TR.parse_with_end("payload")).withColumn("_v", TR.whole_value(F.col("_parsed")))
     # A payload that is not an object has no fields, so each field lookup is
     # already null for it; no field needs a guard on the object test.
     fields = F.struct(

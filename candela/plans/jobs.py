@@ -41,12 +41,12 @@ def purge_dead_letters(spark: SparkSession, root: str) -> DataFrame:
     is emptied; the ledger is not read or changed.
     """
     out = S.new_run_dir(spark, "purge_dead_letters")
-    q = f"{out}/quarantine"
+    q = f"{out}/quarantine_before"
     write_table(conform(_dead(TableSet(spark, root)), "quarantine"), q)
     purged = spark.read.parquet(q).agg(F.count(F.lit(1)).alias("purged"))
     write_table(purged, f"{out}/purged")
     emptied = spark.read.parquet(q).limit(0)
-    write_table(conform(emptied, "quarantine"), f"{out}/quarantine_after")
+    write_table(conform(emptied, "quarantine"), f"{out}/quarantine")
     return spark.read.parquet(f"{out}/purged").select("purged")
 
 

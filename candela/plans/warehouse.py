@@ -153,6 +153,7 @@ def apply_late_trades(spark: SparkSession, root: str) -> DataFrame:
     res = apply_trades(_warehouse(t), t.read("trade_msgs"), mode="insert_only", drop_empty=False, materialize=checkpointed)
     out = S.new_run_dir(spark, "apply_late_trades")
     _write_partitioned(res.warehouse.raw, out, "raw_trades")
+    _write_partitioned(res.warehouse.dim, out, "minute_dim")
     _write_partitioned(res.warehouse.fact, out, "bar_fact")
     stage = _write_partitioned(res.warehouse.stage, out, "bar_stage")
     return stage.select(*STAGE_COLUMNS)
@@ -183,7 +184,11 @@ def process_rebuild_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _record_jobs(spark: SparkSession, t: TableSet, jobs: DataFrame, out: str, duration_ms: int) -> None:
-    """Log one attempt per processed job and write the updated ledger rows."""
+    """Log one attempt per processed job and write the ledger with its outcome.
+
+    A job of an unknown symbol cannot succeed later by itself, so its attempt
+    counts as the last one and the job as failed.
+    """
     known = t.read("symbols").select("symbol").distinct().withColumn("_known", F.lit(True))
     r = jobs.select("job_id", "job_type", "symbol", "time_bucket").join(known, "symbol", "left")
     results = r.select(
@@ -194,10 +199,20 @@ def _record_jobs(spark: SparkSession, t: TableSet, jobs: DataFrame, out: str, du
     )
     log = t.read("job_attempts")
     base = log.agg(F.coalesce(F.max("attempt_seq"), F.lit(-1)) + 1).scalar()
-    attempts = J.attempt_rows(jobs.select("job_id", "job_type", "symbol", "time_bucket", F.lit(0).alias("retry_count")), results, base)
+    tries = F.when(F.col("_known"), F.lit(0)).otherwise(F.lit(J.MAX_RETRIES)).alias("retry_count")
+    attempts = J.attempt_rows(r.select("job_id", "job_type", "symbol", "time_bucket", tries), results, base)
     write_table(attempts, f"{out}/job_attempts_added")
-    ledger = J.job_ledger(spark.read.parquet(f"{out}/job_attempts_added"))
-    write_table(ledger, f"{out}/job_ledger_updates")
+    changed = J.job_ledger(spark.read.parquet(f"{out}/job_attempts_added"))
+    new = ["status", "retry_count", "duration_ms", "error_msg"]
+    updates = changed.select("job_id", F.struct(*new).alias("_new"))
+    merged = t.read("job_runs").join(updates, "job_id", "left")
+    write_table(
+        merged.select(*[
+            F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) if c in new else F.col(c)
+            for c in t.read("job_runs").columns
+        ]),
+        f"{out}/job_runs",
+    )
 
 
 def replay_dead_letters(spark: SparkSession, root: str) -> DataFrame:
@@ -218,9 +233,10 @@ def replay_dead_letters(spark: SparkSession, root: str) -> DataFrame:
     loaded = outcomes.where(F.col("outcome") == "loaded").select("symbol", "time_bucket")
     res = rebuild_buckets(_warehouse(t), loaded, "refresh", drop_empty=False, materialize=checkpointed)
     _write_partitioned(res.warehouse.stage, out, "bar_stage")
+    _write_partitioned(res.warehouse.dim, out, "minute_dim")
     _write_partitioned(res.warehouse.fact, out, "bar_fact")
     still = quarantine.join(outcomes.where(F.col("outcome") == "failed").select("symbol", "time_bucket"), ["symbol", "time_bucket"], "left_semi")
-    write_table(still, f"{out}/quarantine_after")
+    write_table(still, f"{out}/quarantine")
     summary = outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("buckets"))
     write_table(summary, f"{out}/replay_summary")
     return outcomes.select("symbol", "time_bucket", "trade_count", "outcome")
@@ -242,6 +258,7 @@ def replay_jobs(spark: SparkSession, root: str) -> DataFrame:
     results = spark.read.parquet(f"{out}/replay_results")
     res = rebuild_buckets(_warehouse(t), failed.select("symbol", "time_bucket"), "refresh", drop_empty=False, materialize=checkpointed)
     _write_partitioned(res.warehouse.stage, out, "bar_stage")
+    _write_partitioned(res.warehouse.dim, out, "minute_dim")
     _write_partitioned(res.warehouse.fact, out, "bar_fact")
     upd = results.select("job_id", F.col("status").alias("_st"), F.col("retry_count").alias("_rc"))
     ledger = runs.join(upd, "job_id", "left").select(

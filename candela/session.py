@@ -19,6 +19,8 @@ RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    # Remove checkpoint files once nothing refers to them; a stream would fill the shared folder otherwise.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -4,8 +4,11 @@ Each table is Parquet, partitioned by a date derived from its time column.
 An update rewrites only the partitions it touches: the new content of those
 partitions is computed, checkpointed (which cuts the lineage back to the
 files about to be replaced), and written with dynamic partition overwrite.
-A touched partition left with no rows is cleared with a static partition
-overwrite through a catalog table over the same folder.
+A touched partition left with no rows gets an empty file in place of its rows.
+
+Small tables are written whole, each time to a new version folder.  Readers
+take the newest version whose write was completed, so a failed write leaves the
+content as it was.
 
 Append-style tables (quarantine, requests, counts) are partitioned by batch
 id, so re-running a batch replaces its own rows instead of adding copies.
@@ -13,7 +16,6 @@ id, so re-running a batch replaces its own rows instead of adding copies.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -47,12 +49,29 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
+    def _files(self, path: str):
+        """The path and its file system."""
+        p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _versions(self, name: str) -> list[tuple[int, bool]]:
+        """Number of each version of a whole table, and whether its write was completed."""
+        path, fs = self._files(self.path(name))
+        folders = [str(f.getPath()) for f in fs.listStatus(path)] if fs.exists(path) else []
+        done = [self._files(f"{f}/_SUCCESS") for f in folders]
+        return sorted((int(f.rpartition("=")[2]), bool(fs.exists(p))) for f, (p, fs) in zip(folders, done, strict=True))
+
+    def _current(self, name: str) -> str | None:
+        """Folder that holds a table's content now; null if it was never written."""
+        if name in WHOLE_TABLES:
+            done = [v for v, complete in self._versions(name) if complete]
+            return f"{self.path(name)}/version={done[-1]}" if done else None
+        path, fs = self._files(self.path(name))
+        return self.path(name) if fs.exists(path) else None
+
     def exists(self, name: str) -> bool:
         """Whether a table has been written (a file-system lookup, no schema inference)."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(path))
+        return self._current(name) is not None
 
     def _scan(self, name: str) -> DataFrame:
         """A scan with the declared schema plus the layout column, so nothing is inferred."""
@@ -63,7 +82,7 @@ class TableStore:
         elif name in BATCH_TABLES:
             extra = T.StructField("batch_id", T.LongType(), True)
         full = T.StructType(schema.fields + ([extra] if extra else []))
-        return self.spark.read.schema(full).parquet(self.path(name))
+        return self.spark.read.schema(full).parquet(self._current(name))
 
     def read(self, name: str) -> DataFrame:
         """The current content of a table in its declared schema (empty if never written)."""
@@ -122,7 +141,33 @@ class TableStore:
             return empty(self.spark, name)
         return conform(self._scan(name).where(F.col("batch_id") == batch_id), name)
 
+    def new_messages(self, msgs: DataFrame, batch_id: int) -> DataFrame:
+        """Messages that no other batch has recorded; records them for this batch.
+
+        The record is kept by broker date.  Copies of a message share its
+        broker time, so only the dates of ``msgs`` are looked up, however late
+        a copy comes.
+        """
+        day = F.coalesce(F.to_date("broker_ts"), F.date_from_unix_date(F.lit(0)))
+        keys = msgs.select("msg_id", day.alias("broker_date"))
+        days = [r[0] for r in keys.select("broker_date").distinct().collect()]  # calendar days, not rows
+        path, fs = self._files(self.path("seen_messages"))
+        fresh = msgs
+        if fs.exists(path):
+            schema = "msg_id long, batch_id long, broker_date date"
+            seen = self.spark.read.schema(schema).parquet(self.path("seen_messages"))
+            seen = seen.where(F.col("broker_date").isin(days) & (F.col("batch_id") != batch_id))
+            fresh = msgs.join(seen.select("msg_id"), "msg_id", "left_anti").select(msgs.columns)
+        keys.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("batch_id", "broker_date").parquet(self.path("seen_messages"))
+        return fresh
+
     def _write(self, name: str, df: DataFrame, mode: str, dynamic: bool, with_partition: bool = False) -> None:
+        if name in WHOLE_TABLES:
+            number = max((v for v, _ in self._versions(name)), default=-1) + 1
+            conform(df, name).write.parquet(f"{self.path(name)}/version={number}")
+            return
         col, derive = PARTITIONS.get(name, (None, None))
         out = conform(df, name)
         if col is not None:
@@ -137,15 +182,6 @@ class TableStore:
         w.parquet(self.path(name))
 
     def _clear_partition(self, name: str, col: str, day) -> None:
-        view = "candela_" + re.sub(r"[^A-Za-z0-9_]", "_", name)
-        fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.TABLES[name].fields)
-        self.spark.sql(f"DROP TABLE IF EXISTS {view}")
-        self.spark.sql(
-            f"CREATE TABLE {view} ({fields}, `{col}` date) USING parquet PARTITIONED BY (`{col}`) LOCATION '{self.path(name)}'"
-        )
-        cols = ", ".join(f"`{f.name}`" for f in schemas.TABLES[name].fields)
-        self.spark.sql(
-            f"INSERT OVERWRITE TABLE {view} PARTITION (`{col}` = DATE'{day.isoformat()}') SELECT {cols} FROM {view} WHERE false"
-        )
-        self.spark.sql(f"DROP TABLE IF EXISTS {view}")
-
+        """Leave one partition without rows; the others are not touched."""
+        none = empty(self.spark, name)
+        none.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{self.path(name)}/{col}={day.isoformat()}")

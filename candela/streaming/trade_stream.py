@@ -17,8 +17,8 @@ DataFrame and can use joins and partition rewrites:
 Every write is keyed by batch id or is a recompute from raw, so when Spark
 re-runs a batch after a failure (or a restart resumes from the checkpoint)
 the tables end the same: no loss and no double counting.  Copies of a
-message carry the same ``msg_id`` and broker time; they are dropped with
-state bounded by a watermark on the broker time.
+message carry the same ``msg_id`` and broker time; the store records the ids of
+each broker date, so a copy counts once however late it or the message comes.
 """
 
 from __future__ import annotations
@@ -44,18 +44,12 @@ def read_trade_stream(
     source: str,
     max_files_per_trigger: int | None = None,
     fmt: str = "parquet",
-    copy_horizon: str = "1 hour",
 ) -> DataFrame:
-    """Landed trade messages as a stream, copies of a message dropped.
-
-    ``copy_horizon`` bounds how far apart in broker time two copies of one
-    message may arrive; deduplication state older than that is dropped.
-    """
+    """Landed trade messages as a stream, copies included."""
     r = spark.readStream.schema(schemas.TRADE_MSGS).format(fmt)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    msgs = r.load(source)
-    return msgs.withWatermark("broker_ts", copy_horizon).dropDuplicatesWithinWatermark(["msg_id"])
+    return r.load(source)
 
 
 @dataclass
@@ -69,11 +63,12 @@ class TradeStreamJob:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch; safe to run again for the same batch id."""
-        msgs = batch.dropDuplicates(["msg_id"]).persist(StorageLevel.MEMORY_AND_DISK)
+        once = batch.dropDuplicates(["msg_id"]).persist(StorageLevel.MEMORY_AND_DISK)
+        msgs = self.store.new_messages(once, batch_id)
         try:
             self._apply(msgs, batch_id)
         finally:
-            msgs.unpersist()
+            once.unpersist()
 
     def _apply(self, msgs: DataFrame, batch_id: int) -> None:
         st, steps = self.store, self.steps

@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 import tempfile
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from candela import schemas
@@ -82,3 +84,62 @@ def test_registered_stream_equals_batch_rebuild_on_tables(spark):
     wh = Warehouse(t.read("raw_trades"), t.read("bar_stage"), t.read("bar_fact"), t.read("minute_dim"), t.read("symbols"))
     batch = apply_trades(wh, t.read("trade_msgs").dropDuplicates(["msg_id"]))
     assert _facts(streams.stream_bars(spark, folder)) == _facts(batch.warehouse.fact)
+
+
+def _land(spark, folder, n, rows):
+    """One landed file of made-up messages: (msg_id, payload, broker hour)."""
+    def at(h):
+        return dt.datetime(2026, 4, 2, h, 0, tzinfo=dt.timezone.utc)
+
+    df = spark.createDataFrame([(m, 0, m, "K", p, at(h)) for m, p, h in rows], schemas.TRADE_MSGS)
+    df.coalesce(1).write.parquet(f"{folder}/landing/part={n}")
+
+
+def _store(spark, folder):
+    store = TableStore(spark, f"{folder}/tables")
+    symbols = spark.createDataFrame([("AAA", "", "", "HOSE", None)], schemas.SYMBOLS)
+    load_starting_state(store, {"symbols": symbols, "raw_trades": empty(spark, "raw_trades")})
+    return store
+
+
+def test_late_messages_and_late_copies_count_once(spark):
+    folder = tempfile.mkdtemp(prefix="candela-late-")
+    store = _store(spark, folder)
+    for n, hour in enumerate((12, 15, 10, 16)):
+        _land(spark, folder, n, [(n, _payload(f"e{n}", "AAA", 1.0 + n, n, 0), hour)])
+        time.sleep(0.05)
+    _land(spark, folder, 4, [(0, _payload("e0", "AAA", 1.0, 0, 0), 12), (9, "not json", 9)])
+    job = TradeStreamJob(spark, store, ("messages", "rejects", "counts", "raw", "bars"))
+    job.run(f"{folder}/landing/part=*", f"{folder}/checkpoint", max_files_per_trigger=1)
+    assert sorted(r.msg_id for r in store.read_batches("trade_msgs").collect()) == [0, 1, 2, 3, 9]
+    totals = intake_totals(store).first()
+    assert (totals.messages, totals.accepted, totals.rejected) == (5, 4, 1)
+    assert store.read("raw_trades").count() == 4 and store.read("bar_fact").count() == 4
+
+
+def test_correction_that_empties_a_day(spark):
+    folder = tempfile.mkdtemp(prefix="candela-move-")
+    store = _store(spark, folder)
+    spark.sql("CREATE TABLE candela_raw_trades (x INT) USING parquet")
+    moved = _payload("e1", "AAA", 2.0, 0, 0).replace("2026-04-02", "2026-04-01")
+    _land(spark, folder, 0, [(1, moved, 10)])
+    job = TradeStreamJob(spark, store, ("raw", "bars"))
+    job.run(f"{folder}/landing/part=*", f"{folder}/checkpoint")
+    _land(spark, folder, 1, [(2, _payload("e1", "AAA", 3.0, 0, 0), 11)])
+    job.run(f"{folder}/landing/part=*", f"{folder}/checkpoint")
+    assert [(r.event_id, r.event_time.day) for r in store.read("raw_trades").collect()] == [("e1", 2)]
+    assert [r.time_bucket.day for r in store.read("bar_stage").collect()] == [2]
+    assert store.read("bar_fact").count() == 1
+    assert spark.table("candela_raw_trades").count() == 0
+    spark.sql("DROP TABLE candela_raw_trades")
+
+
+def test_failed_write_leaves_a_small_table_readable(spark):
+    store = _store(spark, tempfile.mkdtemp(prefix="candela-fail-"))
+    before = store.read("symbols").collect()
+    more = store.read("symbols").withColumn("sector", F.raise_error(F.lit("stopped halfway")).cast("string"))
+    with pytest.raises(Exception, match="stopped halfway"):
+        store.initialize("symbols", more)
+    assert store.read("symbols").collect() == before
+    store.initialize("symbols", store.read("symbols").withColumn("sector", F.lit("new")))
+    assert [r.sector for r in store.read("symbols").collect()] == ["new"]
