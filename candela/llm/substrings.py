@@ -9,7 +9,8 @@ removed; what is left is what the corpus says for the first time.
    mostly share one.  Anchors are counted over the corpus; only windows whose
    anchor recurs can recur themselves.
 2. The text around recurring anchors is sent to the shard of the anchor, so
-   that all candidates for one passage meet there.
+   that all candidates for one passage meet there.  Of equal pieces that a
+   task holds, only the first is sent with its text.
 3. A shard confirms which windows recur word by word, compiles these into an
    automaton and streams its texts through it.  Every occurrence but the first
    is a repeat.
@@ -40,6 +41,7 @@ from candela.llm.words import ODD, WordReader, mix
 PHRASE = 4  # words of an anchor, if the window is long enough
 SHARE = 5000  # occurrences of an anchor that one shard takes
 SHARD_BYTES = 4_000_000  # text that one automaton is built for
+PIECES_BYTES = 32_000_000  # text that a task holds to find equal pieces before it sends them
 SPANS = "key long, doc_id long, version long, start int, end int, text binary"
 
 
@@ -62,7 +64,10 @@ def anchor_runs(hashes: np.ndarray, first: np.ndarray, window: int) -> tuple[np.
 
 
 def find_anchors(docs: DataFrame, window: int) -> DataFrame:
-    """(anchor, doc_id, place, n): windows ``place`` to ``place + n`` of a document share an anchor."""
+    """(anchor, doc_id, run): ``n`` windows of a document from ``place`` on share an anchor.
+
+    ``run`` is ``place * window + n - 1``: one number keeps the shuffle of all anchors small, and ``n`` is at most ``window``.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = WordReader()
@@ -70,10 +75,10 @@ def find_anchors(docs: DataFrame, window: int) -> DataFrame:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for w in reader.read(batch.column("text")):
                 anchor, text, place, n = anchor_runs(w.hash, w.first, window)
-                columns = [anchor, ids[w.at + text], place.astype(np.int32), n.astype(np.int32)]
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["anchor", "doc_id", "place", "n"])
+                columns = [anchor, ids[w.at + text], place.astype(np.int64) * window + n - 1]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["anchor", "doc_id", "run"])
 
-    return docs.where("doc_id is not null").mapInArrow(scan, "anchor long, doc_id long, place int, n int")
+    return docs.where("doc_id is not null").mapInArrow(scan, "anchor long, doc_id long, run long")
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -154,6 +159,16 @@ def repeats_of(table: pa.Table, window: int, last: bool) -> Iterator[tuple]:
                     yield key, doc, version, at, -1, data
 
 
+def equal_pieces_joined(rows: list[tuple]) -> list[tuple]:
+    """``rows`` of ``SPANS`` where the first of equal texts stands for all, and the others are repeats without text."""
+    first: dict[bytes, tuple] = {}
+    for _, *place, _, text in rows:
+        first[text] = min(first.get(text, place), place)
+    return [
+        row if first[row[5]] == list(row[1:4]) else (row[3], *row[1:4], row[3] + row[5].count(b" ") + 1, None) for row in rows
+    ]
+
+
 def find_repeats(docs: DataFrame, window: int) -> DataFrame:
     """(doc_id, version, start, end): words that windows with an earlier occurrence cover; spans may overlap."""
     anchors = find_anchors(docs, window)
@@ -162,25 +177,26 @@ def find_repeats(docs: DataFrame, window: int) -> DataFrame:
     places = (
         anchors.join(recurring, "anchor")
         .withColumn("key", F.when(shards > 1, F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id"), shards))).otherwise(F.col("anchor")))
-        .groupBy("doc_id").agg(F.collect_list(F.struct("key", "place", "n", (shards > 1).alias("shared"))).alias("places"))
+        .groupBy("doc_id").agg(F.collect_list(F.struct("key", "run", (shards > 1).alias("shared"))).alias("places"))
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
         for batch in batches:
-            rows, size = [], 0
             for doc, text, places in zip(*(batch.column(c) for c in ("doc_id", "text", "places")), strict=True):
                 if not places.is_valid or not text.is_valid:
                     continue
                 data, doc = text.as_py().encode(), doc.as_py()
                 words, version = data.split(), zlib.crc32(data)
-                for key, place, n, shared in zip(*(f.to_pylist() for f in places.values.flatten()), strict=True):
+                for key, run, shared in zip(*(f.to_pylist() for f in places.values.flatten()), strict=True):
+                    place, n = run // window, run % window + 1
                     piece = b" ".join(words[place : place + n + window - 1])
                     rows.append((key, doc, version, place, -1 if shared else 0, piece))
                     size += len(piece)
-                if size > SHARD_BYTES:
-                    yield to_batch(rows)
+                if size > PIECES_BYTES:
+                    yield to_batch(equal_pieces_joined(rows))
                     rows, size = [], 0
-            yield to_batch(rows)
+        yield to_batch(equal_pieces_joined(rows))
 
     def turn(last: bool):
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
