@@ -18,6 +18,18 @@ def exact_mean_price(price_sum: Column, count: Column) -> Column:
 
 
 
+def rounded_quotient(num: Column, den: Column) -> Column:
+    """``num / den`` of whole decimals as a whole number, rounded once, halves away from zero.
+
+    Null when ``den`` is 0.  The remainder is taken off before dividing, so the
+    division is exact whatever scale Spark gives its result.
+    """
+    d = F.abs(F.nullif(den, F.lit(0))) * 2
+    n = F.abs(num) * 2 + F.abs(den)
+    size = ((n - n % d) / d).cast("decimal(38,0)")
+    return F.when((num < 0) != (den < 0), -size).otherwise(size)
+
+
 def round_half_up(x: Column, places: int) -> Column:
     """Round a double half up (away from zero on ties) to decimal places."""
     return F.round(x, places).cast("double")

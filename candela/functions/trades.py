@@ -70,6 +70,19 @@ def is_json_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
 
 
+def json_kind(v: Column) -> Column:
+    """Kind of a VARIANT value as JSON writes it: string, number, boolean, null, object or array."""
+    k = F.schema_of_variant(v)
+    return (
+        F.when(k == "STRING", F.lit("string"))
+        .when(k == "BOOLEAN", F.lit("boolean"))
+        .when(k == "VOID", F.lit("null"))
+        .when(k.startswith("OBJECT<"), F.lit("object"))
+        .when(k.startswith("ARRAY<"), F.lit("array"))
+        .otherwise(F.lit("number"))
+    )
+
+
 def text_field(v: Column, field: str) -> Column:
     """A JSON string field exactly as sent; null if missing, null or not a string."""
     return F.when(_kind(v, field) == "STRING", F.variant_get(v, f"$.{field}", "string"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candela.functions.numbers import exact_mean_price
+from candela.functions.numbers import exact_mean_price, rounded_quotient
 from candela.functions.timecols import bucket_start, minute_start, time_id
 from candela.functions.trades import canonical_symbol
 from candela.schemas import JOB_TYPE_STAGING
@@ -54,6 +54,55 @@ def bar_avg_price(trades: DataFrame) -> DataFrame:
     return bars.select("symbol", "time_bucket", exact_mean_price(F.col("_psum"), F.col("trade_count")).alias("avg_price"), "trade_count")
 
 
+def vwap_bars(trades: DataFrame) -> DataFrame:
+    """Volume-weighted and unweighted average price of each (symbol, minute).
+
+    ``vwap`` is sum(price * volume) / sum(volume), computed in whole
+    ten-thousandths and rounded once, half up; null when the volumes sum to 0.
+    """
+    ticks = (F.col("price") * 10000).cast("decimal(18,0)") * F.col("volume").cast("decimal(19,0)")
+    g = trades.groupBy("symbol", minute_start("event_time").alias("time_bucket")).agg(
+        F.sum(ticks).alias("_ticks"),
+        F.sum("price").alias("_psum"),
+        F.sum("volume").cast("bigint").alias("total_volume"),
+        F.count(F.lit(1)).alias("trade_count"),
+    )
+    vwap = rounded_quotient(F.col("_ticks"), F.col("total_volume").cast("decimal(19,0)")).cast("decimal(18,0)") / 10000
+    return g.select(
+        "symbol",
+        "time_bucket",
+        vwap.cast("decimal(18,4)").alias("vwap"),
+        exact_mean_price(F.col("_psum"), F.col("trade_count")).alias("avg_price"),
+        "total_volume",
+        "trade_count",
+    )
+
+
+def symbol_activity(trades: DataFrame, late_after: str = "1 hour") -> DataFrame:
+    """Trades, volume, active minutes, time range and share of late trades per (symbol, day).
+
+    A trade is late when it was stored more than ``late_after`` after its
+    event time.  Trades are combined per minute first, so active minutes are
+    counted without a distinct and a busy symbol is spread over its minutes.
+    """
+    late = F.col("created_at") > F.col("event_time") + F.expr(f"INTERVAL {late_after}")
+    minutes = trades.groupBy("symbol", minute_start("event_time").alias("_minute")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("volume").alias("_volume"),
+        F.min("event_time").alias("_first"),
+        F.max("event_time").alias("_last"),
+        F.count_if(late).alias("_late"),
+    )
+    return minutes.groupBy("symbol", F.to_date("_minute").alias("day")).agg(
+        F.sum("_n").cast("bigint").alias("trades"),
+        F.sum("_volume").cast("bigint").alias("volume"),
+        F.count(F.lit(1)).alias("buckets"),
+        F.min("_first").alias("first_time"),
+        F.max("_last").alias("last_time"),
+        (F.sum("_late").cast("double") / F.sum("_n")).alias("late_share"),
+    )
+
+
 def bars_as_facts(bars: DataFrame) -> DataFrame:
     """Minute bars in the fact table's shape, keyed by (symbol, time_id)."""
     return bars.select(
@@ -95,19 +144,30 @@ def bucket_trades(trades: DataFrame, symbol: DataFrame | str, start: Column, end
     """One symbol's trades with ``start <= event_time < end``, oldest first.
 
     ``symbol`` is a literal or a one-row DataFrame holding it.  ``rn`` is the
-    1-based position by (event_time, event_id).
+    1-based position by (event_time, event_id): the trades of all earlier
+    minutes plus the position within the minute, so no task orders more than
+    one minute of a symbol.
     """
     t = trades.where((F.col("event_time") >= start) & (F.col("event_time") < end))
     if isinstance(symbol, str):
         t = t.where(F.col("symbol") == symbol)
     else:
         t = t.join(F.broadcast(symbol), "symbol", "left_semi")
-    w = Window.partitionBy("symbol").orderBy("event_time", "event_id")
-    return t.select(
-        F.row_number().over(w).cast("bigint").alias("rn"), "event_id", "symbol", "price", "volume", "event_time"
+    t = t.withColumn("_minute", minute_start("event_time"))
+    earlier = Window.partitionBy("symbol").orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = t.groupBy("symbol", "_minute").agg(F.count(F.lit(1)).alias("_n"))
+    before = minutes.select("symbol", "_minute", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    w = Window.partitionBy("symbol", "_minute").orderBy("event_time", "event_id")
+    return t.join(before, ["symbol", "_minute"]).select(
+        (F.col("_before") + F.row_number().over(w)).cast("bigint").alias("rn"), "event_id", "symbol", "price", "volume", "event_time"
     )
 
 
+def minute_buckets(trades: DataFrame) -> DataFrame:
+    """The distinct (symbol, time_bucket) minutes that hold a trade."""
+    return trades.select("symbol", minute_start("event_time").alias("time_bucket")).distinct()
+
+
 def rebuild_job_id(batch_id: Column, symbol: Column, bucket: Column) -> Column:
     """A deterministic job id for a (batch, symbol, bucket): a replay gets the same id."""
     return F.md5(F.concat_ws("|", batch_id.cast("string"), symbol, F.date_format(bucket, "yyyy-MM-dd'T'HH:mm")))

@@ -274,6 +274,41 @@ def touched_buckets_of(accepted: DataFrame, stored: DataFrame) -> DataFrame:
     return new_b.unionByName(old_b).distinct()
 
 
+def payload_fields(msgs: DataFrame) -> DataFrame:
+    """Which top-level fields payloads carry, of which JSON kind, in how many messages and since when.
+
+    Messages count once per ``msg_id``; payloads that are not a JSON object are
+    left out, rejected trades are not.  A quoted number is a string.
+    """
+    parsed = distinct_messages(msgs.select("msg_id", "payload", "broker_ts")).select(
+        "broker_ts", TR.whole_value(TR.parse_with_end("payload")).alias("_v")
+    )
+    objects = parsed.where(TR.is_json_object(F.col("_v")))
+    fields = objects.lateralJoin(objects.sparkSession.tvf.variant_explode(F.col("_v").outer()))
+    return fields.groupBy(F.col("key").alias("field"), TR.json_kind(F.col("value")).alias("kind")).agg(
+        F.count(F.lit(1)).alias("messages"), F.min("broker_ts").alias("first_seen"), F.max("broker_ts").alias("last_seen")
+    )
+
+
+def messages_of_records(records: DataFrame) -> DataFrame:
+    """Topic records (key, value, partition, offset, timestamp) as trade messages.
+
+    These are the columns Spark's topic source delivers, in a batch or a
+    stream.  ``msg_id`` is made from partition and offset, so a record
+    delivered twice has one id and ids rise with the offset; it holds offsets
+    below 2^44 and partitions below 2^19.
+    """
+    partition, offset = F.col("partition").cast("int"), F.col("offset").cast("bigint")
+    return records.select(
+        F.shiftleft(partition.cast("bigint"), 44).bitwiseOR(offset).alias("msg_id"),
+        partition.alias("topic_partition"),
+        offset.alias("msg_offset"),
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("string").alias("payload"),
+        F.col("timestamp").alias("broker_ts"),
+    )
+
+
 def duplicate_event_versions(raw: DataFrame, msgs: DataFrame) -> DataFrame:
     """Event ids seen in more than one version, and whether a correction moved them.
 

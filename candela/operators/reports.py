@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candela.functions.numbers import rounded_quotient
 from candela.functions.timecols import minute_start, time_id
 from candela.functions.trades import canonical_symbol
 
@@ -174,3 +175,47 @@ def latest_bars_per_symbol(fact: DataFrame, dim: DataFrame | None, n: int = 20)
     return j.select(
         "symbol", "rn", "time_id", report_id(F.col("symbol"), F.col("time_id")).alias("id"), "timestamp", *MEASURES
     )
+
+
+def _symbol_days(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """First open, last close, trades and volume of each (day, symbol) that has a fact with a known minute."""
+    return fact.join(dim.select("time_id", "ts"), "time_id").groupBy(F.to_date("ts").alias("day"), "symbol").agg(
+        F.min_by("open_price", "time_id").alias("open_price"),
+        F.max_by("close_price", "time_id").alias("close_price"),
+        F.sum("trade_count").alias("trades"),
+        F.sum("total_volume").alias("volume"),
+    )
+
+
+def daily_price_change(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """Each symbol's closing price per day, its change from the previous close in percent, and its rank that day.
+
+    The previous close is that of the latest earlier day with a fact.  The
+    change is rounded once to four places, halves away from zero; rows without
+    one have no rank.
+    """
+    days = _symbol_days(fact, dim).select(
+        "day", "symbol", "close_price", F.lag("close_price").over(Window.partitionBy("symbol").orderBy("day")).alias("prev_close")
+    )
+    close, prev = ((F.col(c) * 10000).cast("decimal(18,0)") for c in ("close_price", "prev_close"))
+    change = (rounded_quotient((close - prev) * 1000000, prev).cast("decimal(28,0)") / 10000).cast("decimal(28,4)")
+    changed = F.col("change_pct").isNotNull()
+    # One row per listed symbol in a day's window, however many trades there are.
+    w = Window.partitionBy("day", changed).orderBy(F.desc("change_pct"), F.asc("symbol"))
+    return days.withColumn("change_pct", change).withColumn("rank", F.when(changed, F.row_number().over(w).cast("bigint")))
+
+
+def sector_daily_report(fact: DataFrame, dim: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Activity and rising, falling and unchanged symbols per day, exchange and sector.
+
+    A symbol rises when its last close of the day is above its first open.
+    """
+    days = _symbol_days(fact, dim).join(symbols.select("symbol", "exchange", "sector"), "symbol")
+    return days.groupBy("day", "exchange", "sector").agg(
+        F.count(F.lit(1)).alias("symbol_count"),
+        F.sum("trades").cast("bigint").alias("trades"),
+        F.sum("volume").cast("bigint").alias("volume"),
+        F.count_if(F.col("close_price") > F.col("open_price")).alias("rising"),
+        F.count_if(F.col("close_price") < F.col("open_price")).alias("falling"),
+        F.count_if(F.col("close_price") == F.col("open_price")).alias("unchanged"),
+    )

@@ -169,6 +169,46 @@ def layer_sync(stage: DataFrame, fact: DataFrame) -> DataFrame:
     return counts.withColumn("in_sync", F.col("stage_rows") == F.col("fact_rows"))
 
 
+def compare_bars(expected: DataFrame, stage: DataFrame, fact: DataFrame) -> DataFrame:
+    """Expected minute bars held against staging and facts, one row per (symbol, time_id) in any of them.
+
+    ``stage_status`` and ``fact_status`` are ok, stale (a measure differs),
+    missing, unexpected (stored but not expected) or null (neither).
+    ``expected`` holds the expected bar, null if there is none.  All three
+    sides are combined in one aggregate, so the keys are shuffled once.
+    """
+    bar = F.struct("open_price", "close_price", "high_price", "low_price", "total_volume", F.col("trade_count").alias("n"), "avg_price")
+    staged = F.struct("open_price", "close_price", "high_price", "low_price", "total_volume", F.col("event_count").alias("n"))
+    loaded = F.struct(
+        "open_price", "close_price", F.col("max_price").alias("high_price"), F.col("min_price").alias("low_price"),
+        "total_volume", F.col("trade_count").alias("n"), "avg_price",
+    )
+    sides = [
+        expected.select("symbol", time_id("time_bucket").alias("time_id"), bar.alias("expected")),
+        stage.select("symbol", time_id("time_bucket").alias("time_id"), staged.alias("staged")),
+        fact.select("symbol", "time_id", loaded.alias("loaded")),
+    ]
+    rows = sides[0].unionByName(sides[1], allowMissingColumns=True).unionByName(sides[2], allowMissingColumns=True)
+    both = rows.groupBy("symbol", "time_id").agg(*[F.max(c).alias(c) for c in ("expected", "staged", "loaded")])
+
+    def status(stored: str, wanted: Column) -> Column:
+        return (
+            F.when(F.col("expected").isNull() & F.col(stored).isNotNull(), F.lit("unexpected"))
+            .when(F.col("expected").isNull(), F.lit(None).cast("string"))
+            .when(F.col(stored).isNull(), F.lit("missing"))
+            .when(F.col(stored).eqNullSafe(wanted), F.lit("ok"))
+            .otherwise(F.lit("stale"))
+        )
+
+    return both.select(
+        "symbol",
+        "time_id",
+        status("staged", F.col("expected").dropFields("avg_price")).alias("stage_status"),
+        status("loaded", F.col("expected")).alias("fact_status"),
+        "expected",
+    )
+
+
 def first_write_facts(trades: DataFrame, batch_col: str = "batch") -> DataFrame:
     """Facts frozen at their first write when trades arrive in numbered batches.
 
@@ -182,4 +222,5 @@ def first_write_facts(trades: DataFrame, batch_col: str = "batch") -> DataFrame:
     first = t.withColumn("first_batch", F.min(batch_col).over(w)).where(F.col(batch_col) == F.col("first_batch"))
     bars = ohlcv_bars(first.drop("time_bucket"))
     keys = first.select("symbol", "time_bucket", F.col("first_batch").cast("int").alias("first_batch")).distinct()
-    return bars.join(keys, ["symbol", "time_bucket"], "inner")
+    same = bars["symbol"].eqNullSafe(keys["symbol"]) & bars["time_bucket"].eqNullSafe(keys["time_bucket"])
+    return bars.join(keys, same).select(*[bars[c] for c in bars.columns], keys["first_batch"])

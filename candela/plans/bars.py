@@ -74,6 +74,16 @@ def session_bars(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def vwap_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Volume-weighted and unweighted average price of each one-minute bar."""
+    return B.vwap_bars(_trades(spark, root))
+
+
+def symbol_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Activity and late trades per symbol and day, to size rebuild work."""
+    return B.symbol_activity(_trades(spark, root))
+
+
 def dirty_buckets(spark: SparkSession, root: str, batch_id: int = 0) -> DataFrame:
     """Rebuild requests for the buckets an incoming batch touches, saved before raw changes."""
     t = TableSet(spark, root)
@@ -103,6 +113,19 @@ select symbol, {bucket} as time_bucket,
 from {_TRADES_SQL} t group by 1, 2"""
 
 
+VWAP_BARS_SQL = f"""
+select symbol, date_trunc('minute', event_time) as time_bucket,
+       cast(cast((2 * sum(cast(price * 10000 as hugeint) * volume) + sum(volume)) // nullif(2 * sum(volume), 0) as decimal(18,0))
+            * 0.0001 as decimal(18,4)) as vwap,
+       {_AVG_SQL} as avg_price, cast(sum(volume) as bigint) as total_volume, count(*) as trade_count
+from {_TRADES_SQL} t group by 1, 2"""
+
+SYMBOL_ACTIVITY_SQL = """
+select upper(symbol) as symbol, cast(event_time as date) as day, count(*) as trades, cast(sum(volume) as bigint) as volume,
+       count(distinct date_trunc('minute', event_time)) as buckets, min(event_time) as first_time, max(event_time) as last_time,
+       count(*) filter (where created_at - event_time > interval 1 hour) / count(*) as late_share
+from raw_trades group by 1, 2"""
+
 OHLCV_BARS_SQL = _bars_sql("date_trunc('minute', event_time)", False)
 HOURLY_BARS_SQL = _bars_sql("date_trunc('hour', event_time)", True)
 DAILY_BARS_SQL = _bars_sql("date_trunc('day', event_time)", True)

@@ -32,6 +32,11 @@ def validate_trades(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def payload_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Fields that payloads carry, by JSON kind, to notice producers that changed their format."""
+    return I.payload_fields(TableSet(spark, root).read("trade_msgs"))
+
+
 def validation_errors(spark: SparkSession, root: str) -> DataFrame:
     """Every failing field of every rejected message."""
     return I.validation_errors(TableSet(spark, root).read("trade_msgs"))
@@ -144,6 +149,15 @@ r as (
               when event_time is null then 'eventTime' end as reason
   from c)"""
 
+PAYLOAD_FIELDS_SQL = """
+with m as (select msg_id, any_value(payload) as payload, any_value(broker_ts) as broker_ts from trade_msgs group by msg_id),
+f as (select broker_ts, payload::json as j, unnest(json_keys(payload::json)) as field
+      from m where json_valid(payload) and json_type(case when json_valid(payload) then payload end) = 'OBJECT')
+select field, case json_type(j -> ('$."' || field || '"')) when 'VARCHAR' then 'string' when 'BOOLEAN' then 'boolean'
+              when 'NULL' then 'null' when 'OBJECT' then 'object' when 'ARRAY' then 'array' else 'number' end as kind,
+       count(*) as messages, min(broker_ts) as first_seen, max(broker_ts) as last_seen
+from f group by 1, 2"""
+
 DECODE_TRADES_SQL = DECODED_MESSAGES_SQL + """
 select msg_id, malformed, event_id, symbol, price, volume, event_time_text from r"""
 

@@ -65,6 +65,18 @@ def attach_timestamps(spark: SparkSession, root: str) -> DataFrame:
     return R.attach_timestamps(t.read("bar_fact"), t.read("minute_dim")).select("symbol", "time_id", "ts")
 
 
+def daily_price_change(spark: SparkSession, root: str) -> DataFrame:
+    """Daily movers: closing prices, their change from the previous close, and its rank."""
+    t = TableSet(spark, root)
+    return R.daily_price_change(t.read("bar_fact"), t.read("minute_dim"))
+
+
+def sector_daily_report(spark: SparkSession, root: str) -> DataFrame:
+    """Market activity per day, exchange and sector."""
+    t = TableSet(spark, root)
+    return R.sector_daily_report(t.read("bar_fact"), t.read("minute_dim"), t.read("symbols"))
+
+
 def resolve_time_bounds(spark: SparkSession, root: str, ranges=DEFAULT_RANGES) -> DataFrame:
     """Report time arguments resolved against the known minutes."""
     return R.resolve_time_bounds(TableSet(spark, root).read("minute_dim"), ranges)
@@ -82,6 +94,28 @@ def latest_bars_per_symbol(spark: SparkSession, root: str, n: int = 20) -> DataF
 
 
 # Reference SQL (DuckDB, tables registered as views under their names).
+_SYMBOL_DAYS_SQL = """
+select cast(ts as date) as day, symbol, arg_min(open_price, time_id) as open_price, arg_max(close_price, time_id) as close_price,
+       sum(trade_count) as trades, sum(total_volume) as volume
+from bar_fact join minute_dim using (time_id) group by 1, 2"""
+
+DAILY_PRICE_CHANGE_SQL = f"""
+with d as (select day, symbol, close_price, lag(close_price) over (partition by symbol order by day) as prev_close
+           from ({_SYMBOL_DAYS_SQL})),
+n as (select *, cast((close_price - prev_close) * 10000 as hugeint) * 1000000 as num, cast(prev_close * 10000 as hugeint) as den from d),
+c as (select *, cast(cast(sign(num) * ((2 * abs(num) + den) // nullif(2 * den, 0)) as decimal(28,0)) * 0.0001 as decimal(28,4)) as change_pct
+      from n)
+select day, symbol, close_price, prev_close, change_pct,
+       case when change_pct is not null
+            then row_number() over (partition by day, change_pct is null order by change_pct desc, symbol) end as rank
+from c"""
+
+SECTOR_DAILY_REPORT_SQL = f"""
+select day, exchange, sector, count(*) as symbol_count, cast(sum(trades) as bigint) as trades, cast(sum(volume) as bigint) as volume,
+       count(*) filter (where close_price > open_price) as rising, count(*) filter (where close_price < open_price) as falling,
+       count(*) filter (where close_price = open_price) as unchanged
+from ({_SYMBOL_DAYS_SQL}) join symbols using (symbol) group by 1, 2, 3"""
+
 _REPORT_SQL = """
 select symbol || ':' || cast(f.time_id as varchar) as id, symbol, m.ts as timestamp, avg_price, max_price,
        min_price, open_price, close_price, total_volume, trade_count"""

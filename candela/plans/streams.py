@@ -28,7 +28,10 @@ def _message_files(root: str) -> str:
     return f"{root.rstrip('/')}/trade_msgs*.parquet"
 
 
-def _run(spark: SparkSession, root: str, name: str, steps: tuple[str, ...], tables: tuple[str, ...] = ()) -> TableStore:
+def run_stream_job(
+    spark: SparkSession, root: str, name: str, steps: tuple[str, ...], tables: tuple[str, ...] = ()
+) -> TradeStreamJob:
+    """Stream all landed messages into a fresh store that starts with ``tables``; the finished job."""
     run = S.new_run_dir(spark, name)
     store = TableStore(spark, f"{run}/tables")
     t = TableSet(spark, root)
@@ -38,40 +41,40 @@ def _run(spark: SparkSession, root: str, name: str, steps: tuple[str, ...], tabl
     job = TradeStreamJob(spark, store, steps)
     for _ in range(2):
         job.run(_message_files(root), f"{run}/checkpoint")
-    return store
+    return job
 
 
 def read_trade_stream(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct landed message, read as a stream across a restart."""
-    store = _run(spark, root, "read_trade_stream", ("messages",))
+    store = run_stream_job(spark, root, "read_trade_stream", ("messages",)).store
     return store.read_batches("trade_msgs")
 
 
 def stream_rejects(spark: SparkSession, root: str) -> DataFrame:
     """The quarantine of rejected messages kept by the stream."""
-    store = _run(spark, root, "stream_rejects", ("rejects",))
+    store = run_stream_job(spark, root, "stream_rejects", ("rejects",)).store
     return store.read_batches("rejected_messages")
 
 
 def stream_ingest_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running intake counters over the stream."""
-    store = _run(spark, root, "stream_ingest_counts", ("counts",))
+    store = run_stream_job(spark, root, "stream_ingest_counts", ("counts",)).store
     return intake_totals(store)
 
 
 def stream_raw_trades(spark: SparkSession, root: str) -> DataFrame:
     """The raw layer maintained by the stream, with rebuild requests and rejects per batch."""
-    store = _run(spark, root, "stream_raw_trades", ("rejects", "raw"), ("raw_trades",))
+    store = run_stream_job(spark, root, "stream_raw_trades", ("rejects", "raw"), ("raw_trades",)).store
     return store.read("raw_trades")
 
 
 def stream_bars(spark: SparkSession, root: str) -> DataFrame:
     """The fact table maintained by the full streaming pipeline."""
-    store = _run(spark, root, "stream_bars", ("rejects", "counts", "raw", "bars"), WAREHOUSE_TABLES)
+    store = run_stream_job(spark, root, "stream_bars", ("rejects", "counts", "raw", "bars"), WAREHOUSE_TABLES).store
     return store.read("bar_fact").drop("created_at")
 
 
 def refresh_latest_bars(spark: SparkSession, root: str) -> DataFrame:
     """The newest-twenty-per-symbol table kept current by the streaming pipeline."""
-    store = _run(spark, root, "refresh_latest_bars", ("rejects", "raw", "bars", "hot"), WAREHOUSE_TABLES)
+    store = run_stream_job(spark, root, "refresh_latest_bars", ("rejects", "raw", "bars", "hot"), WAREHOUSE_TABLES).store
     return store.read("hot_bars")

@@ -11,6 +11,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candela import schemas
 from candela import session as S
 from candela.functions.timecols import minute_start
 from candela.operators import bars as B
@@ -29,14 +30,14 @@ def _warehouse(t: TableSet) -> Warehouse:
     return Warehouse(t.read("raw_trades"), t.read("bar_stage"), t.read("bar_fact"), t.read("minute_dim"), t.read("symbols"))
 
 
-def _write_partitioned(df: DataFrame, out: str, name: str) -> DataFrame:
+def write_partitioned(df: DataFrame, out: str, name: str) -> DataFrame:
     if name not in PARTITIONS:
         write_table(conform(df, name), f"{out}/{name}")
         return read_written(df.sparkSession, f"{out}/{name}", name)
     col, derive = PARTITIONS[name]
     rows = conform(df, name).withColumn(col, derive()).hint("rebalance", col)
     write_table(rows, f"{out}/{name}", [col])
-    return read_written(df.sparkSession, f"{out}/{name}", name)
+    return df.sparkSession.read.schema(schemas.TABLES[name]).parquet(f"{out}/{name}")
 
 
 def _new_bars(t: TableSet) -> DataFrame:
@@ -48,7 +49,7 @@ def upsert_staging_bars(spark: SparkSession, root: str) -> DataFrame:
     """Staging merged with bars recomputed from all raw trades of known symbols."""
     t = TableSet(spark, root)
     merged = W.upsert_staging_bars(t.read("bar_stage"), _new_bars(t))
-    return _write_partitioned(merged, S.new_run_dir(spark, "upsert_staging_bars"), "bar_stage")
+    return write_partitioned(merged, S.new_run_dir(spark, "upsert_staging_bars"), "bar_stage")
 
 
 def upsert_dim_time(spark: SparkSession, root: str) -> DataFrame:
@@ -61,7 +62,7 @@ def upsert_dim_time(spark: SparkSession, root: str) -> DataFrame:
 def _load(spark: SparkSession, root: str, mode: str) -> DataFrame:
     t = TableSet(spark, root)
     loaded = W.load_fact_bars(t.read("bar_fact"), B.bars_as_facts(_new_bars(t)), mode)
-    return _write_partitioned(loaded, S.new_run_dir(spark, f"load_fact_bars_{mode}"), "bar_fact")
+    return write_partitioned(loaded, S.new_run_dir(spark, f"load_fact_bars_{mode}"), "bar_fact")
 
 
 def load_fact_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -140,10 +141,10 @@ def rebuild_all_bars(spark: SparkSession, root: str) -> DataFrame:
     buckets = trades.select("symbol", minute_start("event_time").alias("time_bucket")).distinct()
     fresh = Warehouse(wh.raw, empty(spark, "bar_stage"), empty(spark, "bar_fact"), wh.dim, wh.symbols)
     res = rebuild_buckets(fresh, buckets, "refresh", True, materialize=checkpointed)
-    _write_partitioned(res.warehouse.stage, out, "bar_stage")
-    _write_partitioned(res.warehouse.dim, out, "minute_dim")
+    write_partitioned(res.warehouse.stage, out, "bar_stage")
+    write_partitioned(res.warehouse.dim, out, "minute_dim")
     write_table(conform(res.orphans, "quarantine"), f"{out}/quarantine")
-    fact = _write_partitioned(res.warehouse.fact, out, "bar_fact")
+    fact = write_partitioned(res.warehouse.fact, out, "bar_fact")
     return fact.select(*FACT_COLUMNS)
 
 
@@ -152,10 +153,10 @@ def apply_late_trades(spark: SparkSession, root: str) -> DataFrame:
     t = TableSet(spark, root)
     res = apply_trades(_warehouse(t), t.read("trade_msgs"), mode="insert_only", drop_empty=False, materialize=checkpointed)
     out = S.new_run_dir(spark, "apply_late_trades")
-    _write_partitioned(res.warehouse.raw, out, "raw_trades")
-    _write_partitioned(res.warehouse.dim, out, "minute_dim")
-    _write_partitioned(res.warehouse.fact, out, "bar_fact")
-    stage = _write_partitioned(res.warehouse.stage, out, "bar_stage")
+    write_partitioned(res.warehouse.raw, out, "raw_trades")
+    write_partitioned(res.warehouse.dim, out, "minute_dim")
+    write_partitioned(res.warehouse.fact, out, "bar_fact")
+    stage = write_partitioned(res.warehouse.stage, out, "bar_stage")
     return stage.select(*STAGE_COLUMNS)
 
 
@@ -172,9 +173,9 @@ def process_rebuild_requests(spark: SparkSession, root: str) -> DataFrame:
     started = time.monotonic()
     out = S.new_run_dir(spark, "process_rebuild_requests")
     res = rebuild_buckets(_warehouse(t), runs.select("symbol", "time_bucket"), "refresh", drop_empty=False, materialize=checkpointed)
-    _write_partitioned(res.warehouse.stage, out, "bar_stage")
-    _write_partitioned(res.warehouse.dim, out, "minute_dim")
-    fact = _write_partitioned(res.warehouse.fact, out, "bar_fact")
+    write_partitioned(res.warehouse.stage, out, "bar_stage")
+    write_partitioned(res.warehouse.dim, out, "minute_dim")
+    fact = write_partitioned(res.warehouse.fact, out, "bar_fact")
     write_table(conform(res.orphans, "quarantine"), f"{out}/quarantine")
     elapsed = int((time.monotonic() - started) * 1000)
     _record_jobs(spark, t, runs, out, elapsed)
@@ -232,9 +233,9 @@ def replay_dead_letters(spark: SparkSession, root: str) -> DataFrame:
     outcomes = spark.read.parquet(f"{out}/replay_outcomes")
     loaded = outcomes.where(F.col("outcome") == "loaded").select("symbol", "time_bucket")
     res = rebuild_buckets(_warehouse(t), loaded, "refresh", drop_empty=False, materialize=checkpointed)
-    _write_partitioned(res.warehouse.stage, out, "bar_stage")
-    _write_partitioned(res.warehouse.dim, out, "minute_dim")
-    _write_partitioned(res.warehouse.fact, out, "bar_fact")
+    write_partitioned(res.warehouse.stage, out, "bar_stage")
+    write_partitioned(res.warehouse.dim, out, "minute_dim")
+    write_partitioned(res.warehouse.fact, out, "bar_fact")
     still = quarantine.join(outcomes.where(F.col("outcome") == "failed").select("symbol", "time_bucket"), ["symbol", "time_bucket"], "left_semi")
     write_table(still, f"{out}/quarantine")
     summary = outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("buckets"))
@@ -249,17 +250,26 @@ def replay_jobs(spark: SparkSession, root: str) -> DataFrame:
     recompute from raw, and the ledger update keys on job_id.
     """
     t = TableSet(spark, root)
-    runs = t.read("job_runs")
-    failed = runs.where(F.col("status") == "FAILED")
-    trades = B.trades_of_raw(t.read("raw_trades"))
-    results = J.replay_job_results(failed, trades, t.read("symbols"))
-    out = S.new_run_dir(spark, "replay_jobs")
+    failed = t.read("job_runs").where(F.col("status") == "FAILED")
+    return replay_and_write(t, failed, S.new_run_dir(spark, "replay_jobs"))
+
+
+def rebuild_and_write(t: TableSet, buckets: DataFrame, out: str) -> None:
+    """Rebuild the named buckets; write staging, minutes, facts and the buckets of unknown symbols to ``out``."""
+    res = rebuild_buckets(_warehouse(t), buckets, "refresh", drop_empty=False, materialize=checkpointed)
+    write_partitioned(res.warehouse.stage, out, "bar_stage")
+    write_partitioned(res.warehouse.dim, out, "minute_dim")
+    write_partitioned(res.warehouse.fact, out, "bar_fact")
+    write_table(conform(res.orphans, "quarantine"), f"{out}/quarantine")
+
+
+def replay_and_write(t: TableSet, jobs: DataFrame, out: str) -> DataFrame:
+    """Rebuild the buckets of ledger jobs, write the tables and the ledger to ``out``; the result of each job."""
+    results = J.replay_job_results(jobs, B.trades_of_raw(t.read("raw_trades")), t.read("symbols"))
     write_table(results, f"{out}/replay_results")
-    results = spark.read.parquet(f"{out}/replay_results")
-    res = rebuild_buckets(_warehouse(t), failed.select("symbol", "time_bucket"), "refresh", drop_empty=False, materialize=checkpointed)
-    _write_partitioned(res.warehouse.stage, out, "bar_stage")
-    _write_partitioned(res.warehouse.dim, out, "minute_dim")
-    _write_partitioned(res.warehouse.fact, out, "bar_fact")
+    results = t.spark.read.parquet(f"{out}/replay_results")
+    rebuild_and_write(t, jobs.select("symbol", "time_bucket"), out)
+    runs = t.read("job_runs")
     upd = results.select("job_id", F.col("status").alias("_st"), F.col("retry_count").alias("_rc"))
     ledger = runs.join(upd, "job_id", "left").select(
         *[
@@ -273,7 +283,6 @@ def replay_jobs(spark: SparkSession, root: str) -> DataFrame:
     return results.select("job_id", "symbol", "time_bucket", "trade_count", "status", "retry_count")
 
 
-
 # Reference SQL (DuckDB, tables registered as views under their names).
 _TRADES_SQL = "(select event_id, upper(symbol) as symbol, price, volume, event_time from raw_trades)"
 _AVG_SQL = (

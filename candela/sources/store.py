@@ -122,7 +122,7 @@ class TableStore:
         kept = {r[0] for r in rows.select(col).distinct().collect()}
         self._write(name, rows, mode="overwrite", dynamic=True, with_partition=True)
         for d in sorted(touched - kept):
-            self._clear_partition(name, col, d)
+            self._clear_partition(name, col, d.isoformat())
 
     def append_batch(self, name: str, rows: DataFrame, batch_id: int) -> None:
         """Write one batch's rows of an append-style table, replacing any earlier try."""
@@ -135,6 +135,25 @@ class TableStore:
             return empty(self.spark, name)
         return conform(self._scan(name), name)
 
+    def discard(self, name: str, rows: DataFrame) -> None:
+        """Take the rows that equal ``rows`` (in its columns) out of an append-style table.
+
+        Only the batches that hold such rows are rewritten.
+        """
+        if not self.exists(name):
+            return
+        all_rows = self._scan(name)
+        gone = rows.distinct().checkpoint(eager=True)
+        batches = [r[0] for r in all_rows.join(gone, gone.columns, "left_semi").select("batch_id").distinct().collect()]
+        if not batches:
+            return
+        left = all_rows.where(F.col("batch_id").isin(batches)).join(gone, gone.columns, "left_anti").select(all_rows.columns)
+        left = left.checkpoint(eager=True)
+        left.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.path(name))
+        kept = {r[0] for r in left.select("batch_id").distinct().collect()}
+        for batch in sorted(set(batches) - kept):
+            self._clear_partition(name, "batch_id", batch)
+
     def read_batch(self, name: str, batch_id: int) -> DataFrame:
         """One batch of an append-style table (partition pruned by batch id)."""
         if not self.exists(name):
@@ -181,7 +200,7 @@ class TableStore:
             w = w.partitionBy(col)
         w.parquet(self.path(name))
 
-    def _clear_partition(self, name: str, col: str, day) -> None:
+    def _clear_partition(self, name: str, col: str, value: object) -> None:
         """Leave one partition without rows; the others are not touched."""
         none = empty(self.spark, name)
-        none.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{self.path(name)}/{col}={day.isoformat()}")
+        none.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{self.path(name)}/{col}={value}")

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from candela import schemas
 from candela.operators import bars as B
 from candela.operators import ingest as I
-from candela.plans.pipeline import Warehouse, changed_symbols, checkpointed, rebuild_buckets, refresh_hot_rows
+from candela.plans.pipeline import StepResult, Warehouse, changed_symbols, checkpointed, rebuild_buckets, refresh_hot_rows
 from candela.sources.store import TableStore
 from candela.sources.tables import conform
 
@@ -52,6 +52,12 @@ def read_trade_stream(
     return r.load(source)
 
 
+def read_topic_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
+    """Trade messages of a topic as a stream from the earliest offset; needs Spark's Kafka connector."""
+    records = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
+    return I.messages_of_records(records.option("startingOffsets", "earliest").load())
+
+
 @dataclass
 class TradeStreamJob:
     """A restartable streaming job maintaining tables in a :class:`TableStore`."""
@@ -100,7 +106,16 @@ class TradeStreamJob:
         st.replace_partitions("raw_trades", merged, raw_dates)
         if "bars" not in steps:
             return
+        res = self.rebuild(requests)
+        st.append_batch("quarantine", res.orphans, batch_id)
+        if "hot" in steps:
+            changed = changed_symbols(res.bars, res.buckets)
+            hot = refresh_hot_rows(st.read("hot_bars"), st.read("bar_fact"), changed, self.hot_rows)
+            st.initialize("hot_bars", hot.checkpoint(eager=True))
 
+    def rebuild(self, requests: DataFrame) -> StepResult:
+        """Rebuild the store's bars, minutes and facts of (symbol, time_bucket) buckets from its raw trades."""
+        st = self.store
         dates = requests.select(F.to_date("time_bucket").alias("d")).distinct()
         wh = Warehouse(
             raw=st.read_partitions("raw_trades", dates),
@@ -113,15 +128,38 @@ class TradeStreamJob:
         st.replace_partitions("bar_stage", res.warehouse.stage, dates)
         st.replace_partitions("minute_dim", res.warehouse.dim, dates)
         st.replace_partitions("bar_fact", res.warehouse.fact, dates)
-        st.append_batch("quarantine", res.orphans, batch_id)
-        if "hot" in steps:
-            changed = changed_symbols(res.bars, res.buckets)
-            hot = refresh_hot_rows(st.read("hot_bars"), st.read("bar_fact"), changed, self.hot_rows)
-            st.initialize("hot_bars", hot.checkpoint(eager=True))
+        return res
+
+    def replay_quarantine(self, more: DataFrame | None = None) -> DataFrame:
+        """Rebuild quarantined buckets, and ``more``, and take those that succeed out of the quarantine; returns them.
+
+        A bucket fails while it holds trades of a symbol that is still unknown.
+        """
+        st = self.store
+        waiting = st.read_batches("quarantine").select("symbol", "time_bucket")
+        waiting = checkpointed((waiting if more is None else waiting.unionByName(more)).distinct())
+        unknown = waiting.join(st.read("symbols").select("symbol"), "symbol", "left_anti")
+        dates = unknown.select(F.to_date("time_bucket").alias("d")).distinct()
+        traded = B.minute_buckets(B.trades_of_raw(st.read_partitions("raw_trades", dates)))
+        held = unknown.join(traded, ["symbol", "time_bucket"], "left_semi")
+        released = checkpointed(waiting.join(held, ["symbol", "time_bucket"], "left_anti"))
+        self.rebuild(released)
+        st.discard("quarantine", released)
+        return released
+
+    def purge_quarantine(self) -> int:
+        """Empty the quarantine and return how many requests it held."""
+        held = self.store.read_batches("quarantine")
+        n = held.count()
+        self.store.discard("quarantine", held.select("symbol", "time_bucket"))
+        return n
 
     def run(self, source: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-        """Process everything available now, then stop; a later run resumes from the checkpoint."""
-        stream = read_trade_stream(self.spark, source, max_files_per_trigger)
+        """Process all landed files available now, then stop; a later run resumes from the checkpoint."""
+        self.run_stream(read_trade_stream(self.spark, source, max_files_per_trigger), checkpoint)
+
+    def run_stream(self, stream: DataFrame, checkpoint: str) -> None:
+        """Process what a stream of trade messages has available now, then stop; a later run resumes."""
         q = (
             stream.writeStream.foreachBatch(self.process_batch)
             .option("checkpointLocation", checkpoint)

@@ -17,6 +17,11 @@ CASES = {
     "arrival_lateness": (monitoring.arrival_lateness, monitoring.ARRIVAL_LATENESS_SQL),
     "ohlcv_bars": (bars.ohlcv_bars, bars.OHLCV_BARS_SQL),
     "session_bars": (bars.session_bars, bars.SESSION_BARS_SQL),
+    "vwap_bars": (bars.vwap_bars, bars.VWAP_BARS_SQL),
+    "symbol_activity": (bars.symbol_activity, bars.SYMBOL_ACTIVITY_SQL),
+    "daily_price_change": (reports.daily_price_change, reports.DAILY_PRICE_CHANGE_SQL),
+    "sector_daily_report": (reports.sector_daily_report, reports.SECTOR_DAILY_REPORT_SQL),
+    "payload_fields": (intake.payload_fields, intake.PAYLOAD_FIELDS_SQL),
     "bar_avg_price": (bars.bar_avg_price, bars.BAR_AVG_PRICE_SQL),
     "hourly_bars": (bars.hourly_bars, bars.HOURLY_BARS_SQL),
     "daily_bars": (bars.daily_bars, bars.DAILY_BARS_SQL),
