@@ -22,8 +22,8 @@ def trades_of_raw(raw: DataFrame) -> DataFrame:
     return raw.withColumn("symbol", canonical_symbol("symbol"))
 
 
-def ohlcv_bars(trades: DataFrame, width: str = "minute", with_avg: bool = True) -> DataFrame:
-    """Bars per (symbol, bucket) of a given width.
+def ohlcv_bars(trades: DataFrame, width: str = "minute", with_avg: bool = True, by: tuple[str, ...] = ()) -> DataFrame:
+    """Bars per (symbol, bucket) of a given width, and per value of the columns in ``by``.
 
     Open and close are the prices of the first and last trade ordered by
     (event_time, event_id); ties in time are broken by event id compared as a
@@ -41,7 +41,7 @@ def ohlcv_bars(trades: DataFrame, width: str = "minute", with_avg: bool = True)
     ]
     if with_avg:
         aggs.append(F.sum("price").alias("_psum"))
-    bars = g.groupBy("symbol", "time_bucket").agg(*aggs)
+    bars = g.groupBy("symbol", "time_bucket", *by).agg(*aggs)
     if with_avg:
         bars = bars.withColumn("avg_price", exact_mean_price(F.col("_psum"), F.col("trade_count"))).drop("_psum")
     return bars
@@ -187,8 +187,13 @@ def trades_for_buckets(trades: DataFrame, buckets: DataFrame) -> DataFrame:
     """All trades of the named (symbol, time_bucket) buckets, once each.
 
     A semi-join: a trade appears once however many requests name its bucket.
+    Trades before the first or after the last requested minute are dropped
+    before the join, so they are never shuffled.
     """
-    t = trades.withColumn("time_bucket", minute_start("event_time"))
+    first = buckets.agg(F.min("time_bucket")).scalar()
+    last = buckets.agg(F.max("time_bucket")).scalar()
+    asked = (F.col("event_time") >= first) & (F.col("event_time") < last + F.expr("INTERVAL 1 MINUTE"))
+    t = trades.where(asked).withColumn("time_bucket", minute_start("event_time"))
     b = buckets.select("symbol", "time_bucket").distinct()
     return t.join(b, ["symbol", "time_bucket"], "left_semi").select(
         "event_id", "symbol", "price", "volume", "event_time", "time_bucket"

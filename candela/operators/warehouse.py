@@ -8,7 +8,7 @@ joins against them are left to the planner's size-checked broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candela.functions.timecols import calendar_parts, minute_start, time_id
@@ -214,13 +214,13 @@ def first_write_facts(trades: DataFrame, batch_col: str = "batch") -> DataFrame:
 
     A bucket's fact is written once, by the first batch holding one of its
     trades, from the trades seen up to that batch; no earlier batch has a
-    trade in the bucket, so that is exactly the bucket's trades of its first
-    batch.  Computed in one pass, without replaying the batches one by one.
+    trade in the bucket, so that is the bucket's bar over its first batch
+    alone.  Trades are combined into one bar per batch before any of them is
+    compared.
     """
-    t = trades.withColumn("time_bucket", minute_start("event_time"))
-    w = Window.partitionBy("symbol", "time_bucket")
-    first = t.withColumn("first_batch", F.min(batch_col).over(w)).where(F.col(batch_col) == F.col("first_batch"))
-    bars = ohlcv_bars(first.drop("time_bucket"))
-    keys = first.select("symbol", "time_bucket", F.col("first_batch").cast("int").alias("first_batch")).distinct()
-    same = bars["symbol"].eqNullSafe(keys["symbol"]) & bars["time_bucket"].eqNullSafe(keys["time_bucket"])
-    return bars.join(keys, same).select(*[bars[c] for c in bars.columns], keys["first_batch"])
+    bars = ohlcv_bars(trades, by=(batch_col,))
+    measures = [c for c in bars.columns if c not in ("symbol", "time_bucket", batch_col)]
+    first = bars.groupBy("symbol", "time_bucket").agg(
+        F.min_by(F.struct(*measures), batch_col).alias("_bar"), F.min(batch_col).cast("int").alias("first_batch")
+    )
+    return first.select("symbol", "time_bucket", "_bar.*", "first_batch")

@@ -14,6 +14,7 @@ from candela import session as S
 from candela.operators import ingest as I
 from candela.operators.bars import rebuild_requests
 from candela.plans.pipeline import checkpointed
+from candela.sources.store import write_partitioned
 from candela.sources.tables import TableSet, read_written, write_table
 
 
@@ -63,9 +64,7 @@ def upsert_raw_trades(spark: SparkSession, root: str) -> DataFrame:
     """The raw table merged with the accepted messages, written partitioned by event date."""
     t = TableSet(spark, root)
     merged = I.upsert_raw_trades(t.read("raw_trades"), t.read("trade_msgs"))
-    out = S.new_run_dir(spark, "upsert_raw_trades")
-    write_table(merged.withColumn("event_date", F.to_date("event_time")), f"{out}/raw_trades", ["event_date"])
-    return read_written(spark, f"{out}/raw_trades", "raw_trades")
+    return write_partitioned(merged, S.new_run_dir(spark, "upsert_raw_trades"), "raw_trades")
 
 
 def duplicate_event_versions(spark: SparkSession, root: str) -> DataFrame:
@@ -108,8 +107,7 @@ def ingest_trades(spark: SparkSession, root: str) -> DataFrame:
     acc = I.accepted_from_view(view)
     write_table(rebuild_requests(I.touched_buckets(acc, raw), F.lit(0)), f"{out}/rebuild_requests")
     merged = I.merge_raw(raw, I.latest_versions(acc, "msg_id"))
-    write_table(merged.withColumn("event_date", F.to_date("event_time")), f"{out}/raw_trades", ["event_date"])
-    return read_written(spark, f"{out}/raw_trades", "raw_trades")
+    return write_partitioned(merged, out, "raw_trades")
 
 
 # Reference SQL (DuckDB, tables registered as views under their names).

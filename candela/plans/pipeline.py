@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from candela.functions.timecols import time_id
 from candela.operators import bars as B
-from candela.operators import ingest as I
 from candela.operators import warehouse as W
 from candela.operators.reports import latest_bars_per_symbol
 
@@ -105,27 +104,6 @@ def rebuild_buckets(
     return StepResult(replace(wh, stage=stage, fact=fact, dim=dim), b, bars, orphans)
 
 
-def apply_trades(
-    wh: Warehouse,
-    msgs: DataFrame,
-    mode: str = "refresh",
-    drop_empty: bool = True,
-    now: Column | None = None,
-    materialize: Materialize = _keep,
-) -> StepResult:
-    """Apply a batch of landed messages: merge accepted trades into raw, then rebuild.
-
-    Touched buckets are those of the accepted trades and of the stored
-    versions they replace.  ``materialize`` is applied to the decoded
-    accepted trades and to the merged raw layer, so each JSON payload is
-    parsed once.
-    """
-    acc = materialize(I.accepted_trades(msgs))
-    buckets = I.touched_buckets(acc, wh.raw)
-    raw = materialize(I.merge_raw(wh.raw, I.latest_versions(acc, "msg_id", now)))
-    return rebuild_buckets(replace(wh, raw=raw), buckets, mode, drop_empty, now, materialize)
-
-
 def changed_symbols(bars: DataFrame, buckets: DataFrame) -> DataFrame:
     """Symbols whose facts a step may have changed."""
     return buckets.select("symbol").unionByName(bars.select("symbol")).distinct()
@@ -137,3 +115,23 @@ def refresh_hot_rows(hot: DataFrame, fact: DataFrame, symbols: DataFrame, n: int
     kept = hot.join(s, "symbol", "left_anti")
     fresh = latest_bars_per_symbol(fact.join(s, "symbol", "left_semi"), None, n)
     return kept.unionByName(fresh.select(*hot.columns))
+
+
+def advance_hot_rows(hot: DataFrame, fact: DataFrame, buckets: DataFrame, rebuilt: DataFrame, n: int = 20) -> DataFrame:
+    """The newest-n-per-symbol table after some (symbol, time_bucket) buckets were rebuilt.
+
+    ``rebuilt`` holds the facts those buckets have now, and ``hot`` was right
+    before.  A symbol's new rows come from these two; only a symbol that lost
+    a fact it had among its newest needs its older ones, from ``fact``.
+    """
+    key = ["symbol", "time_id"]
+    touched = buckets.select("symbol", time_id("time_bucket").alias("time_id")).distinct()
+    changed = touched.select("symbol").distinct()
+    lost = hot.join(touched, key, "left_semi").join(rebuilt, key, "left_anti").select("symbol").distinct().checkpoint(eager=True)
+    columns = [c for c in hot.columns if c != "rn"]
+    known = hot.join(changed, "symbol", "left_semi").join(touched, key, "left_anti").select(columns).unionByName(rebuilt.select(columns))
+    if not lost.isEmpty():
+        older = fact.join(lost, "symbol", "left_semi").select(columns)
+        known = known.join(lost, "symbol", "left_anti").select(columns).unionByName(older)
+    kept = hot.join(changed, "symbol", "left_anti")
+    return kept.select(hot.columns).unionByName(latest_bars_per_symbol(known, None, n).select(hot.columns))

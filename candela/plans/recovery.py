@@ -19,7 +19,8 @@ from candela.operators import warehouse as W
 from candela.operators.reports import latest_bars_per_symbol
 from candela.plans.pipeline import checkpointed, refresh_hot_rows
 from candela.plans.streams import WAREHOUSE_TABLES, run_stream_job
-from candela.plans.warehouse import FACT_COLUMNS, rebuild_and_write, replay_and_write, write_partitioned
+from candela.plans.warehouse import FACT_COLUMNS, rebuild_and_write, replay_and_write
+from candela.sources.store import days_of, on_days, write_days, write_partitioned
 from candela.sources.tables import TableSet, write_table
 
 
@@ -41,9 +42,11 @@ def repair_warehouse(spark: SparkSession, root: str) -> DataFrame:
     ).withColumnRenamed("n", "trade_count")
     for_stage, for_fact = bars.where("stage_status <> 'ok'"), bars.where("fact_status <> 'ok'")
     out = S.new_run_dir(spark, "repair_warehouse")
-    write_partitioned(W.upsert_staging_bars(stage, for_stage), out, "bar_stage")
+    days = checkpointed(days_of(bars))
+    write_partitioned(W.upsert_staging_bars(on_days(stage, "bar_stage", days), for_stage), out, "bar_stage")
     write_partitioned(W.upsert_dim_time(t.read("minute_dim"), bars.select(F.col("time_bucket").alias("ts"))), out, "minute_dim")
-    repaired = write_partitioned(W.load_fact_bars(fact, B.bars_as_facts(for_fact), "refresh"), out, "bar_fact")
+    loaded = W.load_fact_bars(on_days(fact, "bar_fact", days), B.bars_as_facts(for_fact), "refresh")
+    repaired = write_days(fact, loaded, days, out, "bar_fact")
     write_table(refresh_hot_rows(latest_bars_per_symbol(fact, None), repaired, for_fact.select("symbol")), f"{out}/hot_bars")
     return found.select("symbol", "time_id", "stage_status", "fact_status", F.col("expected.n").alias("trade_count"))
 

@@ -1,25 +1,27 @@
 """Warehouse jobs: loads, rebuilds, replays and resets over a folder of tables.
 
-Jobs that change tables write the new tables under a fresh run folder in the
-shared work area and return the table the caller asked about.
+Jobs that change tables write them under a fresh run folder in the shared work
+area and return the table the caller asked about.  A job that rebuilds some
+buckets writes only the days these lie on; the other days stay where they are.
 """
 
 from __future__ import annotations
 
 import time
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela import schemas
 from candela import session as S
 from candela.functions.timecols import minute_start
 from candela.operators import bars as B
+from candela.operators import ingest as I
 from candela.operators import jobs as J
 from candela.operators import warehouse as W
-from candela.plans.pipeline import Warehouse, apply_trades, changed_symbols, checkpointed, rebuild_buckets, refresh_hot_rows
+from candela.plans.pipeline import StepResult, Warehouse, changed_symbols, checkpointed, rebuild_buckets, refresh_hot_rows
 from candela.operators.reports import latest_bars_per_symbol
-from candela.sources.store import PARTITIONS
+from candela.sources.store import days_of, on_days, write_days, write_partitioned
 from candela.sources.tables import TableSet, conform, empty, read_written, write_table
 
 FACT_COLUMNS = ("symbol", "time_id", "avg_price", "max_price", "min_price", "open_price", "close_price", "total_volume", "trade_count")
@@ -30,16 +32,6 @@ def _warehouse(t: TableSet) -> Warehouse:
     return Warehouse(t.read("raw_trades"), t.read("bar_stage"), t.read("bar_fact"), t.read("minute_dim"), t.read("symbols"))
 
 
-def write_partitioned(df: DataFrame, out: str, name: str) -> DataFrame:
-    if name not in PARTITIONS:
-        write_table(conform(df, name), f"{out}/{name}")
-        return read_written(df.sparkSession, f"{out}/{name}", name)
-    col, derive = PARTITIONS[name]
-    rows = conform(df, name).withColumn(col, derive()).hint("rebalance", col)
-    write_table(rows, f"{out}/{name}", [col])
-    return df.sparkSession.read.schema(schemas.TABLES[name]).parquet(f"{out}/{name}")
-
-
 def _new_bars(t: TableSet) -> DataFrame:
     trades = W.known_symbol_trades(B.trades_of_raw(t.read("raw_trades")), t.read("symbols"))
     return B.ohlcv_bars(trades)
@@ -151,13 +143,17 @@ def rebuild_all_bars(spark: SparkSession, root: str) -> DataFrame:
 def apply_late_trades(spark: SparkSession, root: str) -> DataFrame:
     """Apply all landed messages as one batch in insert-only mode; staging afterwards."""
     t = TableSet(spark, root)
-    res = apply_trades(_warehouse(t), t.read("trade_msgs"), mode="insert_only", drop_empty=False, materialize=checkpointed)
+    wh = _warehouse(t)
+    accepted = checkpointed(I.accepted_trades(t.read("trade_msgs")))
+    buckets = checkpointed(I.touched_buckets(accepted, wh.raw))
+    days = checkpointed(days_of(buckets))
     out = S.new_run_dir(spark, "apply_late_trades")
-    write_partitioned(res.warehouse.raw, out, "raw_trades")
+    # Stored versions lie in touched buckets too, so these days are all that the merge can change.
+    raw = write_partitioned(I.merge_raw(on_days(wh.raw, "raw_trades", days), I.latest_versions(accepted, "msg_id")), out, "raw_trades")
+    res = rebuild_buckets(replace(_bars_on(wh, days), raw=raw), buckets, "insert_only", drop_empty=False, materialize=checkpointed)
     write_partitioned(res.warehouse.dim, out, "minute_dim")
     write_partitioned(res.warehouse.fact, out, "bar_fact")
-    stage = write_partitioned(res.warehouse.stage, out, "bar_stage")
-    return stage.select(*STAGE_COLUMNS)
+    return write_days(wh.stage, res.warehouse.stage, days, out, "bar_stage").select(*STAGE_COLUMNS)
 
 
 def process_rebuild_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -172,11 +168,7 @@ def process_rebuild_requests(spark: SparkSession, root: str) -> DataFrame:
     runs = t.read("job_runs")
     started = time.monotonic()
     out = S.new_run_dir(spark, "process_rebuild_requests")
-    res = rebuild_buckets(_warehouse(t), runs.select("symbol", "time_bucket"), "refresh", drop_empty=False, materialize=checkpointed)
-    write_partitioned(res.warehouse.stage, out, "bar_stage")
-    write_partitioned(res.warehouse.dim, out, "minute_dim")
-    fact = write_partitioned(res.warehouse.fact, out, "bar_fact")
-    write_table(conform(res.orphans, "quarantine"), f"{out}/quarantine")
+    res, fact = rebuild_and_write(t, runs.select("symbol", "time_bucket"), out)
     elapsed = int((time.monotonic() - started) * 1000)
     _record_jobs(spark, t, runs, out, elapsed)
     hot = latest_bars_per_symbol(t.read("bar_fact"), None)
@@ -232,10 +224,7 @@ def replay_dead_letters(spark: SparkSession, root: str) -> DataFrame:
     write_table(outcomes, f"{out}/replay_outcomes")
     outcomes = spark.read.parquet(f"{out}/replay_outcomes")
     loaded = outcomes.where(F.col("outcome") == "loaded").select("symbol", "time_bucket")
-    res = rebuild_buckets(_warehouse(t), loaded, "refresh", drop_empty=False, materialize=checkpointed)
-    write_partitioned(res.warehouse.stage, out, "bar_stage")
-    write_partitioned(res.warehouse.dim, out, "minute_dim")
-    write_partitioned(res.warehouse.fact, out, "bar_fact")
+    rebuild_and_write(t, loaded, out)
     still = quarantine.join(outcomes.where(F.col("outcome") == "failed").select("symbol", "time_bucket"), ["symbol", "time_bucket"], "left_semi")
     write_table(still, f"{out}/quarantine")
     summary = outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("buckets"))
@@ -254,13 +243,24 @@ def replay_jobs(spark: SparkSession, root: str) -> DataFrame:
     return replay_and_write(t, failed, S.new_run_dir(spark, "replay_jobs"))
 
 
-def rebuild_and_write(t: TableSet, buckets: DataFrame, out: str) -> None:
-    """Rebuild the named buckets; write staging, minutes, facts and the buckets of unknown symbols to ``out``."""
-    res = rebuild_buckets(_warehouse(t), buckets, "refresh", drop_empty=False, materialize=checkpointed)
+def _bars_on(wh: Warehouse, days: DataFrame) -> Warehouse:
+    """The warehouse with only the staging bars and facts of some days."""
+    return replace(wh, stage=on_days(wh.stage, "bar_stage", days), fact=on_days(wh.fact, "bar_fact", days))
+
+
+def rebuild_and_write(t: TableSet, buckets: DataFrame, out: str) -> tuple[StepResult, DataFrame]:
+    """Rebuild the named buckets; returns the step's result and the whole fact table.
+
+    Writes staging bars and facts of the buckets' days, the minutes and the
+    buckets of unknown symbols to ``out``.
+    """
+    wh = _warehouse(t)
+    days = checkpointed(days_of(buckets))
+    res = rebuild_buckets(_bars_on(wh, days), buckets, "refresh", drop_empty=False, materialize=checkpointed)
     write_partitioned(res.warehouse.stage, out, "bar_stage")
     write_partitioned(res.warehouse.dim, out, "minute_dim")
-    write_partitioned(res.warehouse.fact, out, "bar_fact")
     write_table(conform(res.orphans, "quarantine"), f"{out}/quarantine")
+    return res, write_days(wh.fact, res.warehouse.fact, days, out, "bar_fact")
 
 
 def replay_and_write(t: TableSet, jobs: DataFrame, out: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from candela import schemas
 from candela.functions.timecols import MINUTES_PER_DAY
-from candela.sources.tables import conform, empty
+from candela.sources.tables import conform, empty, read_written, write_table
 
 # Partition column of each maintained table, and how it derives from the row.
 PARTITIONS: dict[str, tuple[str, Callable[[], Column]]] = {
@@ -39,6 +39,38 @@ WHOLE_TABLES = ("minute_dim", "symbols", "hot_bars")
 BATCH_TABLES = ("quarantine", "rebuild_requests", "rejected_messages", "field_errors", "intake_counts", "job_attempts", "trade_msgs")
 
 
+def days_of(minutes: DataFrame, column: str = "time_bucket") -> DataFrame:
+    """The distinct days (``_day``) that a time column names."""
+    return minutes.select(F.to_date(column).alias("_day")).distinct()
+
+
+def on_days(df: DataFrame, name: str, days: DataFrame, others: bool = False) -> DataFrame:
+    """Rows of a dated table on the given days, or on all ``others``."""
+    _, derive = PARTITIONS[name]
+    return df.join(days, derive() == F.col("_day"), "left_anti" if others else "left_semi")
+
+
+def write_partitioned(df: DataFrame, out: str, name: str) -> DataFrame:
+    """Write a table under ``out``, a dated one in few files per date, and read it back."""
+    if name not in PARTITIONS:
+        write_table(conform(df, name), f"{out}/{name}")
+        return read_written(df.sparkSession, f"{out}/{name}", name)
+    col, derive = PARTITIONS[name]
+    rows = conform(df, name).withColumn(col, derive()).hint("rebalance", col)
+    write_table(rows, f"{out}/{name}", [col])
+    return conform(df.sparkSession.read.schema(schemas.TABLES[name]).parquet(f"{out}/{name}"), name)
+
+
+def write_days(old: DataFrame, new: DataFrame, days: DataFrame, out: str, name: str) -> DataFrame:
+    """Write ``new``, the content of a dated table on ``days``, under ``out``; returns the whole table.
+
+    All other days stay in the files that ``old`` reads, so a job writes as
+    much as it changes.
+    """
+    written = write_partitioned(new, out, name)
+    return conform(on_days(old, name, days, others=True), name).unionByName(written)
+
+
 @dataclass
 class TableStore:
     """Warehouse tables under one folder, read and updated partition by partition."""

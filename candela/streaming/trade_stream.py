@@ -30,9 +30,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela import schemas
+from candela.functions.timecols import time_id
 from candela.operators import bars as B
 from candela.operators import ingest as I
-from candela.plans.pipeline import StepResult, Warehouse, changed_symbols, checkpointed, rebuild_buckets, refresh_hot_rows
+from candela.operators.reports import latest_bars_per_symbol
+from candela.plans.pipeline import StepResult, Warehouse, advance_hot_rows, checkpointed, rebuild_buckets
 from candela.sources.store import TableStore
 from candela.sources.tables import conform
 
@@ -109,9 +111,18 @@ class TradeStreamJob:
         res = self.rebuild(requests)
         st.append_batch("quarantine", res.orphans, batch_id)
         if "hot" in steps:
-            changed = changed_symbols(res.bars, res.buckets)
-            hot = refresh_hot_rows(st.read("hot_bars"), st.read("bar_fact"), changed, self.hot_rows)
-            st.initialize("hot_bars", hot.checkpoint(eager=True))
+            st.initialize("hot_bars", self._hot_bars(res.buckets).checkpoint(eager=True))
+
+    def _hot_bars(self, buckets: DataFrame) -> DataFrame:
+        """The newest facts of every symbol after ``buckets`` were rebuilt."""
+        st = self.store
+        fact = st.read("bar_fact")
+        if not st.exists("hot_bars"):
+            return latest_bars_per_symbol(fact, None, self.hot_rows)
+        dates = buckets.select(F.to_date("time_bucket").alias("d")).distinct()
+        touched = buckets.select("symbol", time_id("time_bucket").alias("time_id"))
+        rebuilt = st.read_partitions("bar_fact", dates).join(touched, ["symbol", "time_id"], "left_semi")
+        return advance_hot_rows(st.read("hot_bars"), fact, buckets, rebuilt, self.hot_rows)
 
     def rebuild(self, requests: DataFrame) -> StepResult:
         """Rebuild the store's bars, minutes and facts of (symbol, time_bucket) buckets from its raw trades."""

@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from candela import schemas
 from candela.operators import ingest as I
+from candela.plans import intake
 
 BROKER = dt.datetime(2026, 4, 2, 10, 0, 5, tzinfo=dt.timezone.utc)
 
@@ -130,3 +131,27 @@ def test_records_parse_back_to_the_five_fields(spark):
     value = json.loads(rows[0].value)
     assert set(value) == {"eventId", "symbol", "price", "volume", "eventTime"}
     assert Decimal(str(value["price"])) == Decimal("120.3") and value["symbol"] == "FPT"
+
+
+def test_intake_jobs_leave_every_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(intake.S, "new_run_dir", lambda spark, name: f"{tmp_path}/{name}")
+    day = dt.datetime(2026, 4, 1, 9, 0)
+    stored = [("old", "abc ", Decimal(1), 1, day, day, 0), ("b", "VCB", Decimal(2), 1, day, day, 0)]
+    spark.createDataFrame(stored, schemas.RAW_TRADES).write.parquet(f"{tmp_path}/raw_trades.parquet")
+    m = msgs(spark, [trade(event_id="b", price=3.0), trade(event_id="c", symbol="fpt"), trade(price=-1, volume=0), "oops"])
+    m.unionByName(m.limit(1)).write.parquet(f"{tmp_path}/trade_msgs.parquet")
+
+    def rows(job, name, *columns):
+        return sorted(tuple(r) for r in spark.read.parquet(f"{tmp_path}/{job}/{name}").select(*columns).collect())
+
+    raw = {(r.event_id, r.symbol, float(r.price), r.seq) for r in intake.ingest_trades(spark, str(tmp_path)).collect()}
+    assert raw == {("old", "abc ", 1.0, 0), ("b", "VCB", 3.0, 1), ("c", "FPT", 85.5, 2)}
+    assert rows("ingest_trades", "rejected_messages", "msg_id", "reason") == [(3, "price"), (4, "payload")]
+    new = dt.datetime(2026, 4, 2, 10, 0)
+    assert rows("ingest_trades", "rebuild_requests", "symbol", "time_bucket") == [("FPT", new), ("VCB", day), ("VCB", new)]
+
+    published = {(r.msg_id, r.key) for r in intake.intake_trades(spark, str(tmp_path)).collect()}
+    assert published == {(1, "VCB"), (2, "FPT")}
+    for job in ("ingest_trades", "intake_trades"):
+        assert rows(job, "field_errors", "msg_id", "field") == [(3, "price"), (3, "volume"), (4, "payload")]
+        assert rows(job, "intake_counts", "messages", "accepted", "rejected") == [(4, 2, 2)]

@@ -164,6 +164,18 @@ def test_staging_and_reset_jobs(spark, folder):
     }
 
 
+def test_late_trades_write_only_their_days(spark, folder, out):
+    before = spark.createDataFrame([("AAA", minute(-9999), *[Decimal(7)] * 4, 70, 7, DAY)], schemas.BAR_STAGE)
+    before.write.mode("append").parquet(f"{folder}/bar_stage.parquet")
+    stage = {(r.symbol, r.time_bucket): (float(r.close_price), r.event_count) for r in warehouse.apply_late_trades(spark, folder).collect()}
+    assert stage == {
+        ("AAA", minute(0)): (2.0, 2), ("BBB", minute(1)): (9.0, 1), ("AAA", minute(5)): (1.0, 1), ("AAA", minute(-9999)): (7.0, 7),
+    }
+    written = spark.read.parquet(f"{out}/apply_late_trades/bar_stage")
+    assert {r.bucket_date for r in written.select("bucket_date").collect()} == {DAY.date()}
+    assert spark.read.parquet(f"{out}/apply_late_trades/raw_trades").count() == 6
+
+
 def test_empty_tables(spark, tmp_path, out):
     for name in TABLES:
         empty(spark, name).write.parquet(f"{tmp_path}/none/{name}.parquet")

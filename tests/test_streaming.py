@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import json
 import tempfile
@@ -11,7 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from candela import schemas
-from candela.plans.pipeline import Warehouse, apply_trades
+from candela.operators import ingest as I
+from candela.operators.reports import latest_bars_per_symbol
+from candela.plans.pipeline import Warehouse, rebuild_buckets
 from candela.sources.store import TableStore
 from candela.sources.tables import conform, empty
 from candela.streaming.trade_stream import TradeStreamJob, intake_totals, load_starting_state
@@ -20,6 +23,13 @@ FACT_KEY = ["symbol", "time_id"]
 FACT_VALUES = ["avg_price", "max_price", "min_price", "open_price", "close_price", "total_volume", "trade_count"]
 
 
+def apply_trades(wh, msgs):
+    """All messages applied to whole tables in one step."""
+    accepted = I.accepted_trades(msgs)
+    raw = I.merge_raw(wh.raw, I.latest_versions(accepted, "msg_id"))
+    return rebuild_buckets(dataclasses.replace(wh, raw=raw), I.touched_buckets(accepted, wh.raw))
+
+
 def _payload(eid, sym, price, minute, second):
     return json.dumps(
         {"eventId": eid, "symbol": sym, "price": price, "volume": 100, "eventTime": f"2026-04-02T10:{minute:02d}:{second:02d}"}
@@ -143,3 +153,21 @@ def test_failed_write_leaves_a_small_table_readable(spark):
     assert store.read("symbols").collect() == before
     store.initialize("symbols", store.read("symbols").withColumn("sector", F.lit("new")))
     assert [r.sector for r in store.read("symbols").collect()] == ["new"]
+
+
+def test_hot_rows_follow_corrections(spark):
+    folder = tempfile.mkdtemp(prefix="candela-hot-")
+    store = _store(spark, folder)
+    job = TradeStreamJob(spark, store, ("raw", "bars", "hot"), hot_rows=2)
+
+    def land(n, *trades):
+        _land(spark, folder, n, [(10 * n + i, _payload(e, "AAA", p, minute, 0), 10) for i, (e, p, minute) in enumerate(trades)])
+        job.run(f"{folder}/landing/part=*", f"{folder}/checkpoint")
+        hot = store.read("hot_bars").orderBy("rn").collect()
+        assert sorted(hot) == sorted(latest_bars_per_symbol(store.read("bar_fact"), None, 2).collect())
+        return [(r.rn, r.time_id % 60, float(r.close_price)) for r in hot]
+
+    assert land(0, ("e1", 1.0, 1), ("e2", 2.0, 2), ("e3", 3.0, 3)) == [(1, 3, 3.0), (2, 2, 2.0)]
+    assert land(1, ("e4", 4.0, 0), ("e2", 5.0, 2)) == [(1, 3, 3.0), (2, 2, 5.0)]
+    # The newest trade moves behind all others, so the third newest bar comes back.
+    assert land(2, ("e3", 6.0, 0)) == [(1, 2, 5.0), (2, 1, 1.0)]
