@@ -118,7 +118,8 @@ def fit(
     total = known.count()
     if total > sample_rows:
         known = known.where(F.pmod(F.xxhash64(F.lit("toxicity"), "doc_id"), F.lit(total)) < sample_rows)
-    marked = docs.select("doc_id", "text").join(known, "doc_id").select("toxic", "text")
+    # The sample bounds the labels' side, so it is broadcast and no text is shuffled.
+    marked = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("toxic", "text")
 
     def count_stems(among: set[str] | None):
         def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
