@@ -125,7 +125,8 @@ def fit(docs: DataFrame, ratings: DataFrame, sample_rows: int = 8000) -> Ordinal
                 rows = [x.tobytes() for x in features(w).astype(np.float16)]
                 yield pa.RecordBatch.from_arrays([batch.column("grade").slice(w.at, len(w)), pa.array(rows, pa.binary())], ["grade", "x"])
 
-    rated = docs.select("doc_id", "text").join(known, "doc_id").select("grade", "text")
+    # The sample bounds the labels' side, so it is broadcast and no text is shuffled.
+    rated = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("grade", "text")
     got = rated.mapInArrow(extract, "grade int, x binary").toArrow()
     x = np.frombuffer(b"".join(got["x"].to_pylist()), np.float16).reshape(-1, PLACES).astype(np.float32)
     return fit_ordinal(x, got["grade"].to_numpy())
