@@ -1,15 +1,16 @@
 """Documents that hold a benchmark item, exactly or with a few words changed.
 
-A document is compared with an item in windows of the item's size that start
-at every word.  Edit distance is hard to index, so windows and items go through
+A document is compared with an item in windows of about the item's size.  Edit distance is hard to index, so windows and items go through
 a random walk (the CGK embedding): at each step the current word is written
 down, and a random bit of that word decides whether the walk moves on.  After
 an inserted, deleted or changed word two walks soon run together again, so a
 small edit distance becomes a small Hamming distance.  Few sampled steps then
-serve as a key: a window whose words equal an item's at all of them is a
-candidate.  Several walks with other random bits are tried, so that nearly
-every true match becomes a candidate at least once.  The edit distance of each
-candidate is then computed exactly.
+serve as a key: where a document's words equal an item's at all of them, the
+window around them is a candidate.  The sampled steps lie close together, and
+walks start at several places of an item, so that a long item needs only one
+stretch with few edits.  Walks with other random bits are added until edited
+copies of the items themselves are found as often as asked for.  The edit
+distance of each candidate is then computed exactly.
 
 Case and punctuation are ignored.  All walks of many texts take their steps at
 once, and a window is given up at the first sampled word that no item has.
@@ -31,6 +32,10 @@ from candela.llm.words import ODD, WordReader, letter_values, mix
 PUNCTUATION = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 SAMPLES = 3  # sampled steps that make a key
 FIRST_SAMPLE = 4  # the first sampled step is among so many
+STRETCH = 32  # words of an item that a walk samples at most
+STRIDE = 8  # words between the places of an item where walks start
+TRIALS = 400  # edited copies that tell how many walks are needed
+MOST_WALKS = 64
 BLOCK_BYTES = 8_000_000  # text of benchmark items held by a task at once
 
 
@@ -43,6 +48,7 @@ class Walk:
     seen: np.ndarray  # for each sample, whether some item has a word with these upper 16 bits
     keys: np.ndarray  # sorted
     items: np.ndarray  # the item of each key
+    places: np.ndarray  # the word of the item at the last sampled step
 
 
 @dataclass
@@ -66,8 +72,8 @@ def take(words: np.ndarray, at: np.ndarray) -> np.ndarray:
     return words.take(at, mode="clip")
 
 
-def build_index(items: pd.DataFrame, similarity: float, tries: int, min_words: int, seed: int = 11) -> ItemIndex:
-    """Index items (item_id, text) for windows of their size; items of similar length share walks."""
+def build_index(items: pd.DataFrame, similarity: float, recall: float, min_words: int, seed: int = 11) -> ItemIndex:
+    """Index items (item_id, text); items of similar length share walks, as do all long ones."""
     reader, rng = WordReader(letter_values(PUNCTUATION, fold_case=True)), np.random.default_rng(seed)
     ids, words = [], []
     for h, first, at in plain_words(reader, pa.array(items["text"], pa.string())):
@@ -76,23 +82,60 @@ def build_index(items: pd.DataFrame, similarity: float, tries: int, min_words: i
                 ids.append(items["item_id"].iloc[at + i])
                 words.append(h[first[i] : first[i + 1]])
     length = np.array([len(w) for w in words], np.int64)
+    allowed = np.floor(length * (1 - similarity) + 1e-9).astype(np.int64)
     walks = []
-    for level in np.unique(np.frexp(length)[1]):
-        members = np.flatnonzero(np.frexp(length)[1] == level)
-        # A walk moves on at every second step, so these steps stay within the shortest member.
-        last = max(SAMPLES + FIRST_SAMPLE, int(1.5 * length[members].min()))
-        for _ in range(tries):
-            factor = np.uint64(rng.integers(1 << 62) * 2 + 1)
-            later = rng.choice(np.arange(FIRST_SAMPLE, last), SAMPLES - 1, replace=False)
-            steps = np.sort(np.r_[rng.integers(FIRST_SAMPLE), later])
-            met = np.array([sampled(words[i] * factor, np.zeros(1, np.int64), steps)[:, 0] for i in members], np.uint64)
-            seen = np.zeros((SAMPLES, 1 << 16), bool)
-            for k in range(SAMPLES):
-                seen[k, met[:, k] >> np.uint64(48)] = True
-            keys = key_of(met.T)
-            order = np.argsort(keys, kind="stable")
-            walks.append(Walk(factor, steps, seen, keys[order], members[order]))
-    return ItemIndex(ids, words, np.floor(length * (1 - similarity) + 1e-9).astype(np.int64), walks)
+    levels = np.frexp(np.minimum(length, STRETCH))[1]
+    for level in np.unique(levels):
+        members = np.flatnonzero(levels == level)
+        stretch = min(STRETCH, int(length[members].min()))
+        joined, begin = np.concatenate([words[i] for i in members]), np.r_[0, np.cumsum(length[members])]
+        starts = [np.r_[np.arange(0, n - stretch, STRIDE), n - stretch] for n in length[members]]
+        owner = np.repeat(np.arange(len(members)), [len(s) for s in starts])
+        start = np.concatenate(starts) + begin[owner]
+        # The shortest items have the fewest places to start at, so they are the hardest to find.
+        tried = np.resize(members[np.argsort(length[members], kind="stable")[:TRIALS]], TRIALS)
+        copies = [edited(words[i], int(allowed[i]), rng) for i in tried]
+        text, ends = np.concatenate(copies), np.cumsum([len(c) for c in copies])
+        found = np.zeros(TRIALS, bool)
+        for _ in range(MOST_WALKS):
+            walk = make_walk(joined, start, begin, members, owner, stretch, rng)
+            walks.append(walk)
+            at, item, _ = candidates(text, walk)
+            copy = np.searchsorted(ends, at, "right")
+            found[copy[tried[copy] == item]] = True
+            if found.mean() >= recall:
+                break
+    return ItemIndex(ids, words, allowed, walks)
+
+
+def edited(words: np.ndarray, edits: int, rng: np.random.Generator) -> np.ndarray:
+    """A copy with random words inserted, deleted or changed, between other random words."""
+    others = rng.integers(1, 1 << 63, edits + STRIDE + STRETCH, np.uint64)
+    copy = [words[i : i + 1] for i in range(len(words))]
+    for at, other in zip(rng.choice(len(words), edits, replace=False), others[:edits, None], strict=True):
+        copy[at] = [other[:0], other, np.concatenate([other, copy[at]])][rng.integers(3)]
+    return np.concatenate([others[edits : edits + STRIDE], *copy, others[edits + STRIDE :]])
+
+
+def make_walk(
+    words: np.ndarray, start: np.ndarray, begin: np.ndarray, members: np.ndarray, owner: np.ndarray, stretch: int, rng: np.random.Generator
+) -> Walk:
+    """A walk with new random bits over ``words``, the joined items, from each start."""
+    # A walk moves on at every second step, so these steps stay within the stretch.
+    last = max(SAMPLES + FIRST_SAMPLE, int(1.5 * stretch))
+    factor = np.uint64(rng.integers(1 << 62) * 2 + 1)
+    later = rng.choice(np.arange(FIRST_SAMPLE, last), SAMPLES - 1, replace=False)
+    steps = np.sort(np.r_[rng.integers(FIRST_SAMPLE), later])
+    scaled, at, now, met = words * factor, start, 0, []
+    for step in steps:
+        at, now = np.minimum(walk_on(scaled, at, now, step), begin[owner + 1] - 1), step
+        met.append(take(scaled, at))
+    seen = np.zeros((SAMPLES, 1 << 16), bool)
+    for k in range(SAMPLES):
+        seen[k, met[k] >> np.uint64(48)] = True
+    keys = key_of(np.array(met, np.uint64))
+    order = np.argsort(keys, kind="stable")
+    return Walk(factor, steps, seen, keys[order], members[owner[order]], (at - begin[owner])[order])
 
 
 def key_of(samples: np.ndarray) -> np.ndarray:
@@ -102,16 +145,6 @@ def key_of(samples: np.ndarray) -> np.ndarray:
     return key
 
 
-def sampled(words: np.ndarray, at: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    """Words met at the sampled steps of walks that start at ``at``."""
-    met, now = [], 0
-    for step in steps:
-        at = walk_on(words, at, now, step)
-        met.append(take(words, at))
-        now = step
-    return np.array(met, np.uint64)
-
-
 def walk_on(words: np.ndarray, at: np.ndarray, step: int, until: int) -> np.ndarray:
     """Places after the steps from ``step`` to ``until``; a bit of the current word tells whether to move."""
     for i in range(step, until):
@@ -120,40 +153,52 @@ def walk_on(words: np.ndarray, at: np.ndarray, step: int, until: int) -> np.ndar
     return at
 
 
-def candidates(words: np.ndarray, walk: Walk) -> tuple[np.ndarray, np.ndarray]:
-    """(start, item) of the windows whose key equals an item's."""
+def candidates(words: np.ndarray, walk: Walk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(word, item, word of the item) at the last sampled step of walks whose key equals an item's."""
     scaled = words * walk.factor
-    start = at = np.arange(len(words), dtype=np.int32)
+    at = np.arange(len(words), dtype=np.int32)
     met, now = np.empty((0, len(words)), np.uint64), 0
     for seen, step in zip(walk.seen, walk.steps, strict=True):
         at = walk_on(scaled, at, now, step)
         word = take(scaled, at)
         kept = np.flatnonzero(seen.take(word.view(np.uint16)[3::4]))
-        start, at, met, now = start[kept], at[kept], np.vstack([met[:, kept], word[kept]]), step
+        at, met, now = at[kept], np.vstack([met[:, kept], word[kept]]), step
     key = key_of(met)
     first, end = np.searchsorted(walk.keys, key, "left"), np.searchsorted(walk.keys, key, "right")
     n = end - first
     which = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first, n)
-    return np.repeat(start, n), walk.items[which]
+    return np.minimum(np.repeat(at, n), len(words) - 1), walk.items[which], walk.places[which]
 
 
-def edit_distances(item: np.ndarray, words: np.ndarray, start: np.ndarray, end: np.ndarray, allowed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Least edits between an item and a window from each start, and the length of that window.
+def edit_distances(
+    item: np.ndarray, words: np.ndarray, begin: np.ndarray, first: np.ndarray, end: np.ndarray, allowed: int
+) -> Iterator[tuple[int, int, int, int]]:
+    """(place in ``begin``, edits, first word, words) of the best window near each begin, if its edits are allowed.
 
-    A window ends where it fits best, at ``end`` at the latest.
+    A window starts and ends where it fits best, within the text from ``first`` to ``end``; of equal ones the
+    earliest is taken.
     """
-    width = len(item) + allowed
-    at = start[:, None] + np.arange(width)
-    window = np.where(at < end[:, None], take(words, at), 0)
+    width = len(item) + 3 * allowed + 1
+    at = begin[:, None] + np.arange(width + 1)
+    inside = (at >= first[:, None]) & (at < end[:, None])
+    window = np.where(inside, take(words, at), 0)[:, :-1]
+    # A cell holds edits times ``one`` plus the start of the window, so that the least cell has the earliest start.
+    one = width + 1
     steps = np.arange(width + 1)
-    row = np.broadcast_to(steps, (len(start), width + 1))
+    row, mine = np.where(inside, steps, (allowed + 1) * one), np.arange(len(begin))
     for i, word in enumerate(item):
-        new = np.minimum(row[:, 1:] + 1, row[:, :-1] + (window != word))
-        new = np.concatenate([np.full((len(start), 1), i + 1), new], axis=1)
-        row = np.minimum.accumulate(new - steps, axis=1) + steps
-    row = np.where(steps <= (end - start)[:, None], row, width + len(item))
+        new = np.minimum(row[:, 1:] + one, row[:, :-1] + (window != word) * one)
+        new = np.concatenate([row[:, :1] + one, new], axis=1)
+        row = np.minimum.accumulate(new - steps * one, axis=1) + steps * one
+        if i % 8 == 7 or i == len(item) - 1:
+            kept = row.min(axis=1) < (allowed + 1) * one
+            row, window, mine = row[kept], window[kept], mine[kept]
+            if not len(mine):
+                return
     best = row.argmin(axis=1)
-    return row[np.arange(len(row)), best], best
+    for k, cell, stop in zip(mine, row[np.arange(len(row)), best], best, strict=True):
+        edits, start = divmod(int(cell), one)
+        yield int(k), edits, int(begin[k]) + start, int(stop) - start
 
 
 def find_items(reader: WordReader, texts: pa.Array, index: ItemIndex) -> Iterator[tuple[int, int, int, int, int]]:
@@ -161,35 +206,35 @@ def find_items(reader: WordReader, texts: pa.Array, index: ItemIndex) -> Iterato
     for words, first, at in plain_words(reader, texts):
         if not len(words) or not index.walks:
             continue
-        starts, items = zip(*(candidates(words, w) for w in index.walks), strict=True)
-        pairs = np.unique(np.concatenate(items).astype(np.int64) << 32 | np.concatenate(starts))
-        item, start = pairs >> 32, pairs & 0xFFFFFFFF
-        text = np.searchsorted(first, start, "right") - 1
+        word, item, place = map(np.concatenate, zip(*(candidates(words, w) for w in index.walks), strict=True))
+        # Candidates that start within as many words as edits are allowed are compared at once.
+        allowed = index.allowed[item]
+        begin = (word.astype(np.int64) - place) // (allowed + 1) * (allowed + 1) - allowed
+        pairs = pd.DataFrame({"item": item, "text": np.searchsorted(first, word, "right") - 1, "begin": begin}).drop_duplicates()
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for i in np.unique(item):
-            mine = np.flatnonzero(item == i)
-            for some in np.array_split(mine, -(-len(mine) // 4096)):
-                edits, length = edit_distances(index.words[i], words, start[some], first[text[some] + 1], int(index.allowed[i]))
-                for k in np.flatnonzero(edits <= index.allowed[i]):
-                    t = int(text[some[k]])
-                    found = (int(edits[k]), int(start[some[k]] - first[t]), int(length[k]))
-                    best[t, int(i)] = min(found, best.get((t, int(i)), found))
-        for (t, i), (edits, begin, length) in best.items():
-            yield at + t, i, edits, begin, length
-
-
-def item_indexes(items: DataFrame, similarity: float, tries: int, min_words: int) -> Iterator[ItemIndex]:
+        for i, mine in pairs.groupby("item"):
+            text, begin, size = mine["text"].to_numpy(), mine["begin"].to_numpy(), len(index.words[i])
+            for some in np.array_split(np.arange(len(mine)), -(-len(mine) * size // 100_000)):
+                t = text[some]
+                for k, edits, start, length in edit_distances(index.words[i], words, begin[some], first[t], first[t + 1], int(index.allowed[i])):
+                    found = (edits, start - int(first[t[k]]), length)
+                    best[int(t[k]), int(i)] = min(found, best.get((int(t[k]), int(i)), found))
+        for (t, i), (edits, start, length) in best.items():
+            yield at + t, i, edits, start, length
+
+
+def item_indexes(items: DataFrame, similarity: float, recall: float, min_words: int) -> Iterator[ItemIndex]:
     """Indexes over all items, each over a block of bounded size."""
     named = items.select("item_id", "text").where("text is not null")
     size = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // BLOCK_BYTES)
     for b in range(blocks):
         block = named.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b)
-        yield build_index(block.toPandas(), similarity, tries, min_words)
+        yield build_index(block.toPandas(), similarity, recall, min_words)
 
 
 def find_benchmark_items(
-    docs: DataFrame, items: DataFrame, similarity: float = 0.8, tries: int = 10, min_words: int = 8
+    docs: DataFrame, items: DataFrame, similarity: float = 0.8, recall: float = 0.98, min_words: int = 8
 ) -> DataFrame:
     """Benchmark items found in ``docs``: one row for each document and item that it holds.
 
@@ -199,6 +244,8 @@ def find_benchmark_items(
     counted without words of punctuation only.
 
     An item is found if its edits are at most ``1 - similarity`` of its words.
+    Exact copies are always found, and copies with as many edits as allowed at
+    a rate of about ``recall``; fewer edits make that rate higher.
     Items of fewer than ``min_words`` words are left out, since such phrases
     occur anywhere.  Null and empty texts hold nothing.  Repeated documents and
     items give rows each.
@@ -206,7 +253,7 @@ def find_benchmark_items(
     kinds = [docs.schema["doc_id"].dataType.simpleString(), items.schema["item_id"].dataType.simpleString()]
     schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, edits int, similarity double, first_word int, n_words int"
     found = docs.sparkSession.createDataFrame([], schema)
-    for index in item_indexes(items, similarity, tries, min_words):
+    for index in item_indexes(items, similarity, recall, min_words):
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             reader = WordReader(letter_values(PUNCTUATION, fold_case=True))
             for batch in batches:
@@ -237,9 +284,9 @@ def holds_none(index: ItemIndex):
 
 
 def without_benchmark_items(
-    docs: DataFrame, items: DataFrame, similarity: float = 0.8, tries: int = 10, min_words: int = 8
+    docs: DataFrame, items: DataFrame, similarity: float = 0.8, recall: float = 0.98, min_words: int = 8
 ) -> DataFrame:
     """``docs`` without the rows that hold a benchmark item; nothing is shuffled."""
-    for index in item_indexes(items, similarity, tries, min_words):
+    for index in item_indexes(items, similarity, recall, min_words):
         docs = docs.where(holds_none(index)("text"))
     return docs

@@ -127,6 +127,20 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert decontaminate.find_benchmark_items(d, b.limit(0)).count() == 0
 
 
+def test_long_benchmark_items_are_found_with_edits(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choices("klmnoprst", k=5)) for _ in range(3000)]
+    items = [(i, rng.choices(words, k=n)) for i, n in enumerate([100] * 20 + [300] * 10 + [1000] * 10)]
+    rows = []
+    for i, w in items:
+        copy = [x if rng.random() > 0.15 else rng.choice(["", "new", "new " + x]) for x in w]
+        rows.append((i, " ".join(rng.choices(words, k=30) + copy + rng.choices(words, k=30))))
+    d = spark.createDataFrame(rows, "doc_id long, text string")
+    b = spark.createDataFrame([(i, " ".join(w)) for i, w in items], "item_id long, text string")
+    found = [(r.doc_id, r.item_id) for r in decontaminate.find_benchmark_items(d, b).collect()]
+    assert all(i == j for i, j in found) and len(found) >= 39
+
+
 def test_mix_follows_weights_and_limits(spark, docs):
     rows = mixing.mix_sources(docs).collect()
     size = {r.doc_id: len((r.text or "").encode().split()) for r in docs.collect()}
