@@ -12,6 +12,10 @@ stretch with few edits.  Walks with other random bits are added until edited
 copies of the items themselves are found as often as asked for.  The edit
 distance of each candidate is then computed exactly.
 
+Items of few words are looked up by a hash of all their words instead.  In
+scripts that set no spaces, such as Chinese or Thai, each character counts as
+a word.
+
 Case and punctuation are ignored.  All walks of many texts take their steps at
 once, and a window is given up at the first sampled word that no item has.
 """
@@ -24,12 +28,15 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candela.llm.words import ODD, WordReader, letter_values, mix
 
 PUNCTUATION = bytes(c for c in range(33, 127) if not chr(c).isalnum())
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}])"
+WIDE_PUNCTUATION = r"[\x{3001}-\x{3003}\x{3008}-\x{3011}\x{3014}-\x{301F}\x{30FB}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]"
 SAMPLES = 3  # sampled steps that make a key
 FIRST_SAMPLE = 4  # the first sampled step is among so many
 STRETCH = 32  # words of an item that a walk samples at most
@@ -53,17 +60,34 @@ class Walk:
 
 @dataclass
 class ItemIndex:
-    """Benchmark items as word hashes, and walks over them."""
+    """Benchmark items as word hashes, walks over the longer ones, and keys of the short ones."""
 
     ids: list
     words: list[np.ndarray]
     allowed: np.ndarray  # edits allowed in each item
     walks: list[Walk]
+    short: dict[int, tuple[np.ndarray, np.ndarray]]  # by number of words: sorted keys, and the item of each
+
+
+def spaced(texts: pa.Array) -> pa.Array:
+    """Texts with spaces around each character of scripts that set none, and without wide punctuation."""
+    texts = texts.cast(pa.large_string()).fill_null("")
+    if not len(texts):
+        return texts
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :][: len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    high = np.flatnonzero(data >= 0xE0)  # first bytes of characters that take three or more
+    if not len(high):
+        return texts
+    mask = np.zeros(len(texts), bool)
+    mask[np.searchsorted(offsets, high + offsets[0], "right") - 1] = True
+    some = pc.replace_substring_regex(texts.filter(pa.array(mask)), WIDE_PUNCTUATION, " ")
+    return pc.replace_with_mask(texts, pa.array(mask), pc.replace_substring_regex(some, UNSPACED, r" \1 "))
 
 
 def plain_words(reader: WordReader, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
     """(word hashes, first word of each text, place of the first text), without words of punctuation only."""
-    for w in reader.read(texts):
+    for w in reader.read(spaced(texts)):
         kept = w.hash != 0
         yield w.hash[kept], np.r_[0, np.cumsum(kept)][w.first], w.at
 
@@ -78,14 +102,20 @@ def build_index(items: pd.DataFrame, similarity: float, recall: float, min_words
     ids, words = [], []
     for h, first, at in plain_words(reader, pa.array(items["text"], pa.string())):
         for i in range(len(first) - 1):
-            if first[i + 1] - first[i] >= min_words:
+            if first[i + 1] > first[i]:
                 ids.append(items["item_id"].iloc[at + i])
                 words.append(h[first[i] : first[i + 1]])
     length = np.array([len(w) for w in words], np.int64)
     allowed = np.floor(length * (1 - similarity) + 1e-9).astype(np.int64)
+    short = {}
+    for n in np.unique(length[length < min_words]).tolist():
+        members = np.flatnonzero(length == n)
+        keys = key_of(np.array([words[i] for i in members]).T)
+        order = np.argsort(keys, kind="stable")
+        short[n] = keys[order], members[order]
     walks = []
-    levels = np.frexp(np.minimum(length, STRETCH))[1]
-    for level in np.unique(levels):
+    levels = np.where(length < min_words, 0, np.frexp(np.minimum(length, STRETCH))[1])
+    for level in np.unique(levels[levels > 0]):
         members = np.flatnonzero(levels == level)
         stretch = min(STRETCH, int(length[members].min()))
         joined, begin = np.concatenate([words[i] for i in members]), np.r_[0, np.cumsum(length[members])]
@@ -105,7 +135,7 @@ def build_index(items: pd.DataFrame, similarity: float, recall: float, min_words
             found[copy[tried[copy] == item]] = True
             if found.mean() >= recall:
                 break
-    return ItemIndex(ids, words, allowed, walks)
+    return ItemIndex(ids, words, allowed, walks, short)
 
 
 def edited(words: np.ndarray, edits: int, rng: np.random.Generator) -> np.ndarray:
@@ -163,11 +193,26 @@ def candidates(words: np.ndarray, walk: Walk) -> tuple[np.ndarray, np.ndarray, n
         word = take(scaled, at)
         kept = np.flatnonzero(seen.take(word.view(np.uint16)[3::4]))
         at, met, now = at[kept], np.vstack([met[:, kept], word[kept]]), step
-    key = key_of(met)
-    first, end = np.searchsorted(walk.keys, key, "left"), np.searchsorted(walk.keys, key, "right")
+    met_at, which = equal_keys(key_of(met), walk.keys)
+    return np.minimum(at[met_at], len(words) - 1), walk.items[which], walk.places[which]
+
+
+def equal_keys(keys: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of places in ``keys`` and in the sorted ``known`` that hold the same key."""
+    first, end = np.searchsorted(known, keys, "left"), np.searchsorted(known, keys, "right")
     n = end - first
-    which = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first, n)
-    return np.minimum(np.repeat(at, n), len(words) - 1), walk.items[which], walk.places[which]
+    return np.repeat(np.arange(len(keys)), n), np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first, n)
+
+
+def find_short(words: np.ndarray, first: np.ndarray, index: ItemIndex) -> Iterator[tuple[int, int, int, int]]:
+    """(text, item, first word, words) of the first exact copy of each short item in each text."""
+    for n, (known, members) in index.short.items():
+        if n <= len(words):
+            start, which = equal_keys(key_of(np.lib.stride_tricks.sliding_window_view(words, n).T), known)
+            text = np.searchsorted(first, start, "right") - 1
+            pairs = pd.DataFrame({"text": text, "item": members[which], "start": start - first[text]})[start + n <= first[text + 1]]
+            for t, i, begin in pairs.drop_duplicates(["text", "item"]).itertuples(index=False):
+                yield int(t), int(i), int(begin), n
 
 
 def edit_distances(
@@ -204,6 +249,8 @@ def edit_distances(
 def find_items(reader: WordReader, texts: pa.Array, index: ItemIndex) -> Iterator[tuple[int, int, int, int, int]]:
     """(place of the text, item, edits, first word, words) of the best window for each text and item."""
     for words, first, at in plain_words(reader, texts):
+        for t, i, start, length in find_short(words, first, index):
+            yield at + t, i, 0, start, length
         if not len(words) or not index.walks:
             continue
         word, item, place = map(np.concatenate, zip(*(candidates(words, w) for w in index.walks), strict=True))
@@ -246,8 +293,9 @@ def find_benchmark_items(
     An item is found if its edits are at most ``1 - similarity`` of its words.
     Exact copies are always found, and copies with as many edits as allowed at
     a rate of about ``recall``; fewer edits make that rate higher.
-    Items of fewer than ``min_words`` words are left out, since such phrases
-    occur anywhere.  Null and empty texts hold nothing.  Repeated documents and
+    Items of fewer than ``min_words`` words are found as exact copies only.  An
+    item of one common word is thus found in most documents.  In scripts that
+    set no spaces, characters count as words.  Null and empty texts hold nothing.  Repeated documents and
     items give rows each.
     """
     kinds = [docs.schema["doc_id"].dataType.simpleString(), items.schema["item_id"].dataType.simpleString()]

@@ -141,6 +141,18 @@ def test_long_benchmark_items_are_found_with_edits(spark):
     assert all(i == j for i, j in found) and len(found) >= 39
 
 
+def test_short_and_unspaced_benchmark_items_are_found(spark):
+    items = [(1, "What is the capital of France?"), (2, "法国的首都是哪里？"), (3, "Photosynthesis"), (4, "?!"), (5, "水的化学式是什么它在多少度时会结冰")]
+    rows = [
+        (1, "He asked: what is the CAPITAL of France"), (2, "请问法国的首都是哪里。谢谢"), (3, "On photosynthesis, in short"),
+        (4, "What is the capital"), (5, "of France? 法国的首都"), (6, "问：水的化学式是什么它在几多度时会结冰？"), (7, None),
+    ]
+    d, b = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.edits, r.first_word, r.n_words) for r in decontaminate.find_benchmark_items(d, b).collect()}
+    assert got == {(1, 1, 0, 2, 6), (2, 2, 0, 2, 8), (3, 3, 0, 1, 1), (6, 5, 2, 1, 17)}
+    assert {r.doc_id for r in decontaminate.without_benchmark_items(d, b).collect()} == {4, 5, 7}
+
+
 def test_mix_follows_weights_and_limits(spark, docs):
     rows = mixing.mix_sources(docs).collect()
     size = {r.doc_id: len((r.text or "").encode().split()) for r in docs.collect()}
