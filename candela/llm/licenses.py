@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candela.llm.license_digests import LONG_TEXTS
+
 # One spelling for words that mean the same in licence texts.
 SPELLINGS = {
     "licence": "license", "licenced": "licensed", "licences": "licenses", "licencing": "licensing",
@@ -23,7 +25,7 @@ SPELLINGS = {
     "labelling": "labeling", "labour": "labor", "modelling": "modeling", "noncommercial": "nc",
     "organisation": "organization", "organise": "organize", "practise": "practice", "programme": "program",
     "realise": "realize", "recognise": "recognize", "signalling": "signaling", "utilisation": "utilization",
-    "whilst": "while", "wilful": "willful", "merchantibility": "merchantability", "copyrights": "copyright",
+    "whilst": "while", "wilful": "willful", "merchantibility": "merchantability", "http": "https", "copyrights": "copyright",
 }
 
 GRANT = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"
@@ -32,6 +34,26 @@ KEEP_NOTICE = "The above copyright notice and this permission notice shall be in
 ISC_GRANT = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
 ISC_WARRANTY = "THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."
 
+BSD_GRANT = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+BSD_CONDITIONS = [
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+]
+BSD_WARRANTY = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT {} OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+
+
+def bsd_texts() -> list[tuple[str, str]]:
+    """Both BSD licences with and without a title, with numbers or bullets, and for one holder or several."""
+    return [
+        (f"BSD-{n}-Clause", "\n".join([title, BSD_GRANT, *(f"{i if numbered else '*'}. {c}" for i, c in enumerate(BSD_CONDITIONS[:n], 1)), BSD_WARRANTY.format(holder)]))
+        for n in (2, 3)
+        for title in ("", f"BSD {n}-Clause License", "BSD License")
+        for numbered in (True, False)
+        for holder in ("HOLDER", "HOLDERS", "OWNER")
+    ]
+
+
 # Known licence texts and notices: (licence id, text).
 KNOWN = [
     ("MIT", f"MIT License\n{GRANT}\n{KEEP_NOTICE}\n{NO_WARRANTY}"),
@@ -65,6 +87,7 @@ KNOWN = [
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    *bsd_texts(),
 ]
 
 
@@ -90,11 +113,14 @@ def digest(words: Column) -> Column:
     return F.sha2(F.array_join(F.transform(words, lambda w: F.coalesce(same[w], w)), " "), 256)
 
 
-def known_licenses(spark: SparkSession, texts: list[tuple[str, str]] = KNOWN) -> DataFrame:
-    """(license, n_words, digest) of known texts, one row for each canonical form."""
+def known_licenses(
+    spark: SparkSession, texts: list[tuple[str, str]] = KNOWN, digests: list[tuple[str, int, str]] = LONG_TEXTS
+) -> DataFrame:
+    """(license, n_words, digest) of known texts and digests, one row for each canonical form."""
     df = spark.createDataFrame(texts, "license string, text string")
     words = df.select("license", all_words(words_of_lines(F.col("text"))).alias("words"))
-    return words.select("license", F.size("words").alias("n_words"), digest(F.col("words")).alias("digest")).dropDuplicates(["digest"])
+    short = words.select("license", F.size("words").alias("n_words"), digest(F.col("words")).alias("digest"))
+    return short.union(spark.createDataFrame(digests, "license string, n_words int, digest string")).dropDuplicates(["digest"])
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -193,6 +194,21 @@ def test_licences_match_in_other_spelling_and_layout(spark):
     assert got == {(1, "line", 2, "MIT"), (2, "text", None, "MIT")}
 
 
+def test_whole_licences_are_found(spark):
+    names = {
+        "Apache-2.0": "Apache-2.0", "BSD": "BSD-3-Clause", "CC0-1.0": "CC0-1.0", "GFDL-1.3": "GFDL-1.3", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0",
+        "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0",
+    }
+    folder = Path("/usr/share/common-licenses")
+    if not folder.is_dir():
+        pytest.skip("no licence texts on this machine")
+    rows = [(f, (folder / f).read_text(encoding="utf-8")) for f in names]
+    rows.append(("filled in", rows[0][1].replace("[yyyy] [name of copyright owner]", "2020 A. Nobody")))
+    rows.append(("two clauses", "Copyright (c) 2020, A. Nobody\n\n" + next(t for n, t in licenses.KNOWN if n == "BSD-2-Clause" and len(t) > 500)))
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).where("scope = 'text'")
+    assert {r.doc_id: r.license for r in found.collect()} == names | {"filled in": "Apache-2.0", "two clauses": "BSD-2-Clause"}
+
+
 def test_pseudonyms_keep_format_and_links():
     key = b"made-up key"
     # All numbers, names and credentials here are made up for the test.
