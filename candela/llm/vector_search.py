@@ -76,6 +76,7 @@ def search(
     sample_rows: int = 20_000,
     n_parts: int = 16,
     part_rows: int = 50_000,
+    query_rows: int = 20_000,
 ) -> DataFrame:
     """The ``k`` entries with the largest inner product found for each query.
 
@@ -85,7 +86,8 @@ def search(
     query opens cells until they hold ``share`` of all entries and at least
     ``least``.  The default share finds nine in ten of the true neighbours even
     of vectors without clusters; clustered vectors need far less.  Scores are
-    exact, in double precision; ties go to the smaller vec_id.
+    exact, in double precision; ties go to the smaller vec_id.  A task holds
+    about ``part_rows`` entries and ``query_rows`` queries at once.
 
     Vectors that are null, zero, of another length than most, or that hold
     null or non-finite components take no part.  Of rows with equal vec_id
@@ -128,10 +130,13 @@ def search(
     enough = max(least, k + 1, int(share * total))
 
     # Entries are dealt out in parts that hold some rows of cells each.  Parts of more than part_rows
-    # are split further, and their queries go to every split.
+    # are split further, and their queries go to every split.  Queries are dealt out in blocks, and
+    # entries go to every block.
     parts = min(len(c1), n_parts)
     per_part = [int(filled[p::parts].sum()) for p in range(parts)]
     splits = -(-max(per_part) // part_rows)
+    wanted = clean(queries).where(F.size("embedding") == width)
+    blocks = max(1, -(-wanted.count() // query_rows))
 
     def to_probes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -143,15 +148,16 @@ def search(
                 out += [(vec_id, embedding, opened[part == p], p) for p in np.unique(part)]
             yield pd.DataFrame(out, columns=["vec_id", "embedding", "cells", "part"])
 
-    asked = clean(queries).where(F.size("embedding") == width).dropDuplicates(["vec_id"])
+    asked = wanted.dropDuplicates(["vec_id"])
     probes = (
         asked.repartition(spark.sparkContext.defaultParallelism, "vec_id")
         .mapInPandas(to_probes, f"vec_id long, embedding {vector_type}, cells array<int>, part int")
         .withColumn("split", F.explode(F.sequence(F.lit(0), F.lit(splits - 1))))
+        .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
     )
     dealt = indexed.withColumn("part", (F.floor(F.col("cell") / len(c2)) % parts).cast("int")).withColumn(
         "split", F.pmod(F.xxhash64("vec_id"), F.lit(splits)).cast("int")
-    )
+    ).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     n_cells = filled.size
 
     def rerank(asked: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
@@ -175,7 +181,7 @@ def search(
         return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
 
     found = (
-        probes.groupBy("part", "split").cogroup(dealt.groupBy("part", "split"))
+        probes.groupBy("part", "split", "block").cogroup(dealt.groupBy("part", "split", "block"))
         .applyInPandas(rerank, "query_id long, vec_id long, score double")
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -54,6 +54,16 @@ def test_search_finds_nine_in_ten(spark):
     assert hits >= 0.9 * 300 and not {r.query_id for r in got} & {9000, 9100}
 
 
+def test_blocks_of_queries_find_the_same(spark):
+    x = np.random.default_rng(2).normal(size=(1500, 8))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    whole, dealt = (
+        {(r.query_id, r.rank, r.vec_id) for r in vector_search.search(df, df.where("vec_id % 10 = 0"), k=5, query_rows=n).collect()}
+        for n in (1000, 40)
+    )
+    assert len(whole) == 750 and dealt == whole
+
+
 def test_search_returns_all_of_few_and_breaks_ties_by_id(spark):
     df = spark.createDataFrame([(i, [1.0, 1.0]) for i in range(5)], "vec_id long, embedding array<double>")
     got = vector_search.search(df, df.where("vec_id = 2"), k=20).orderBy("rank").collect()
