@@ -8,7 +8,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.llm import decontaminate, licenses, mixing, pii, quality, simhash, substrings, token_counts, toxicity, vector_search
+from candela.llm import (
+    decontaminate, jaccard, licenses, mixing, pii, quality, repetition, simhash, substrings, token_counts, toxicity, vector_codes, vector_search,
+)
+from candela.llm.staging import staged
 
 # A fixed key makes runs repeatable; pass a secret one for data that leaves the house.
 PSEUDONYM_KEY = "candela"
@@ -79,3 +82,42 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
     """Words left in every document once passages of 20 words or more that occur earlier are removed."""
     return substrings.remove_repeats(table(spark, root, "documents"), window=20)
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Four-byte codes of all embeddings, with the error of each, of its label and a digest of the codebooks."""
+    codes, books = vector_codes.compress(table(spark, root, "embeddings"))
+    codes = staged(codes, "vector_codes")
+    numbers = ",".join(map(str, books.entries.ravel().tolist())) if books else ""
+    of_label = codes.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of_label")
+    code = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    return codes.join(of_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.sha2(F.lit(numbers), 256).alias("codebooks_sha256")
+    )
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in each document: their number, the one of most periods, and digests of all runs and of the rest.
+
+    Of equally many periods, the run that starts first counts, then that of the smaller period.
+    """
+    found = repetition.find_runs(docs, least=24, times=3)
+    most = F.array_max(F.transform("runs", lambda r: F.struct(
+        (r.length / r.period).alias("periods"), (-r.start).alias("start"), (-r.period).alias("period"), r.length.alias("length")
+    )))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("most.start")).alias("start"),
+        "most.length",
+        (-F.col("most.period")).alias("period"),
+        F.expr("1000 * most.length div -most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share four fifths of their 5-word shingles, over any number of steps."""
+    return jaccard.similar_documents(table(spark, root, "documents"), size=5, percent=80)
