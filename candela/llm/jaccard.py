@@ -24,7 +24,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candela.llm.components import connected_components
@@ -33,6 +33,7 @@ from candela.llm.words import ODD, WordReader, Words, letter_values, mix
 
 COUNTER_BITS = 18  # of the hash of a segment; segments that share a counter count as equally frequent
 SKETCH = [f"s{i}" for i in range(16)]  # 64 bits each, to rule pairs out before they are compared
+NARROW = 512  # sets larger than this have a wide sketch besides
 SHARE = 1000  # documents that one task compares with the same other one
 EDGES = reduce(lambda e, _: [*e, max(e[-1] + 1, e[-1] * 3 // 2)], range(80), [1])  # where bands of set sizes begin
 
@@ -74,6 +75,13 @@ def per_text(values: np.ndarray, first: np.ndarray, ufunc: np.ufunc = np.add) ->
     return out
 
 
+def taken(h: np.ndarray, first: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles of some texts only, and where those of each text begin."""
+    n = np.diff(first)[texts]
+    begin = np.r_[0, np.cumsum(n)]
+    return h[np.repeat(first[texts] - begin[:-1], n) + np.arange(begin[-1])], begin
+
+
 def set_ids(h: np.ndarray, first: np.ndarray) -> np.ndarray:
     """A number for each set of shingles."""
     return mix(per_text(mix(h ^ np.uint64(ODD)), first) + np.diff(first).astype(np.uint64)).view(np.int64)
@@ -87,6 +95,23 @@ def sketches(h: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out.reshape(-1, len(SKETCH)).view(np.int64)
 
 
+def wide_sketch(h: np.ndarray) -> bytes | None:
+    """A parity sketch with a bit or two for each shingle of a large set; null for others.
+
+    Widths are powers of two, so that a sketch is folded to the width of a smaller one by adding up its halves.
+    """
+    if len(h) <= NARROW:
+        return None
+    width = 1 << len(h).bit_length()
+    return np.packbits(np.bincount((h >> np.uint64(8)).astype(np.int64) & width - 1, minlength=width) & 1).tobytes()
+
+
+def wide_difference(a: bytes, b: bytes) -> int:
+    """Bits in which two wide sketches differ, once they are equally wide."""
+    x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    return int(np.bitwise_count(np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0) ^ x).sum())
+
+
 def most_different(percent: int) -> np.ndarray:
     """For each band, in how many shingles a set of the band and a larger one can differ while they are similar."""
     least = np.array(EDGES[1:], object) - 1
@@ -108,8 +133,7 @@ def segments(h: np.ndarray, first: np.ndarray, percent: int) -> Iterator[tuple[n
             continue
         parts = 3 * (differ[b] + 1)
         begin = np.cumsum(parts) - parts
-        mine = np.repeat(first[some] - np.cumsum(n[some]) + n[some], n[some]) + np.arange(int(n[some].sum()))
-        x = mix(h[mine] + np.repeat(b, n[some]).astype(np.uint64) * np.uint64(ODD))
+        x = mix(taken(h, first, some)[0] + np.repeat(b, n[some]).astype(np.uint64) * np.uint64(ODD))
         at = np.repeat(begin, n[some]) + (x % np.repeat(parts, n[some]).astype(np.uint64)).astype(np.int64)
         value = np.zeros(int(parts.sum()), np.uint64)
         np.bitwise_xor.at(value, at, mix(x))
@@ -132,19 +156,22 @@ class SetReader:
 
 
 def sets_of(docs: DataFrame, size: int) -> DataFrame:
-    """(doc_id, n_shingles, set_id, sketch) of every document; equal sets have equal numbers."""
+    """(doc_id, n_shingles, set_id, sketches) of every document; equal sets have equal numbers."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = SetReader(size)
         for batch in batches:
             for at, h, first in sets(batch.column("text")):
                 ids = batch.column("doc_id").slice(at, len(first) - 1)
-                columns = [ids, pa.array(np.diff(first)), pa.array(set_ids(h, first)), *map(pa.array, sketches(h, first).T.copy())]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", *SKETCH])
+                wide = [wide_sketch(h[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
+                columns = [np.diff(first), set_ids(h, first), *sketches(h, first).T.copy()]
+                yield pa.RecordBatch.from_arrays(
+                    [ids, *map(pa.array, columns), pa.array(wide, pa.binary())], ["doc_id", "n_shingles", "set_id", *SKETCH, "wide"]
+                )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     longs = ", ".join(f"{c} long" for c in ("n_shingles", "set_id", *SKETCH))
-    return docs.select("doc_id", "text").mapInArrow(read, f"doc_id {kind}, {longs}")
+    return docs.select("doc_id", "text").mapInArrow(read, f"doc_id {kind}, {longs}, wide binary")
 
 
 def segment_counts(docs: DataFrame, size: int, percent: int) -> np.ndarray:
@@ -171,21 +198,49 @@ def shared_segments(docs: DataFrame, counts: np.ndarray, size: int, percent: int
     rarity = docs.sparkSession.sparkContext.broadcast(np.frexp(counts.astype(np.float64))[1].astype(np.uint64))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets = SetReader(size)
+        sets, seen = SetReader(size), np.empty(0, np.int64)
         for batch in batches:
             for _, h, first in sets(batch.column("text")):
                 ids = set_ids(h, first)
+                # Of equal sets in a task, one is enough.
+                new = np.unique(ids, return_index=True)[1]
+                new = new[~np.isin(ids[new], seen)]
+                seen = np.union1d(seen, ids[new])
+                h, first = taken(h, first, new)
+                ids = ids[new]
                 for text, key, is_empty, needed in segments(h, first, percent):
                     frequent = np.where(is_empty, np.uint64(127), rarity.value[key >> np.uint64(64 - COUNTER_BITS)])
                     order = np.lexsort((frequent << np.uint64(57) | key >> np.uint64(7), text))
                     place = np.arange(len(text)) - np.searchsorted(text, text)
-                    taken = order[place < needed]
-                    yield pa.RecordBatch.from_arrays([pa.array(key[taken].view(np.int64)), pa.array(ids[text[taken]])], ["key", "set_id"])
+                    sent = order[place < needed]
+                    yield pa.RecordBatch.from_arrays([pa.array(key[sent].view(np.int64)), pa.array(ids[text[sent]])], ["key", "set_id"])
 
     one_key = Window.partitionBy("key")
     keys = docs.select("text").mapInArrow(pick, "key long, set_id long")
     both = keys.select("key", "set_id", F.min("set_id").over(one_key).alias("other"), F.max("set_id").over(one_key).alias("last"))
-    return both.where("other != last").select("key", "set_id", "other").distinct()
+    return both.where("other != last").select("key", "set_id", "other")
+
+
+def can_be_similar(percent: int) -> Column:
+    """Whether sizes and sketches of ``a`` and ``b`` leave room for enough shared shingles."""
+    bits = reduce(Column.__add__, [F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in SKETCH])
+    n, m = F.col("a.n_shingles"), F.col("b.n_shingles")
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * bits <= (100 - percent) * (n + m))
+
+
+def close_pairs(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` (a, b) without those that differ too much by their sketches."""
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*(batch.column(c).to_pylist() for c in ("wide_a", "wide_b", "n")), strict=True)
+            near = [x is None or y is None or (100 + percent) * wide_difference(x, y) <= (100 - percent) * n for x, y, n in rows]
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+    a, b = classes.alias("a"), classes.alias("b")
+    both = pairs.alias("p").join(a, F.col("p.a") == F.col("a.set_id")).join(b, F.col("p.b") == F.col("b.set_id")).where(can_be_similar(percent))
+    n = F.col("a.n_shingles") + F.col("b.n_shingles")
+    return both.select("p.a", "p.b", F.col("a.wide").alias("wide_a"), F.col("b.wide").alias("wide_b"), n.alias("n")).mapInArrow(fold, "a long, b long")
 
 
 def similar_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -193,6 +248,7 @@ def similar_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: i
 
     The text of ``b`` goes to where that of ``a`` is; an ``a`` with many partners is dealt over several tasks.
     """
+    pairs = staged(close_pairs(pairs, classes, percent), "close_sets")
     shares = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / SHARE).alias("shares"))
     sides = pairs.join(shares, "a").select("a", F.pmod(F.xxhash64("b"), "shares").alias("share"), F.col("b").alias("set_id"))
     heads = shares.select("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"), F.col("a").alias("set_id"))
@@ -229,15 +285,9 @@ def pairs_across(shared: DataFrame, parts: DataFrame, classes: DataFrame, percen
         "key", "set_id", F.coalesce("component", "set_id").alias("part")
     )
     mixed = placed.select("*", F.min("part").over(one_key).alias("_low"), F.max("part").over(one_key).alias("_high")).where("_low != _high")
-    known = mixed.select("key", "set_id", "part").join(classes.drop("first_doc"), "set_id")
-    a = known.select("key", *[F.col(c).alias(f"a_{c}") for c in known.columns if c != "key"])
-    b = known.select("key", *[F.col(c).alias(f"b_{c}") for c in known.columns if c != "key"])
-    bits = reduce(lambda x, y: x + y, [F.bit_count(F.col(f"a_{c}").bitwiseXOR(F.col(f"b_{c}"))) for c in SKETCH])
-    na, nb = F.col("a_n_shingles"), F.col("b_n_shingles")
-    close = (100 * F.least(na, nb) >= percent * F.greatest(na, nb)) & ((100 + percent) * bits <= (100 - percent) * (na + nb))
-    return a.join(b, (a["key"] == b["key"]) & (F.col("a_part") < F.col("b_part")) & close).select(
-        F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b")
-    ).distinct()
+    known = mixed.select("key", "set_id", "part").join(classes.drop("first_doc", "wide"), "set_id")
+    met = (F.col("a.key") == F.col("b.key")) & (F.col("a.part") < F.col("b.part")) & can_be_similar(percent)
+    return known.alias("a").join(known.alias("b"), met).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -254,13 +304,10 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     null name if all its ids are null.  Other columns are ignored.
     """
     found = staged(sets_of(docs, size), "shingle_sets")
-    values = [F.first(c).alias(c) for c in ("n_shingles", *SKETCH)]
+    values = [F.first(c).alias(c) for c in ("n_shingles", *SKETCH, "wide")]
     classes = staged(found.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_doc"), *values), "shingle_classes")
-    # One text stands for each class.
-    chosen = classes.select(F.col("first_doc").alias("_first")).distinct()
-    texts = docs.select("doc_id", "text").join(chosen, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
     counts = segment_counts(docs, size, percent)
-    shared = staged(shared_segments(texts, counts, size, percent), "shared_segments")
+    shared = staged(shared_segments(docs, counts, size, percent), "shared_segments")
 
     first_tries = shared.where("other != set_id").groupBy("set_id").agg(F.min("other").alias("a")).select("a", F.col("set_id").alias("b"))
     links = staged(similar_pairs(first_tries, classes, docs, size, percent), "similar_sets")
