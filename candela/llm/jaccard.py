@@ -11,9 +11,10 @@ sketches, so sketches never differ in more places than the documents do.
    documents order their segments alike, two similar ones share one among
    their first ``d + 1``.  Segments that are rare in the corpus come first, so
    that a passage many documents hold makes no candidates.
-3. Classes that share a segment are candidates.  Each is compared with one
-   other, then groups that fall into several components are compared across
-   these, unless their sketches rule it out.  All comparisons count shingles.
+3. Classes that share a segment are candidates.  As only components are asked
+   for, one class stands for each component at first.  What lies in different
+   components then is compared in full, unless sketches rule a link out.
+   All comparisons count shingles.
 4. Links are joined to components.
 """
 
@@ -34,6 +35,7 @@ from candela.llm.words import ODD, WordReader, Words, letter_values, mix
 COUNTER_BITS = 18  # of the hash of a segment; segments that share a counter count as equally frequent
 SKETCH = [f"s{i}" for i in range(16)]  # 64 bits each, to rule pairs out before they are compared
 NARROW = 512  # sets larger than this have a wide sketch besides
+ROUNDS = 2  # in which components are compared by one set each, before all that is left open is compared
 SHARE = 1000  # documents that one task compares with the same other one
 EDGES = reduce(lambda e, _: [*e, max(e[-1] + 1, e[-1] * 3 // 2)], range(80), [1])  # where bands of set sizes begin
 
@@ -193,7 +195,7 @@ def segment_counts(docs: DataFrame, size: int, percent: int) -> np.ndarray:
 
 
 def shared_segments(docs: DataFrame, counts: np.ndarray, size: int, percent: int) -> DataFrame:
-    """(key, set_id, other): the rare segments that several sets share, with the least of these sets."""
+    """(key, set_id): the rare segments that several sets share."""
     # Segments are ordered by how frequent they are, in steps of a factor of two, then by hash.
     rarity = docs.sparkSession.sparkContext.broadcast(np.frexp(counts.astype(np.float64))[1].astype(np.uint64))
 
@@ -217,8 +219,8 @@ def shared_segments(docs: DataFrame, counts: np.ndarray, size: int, percent: int
 
     one_key = Window.partitionBy("key")
     keys = docs.select("text").mapInArrow(pick, "key long, set_id long")
-    both = keys.select("key", "set_id", F.min("set_id").over(one_key).alias("other"), F.max("set_id").over(one_key).alias("last"))
-    return both.where("other != last").select("key", "set_id", "other")
+    ends = keys.select("*", F.min("set_id").over(one_key).alias("_low"), F.max("set_id").over(one_key).alias("_high"))
+    return ends.where("_low != _high").select("key", "set_id")
 
 
 def can_be_similar(percent: int) -> Column:
@@ -278,14 +280,27 @@ def similar_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: i
     return dealt.mapInArrow(compare, "a long, b long").distinct()
 
 
-def pairs_across(shared: DataFrame, parts: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """(a, b): sets that share a segment but no component yet, unless sizes or sketches show that they differ too much."""
+def open_keys(shared: DataFrame, parts: DataFrame | None) -> DataFrame:
+    """(key, set_id, part): the segments whose sets lie in several components; at first each set is its own."""
+    if parts is None:
+        return shared.select("key", "set_id", F.col("set_id").alias("part"))
     one_key = Window.partitionBy("key")
-    placed = shared.join(parts, shared["set_id"] == parts["node"], "left").select(
-        "key", "set_id", F.coalesce("component", "set_id").alias("part")
-    )
-    mixed = placed.select("*", F.min("part").over(one_key).alias("_low"), F.max("part").over(one_key).alias("_high")).where("_low != _high")
-    known = mixed.select("key", "set_id", "part").join(classes.drop("first_doc", "wide"), "set_id")
+    part = F.coalesce("component", "set_id").alias("part")
+    placed = shared.join(parts, shared["set_id"] == parts["node"], "left").select("key", "set_id", part)
+    ends = placed.select("*", F.min("part").over(one_key).alias("_low"), F.max("part").over(one_key).alias("_high"))
+    return ends.where("_low != _high").select("key", "set_id", "part")
+
+
+def pairs_of_parts(open_sets: DataFrame) -> DataFrame:
+    """(a, b): one set of each component that a segment touches, with one of the first component; as many pairs as sets at most."""
+    one = open_sets.groupBy("key", "part").agg(F.min_by("set_id", F.xxhash64("key", "set_id")).alias("b"))
+    a = F.first("b").over(Window.partitionBy("key").orderBy("part")).alias("a")
+    return one.select(a, "b").where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def pairs_across(open_sets: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """(a, b): all sets that share a segment but no component, unless sizes or sketches show that they differ too much."""
+    known = open_sets.join(classes.drop("first_doc", "wide"), "set_id")
     met = (F.col("a.key") == F.col("b.key")) & (F.col("a.part") < F.col("b.part")) & can_be_similar(percent)
     return known.alias("a").join(known.alias("b"), met).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
 
@@ -309,10 +324,13 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     counts = segment_counts(docs, size, percent)
     shared = staged(shared_segments(docs, counts, size, percent), "shared_segments")
 
-    first_tries = shared.where("other != set_id").groupBy("set_id").agg(F.min("other").alias("a")).select("a", F.col("set_id").alias("b"))
-    links = staged(similar_pairs(first_tries, classes, docs, size, percent), "similar_sets")
-    more = staged(pairs_across(shared, connected_components(links), classes, percent), "pairs_across")
-    links = links.unionByName(similar_pairs(more, classes, docs, size, percent))
+    links, parts = None, None
+    for _ in range(ROUNDS):
+        found_now = similar_pairs(pairs_of_parts(open_keys(shared, parts)), classes, docs, size, percent)
+        links = staged(found_now if links is None else links.unionByName(found_now), "similar_sets")
+        parts = staged(connected_components(links), "parts")
+    across = pairs_across(open_keys(shared, parts), classes, percent)
+    links = links.unionByName(similar_pairs(across, classes, docs, size, percent))
     parts = connected_components(links)
 
     named = classes.join(parts, classes["set_id"] == parts["node"], "left").select("set_id", "first_doc", F.coalesce("component", "set_id").alias("part"))
