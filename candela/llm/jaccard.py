@@ -9,7 +9,7 @@ sketches, so sketches never differ in more places than the documents do.
    ``d`` follows from their size.  Per band of sizes, a sketch is cut into
    ``3 * (d + 1)`` segments, of which at most ``d`` can differ.  If all
    documents order their segments alike, two similar ones share one among
-   their first ``d + 1``.  Segments that are rare in the corpus come first, so
+   their first ``d + 1``.  Segments that are common in the corpus come last, so
    that a passage many documents hold makes no candidates.
 3. Classes that share a segment are candidates.  As only components are asked
    for, one class stands for each component at first.  What lies in different
@@ -97,21 +97,27 @@ def sketches(h: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out.reshape(-1, len(SKETCH)).view(np.int64)
 
 
-def wide_sketch(h: np.ndarray) -> bytes | None:
-    """A parity sketch with a bit or two for each shingle of a large set; null for others.
-
-    Widths are powers of two, so that a sketch is folded to the width of a smaller one by adding up its halves.
-    """
+def wide_sketch(h: np.ndarray) -> np.ndarray | None:
+    """A parity sketch with a bit or two for each shingle of a large set; null for others."""
     if len(h) <= NARROW:
         return None
     width = 1 << len(h).bit_length()
-    return np.packbits(np.bincount((h >> np.uint64(8)).astype(np.int64) & width - 1, minlength=width) & 1).tobytes()
+    odd = np.bincount((h >> np.uint64(8)).astype(np.int64) & width - 1, minlength=width) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
 
+def wide_difference(a: Column, b: Column) -> Column:
+    """Bits in which two wide sketches differ; null if one is missing or over twice as wide as the other.
+
+    Widths are powers of two, so a sketch is folded to half its width by adding up its halves.
+    """
+    size = F.least(F.size(a), F.size(b))
 
-def wide_difference(a: bytes, b: bytes) -> int:
-    """Bits in which two wide sketches differ, once they are equally wide."""
-    x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
-    return int(np.bitwise_count(np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0) ^ x).sum())
+    def folded(x: Column) -> Column:
+        halves = F.zip_with(F.slice(x, 1, size), F.slice(x, size + 1, size), Column.bitwiseXOR)
+        return F.when(F.size(x) == size, x).when(F.size(x) == 2 * size, halves)
+
+    return F.aggregate(F.zip_with(folded(a), folded(b), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), Column.__add__)
 
 
 def most_different(percent: int) -> np.ndarray:
@@ -121,7 +127,7 @@ def most_different(percent: int) -> np.ndarray:
 
 
 def segments(h: np.ndarray, first: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """(text, key, whether it is empty, how many are needed) of all sketch segments, one turn for each band that a text meets partners in."""
+    """(text, key, shingles in it, how many are needed) of all sketch segments, one turn for each band that a text meets partners in."""
     n = np.diff(first)
     differ = most_different(percent)
     band = np.searchsorted(EDGES, n, "right") - 1
@@ -139,10 +145,9 @@ def segments(h: np.ndarray, first: np.ndarray, percent: int) -> Iterator[tuple[n
         at = np.repeat(begin, n[some]) + (x % np.repeat(parts, n[some]).astype(np.uint64)).astype(np.int64)
         value = np.zeros(int(parts.sum()), np.uint64)
         np.bitwise_xor.at(value, at, mix(x))
-        filled = np.zeros(len(value), bool)
-        filled[at] = True
+        filled = np.bincount(at, minlength=len(value))
         number = np.arange(len(value)) - np.repeat(begin, parts) + (np.repeat(b, parts) << 40)
-        yield np.repeat(some, parts), mix(value + mix(number.astype(np.uint64))), ~filled, np.repeat(differ[b] + 1, parts)
+        yield np.repeat(some, parts), mix(value + mix(number.astype(np.uint64))), filled, np.repeat(differ[b] + 1, parts)
 
 
 class SetReader:
@@ -168,12 +173,12 @@ def sets_of(docs: DataFrame, size: int) -> DataFrame:
                 wide = [wide_sketch(h[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
                 columns = [np.diff(first), set_ids(h, first), *sketches(h, first).T.copy()]
                 yield pa.RecordBatch.from_arrays(
-                    [ids, *map(pa.array, columns), pa.array(wide, pa.binary())], ["doc_id", "n_shingles", "set_id", *SKETCH, "wide"]
+                    [ids, *map(pa.array, columns), pa.array(wide, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_id", *SKETCH, "wide"]
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     longs = ", ".join(f"{c} long" for c in ("n_shingles", "set_id", *SKETCH))
-    return docs.select("doc_id", "text").mapInArrow(read, f"doc_id {kind}, {longs}, wide binary")
+    return docs.select("doc_id", "text").mapInArrow(read, f"doc_id {kind}, {longs}, wide array<long>")
 
 
 def segment_counts(docs: DataFrame, size: int, percent: int) -> np.ndarray:
@@ -195,9 +200,11 @@ def segment_counts(docs: DataFrame, size: int, percent: int) -> np.ndarray:
 
 
 def shared_segments(docs: DataFrame, counts: np.ndarray, size: int, percent: int) -> DataFrame:
-    """(key, set_id): the rare segments that several sets share."""
-    # Segments are ordered by how frequent they are, in steps of a factor of two, then by hash.
-    rarity = docs.sparkSession.sparkContext.broadcast(np.frexp(counts.astype(np.float64))[1].astype(np.uint64))
+    """(key, set_id): the segments that several sets share, of those that each set is sent with."""
+    # Common segments come last, in steps of a factor of two.  Of the others, those of most shingles are the least likely to
+    # agree by chance.
+    common = np.maximum(np.frexp(counts / max(2 * counts.mean(), 1))[1], 0).astype(np.uint64)
+    commonness = docs.sparkSession.sparkContext.broadcast(common)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets, seen = SetReader(size), np.empty(0, np.int64)
@@ -210,9 +217,10 @@ def shared_segments(docs: DataFrame, counts: np.ndarray, size: int, percent: int
                 seen = np.union1d(seen, ids[new])
                 h, first = taken(h, first, new)
                 ids = ids[new]
-                for text, key, is_empty, needed in segments(h, first, percent):
-                    frequent = np.where(is_empty, np.uint64(127), rarity.value[key >> np.uint64(64 - COUNTER_BITS)])
-                    order = np.lexsort((frequent << np.uint64(57) | key >> np.uint64(7), text))
+                for text, key, filled, needed in segments(h, first, percent):
+                    late = np.where(filled, commonness.value[key >> np.uint64(64 - COUNTER_BITS)], np.uint64(63))
+                    few = (15 - np.minimum(filled, 15)).astype(np.uint64)
+                    order = np.lexsort((late << np.uint64(58) | few << np.uint64(54) | key >> np.uint64(10), text))
                     place = np.arange(len(text)) - np.searchsorted(text, text)
                     sent = order[place < needed]
                     yield pa.RecordBatch.from_arrays([pa.array(key[sent].view(np.int64)), pa.array(ids[text[sent]])], ["key", "set_id"])
@@ -225,24 +233,18 @@ def shared_segments(docs: DataFrame, counts: np.ndarray, size: int, percent: int
 
 def can_be_similar(percent: int) -> Column:
     """Whether sizes and sketches of ``a`` and ``b`` leave room for enough shared shingles."""
-    bits = reduce(Column.__add__, [F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in SKETCH])
     n, m = F.col("a.n_shingles"), F.col("b.n_shingles")
-    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * bits <= (100 - percent) * (n + m))
+    most = (100 - percent) * (n + m) / (100 + percent)
+    narrow = reduce(Column.__add__, [F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in SKETCH])
+    wide = F.coalesce(wide_difference(F.col("a.wide"), F.col("b.wide")) <= most, F.lit(True))
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (narrow <= most) & wide
 
 
 def close_pairs(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """``pairs`` (a, b) without those that differ too much by their sketches."""
-
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = zip(*(batch.column(c).to_pylist() for c in ("wide_a", "wide_b", "n")), strict=True)
-            near = [x is None or y is None or (100 + percent) * wide_difference(x, y) <= (100 - percent) * n for x, y, n in rows]
-            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
-
     a, b = classes.alias("a"), classes.alias("b")
-    both = pairs.alias("p").join(a, F.col("p.a") == F.col("a.set_id")).join(b, F.col("p.b") == F.col("b.set_id")).where(can_be_similar(percent))
-    n = F.col("a.n_shingles") + F.col("b.n_shingles")
-    return both.select("p.a", "p.b", F.col("a.wide").alias("wide_a"), F.col("b.wide").alias("wide_b"), n.alias("n")).mapInArrow(fold, "a long, b long")
+    both = pairs.alias("p").join(a, F.col("p.a") == F.col("a.set_id")).join(b, F.col("p.b") == F.col("b.set_id"))
+    return both.where(can_be_similar(percent)).select("p.a", "p.b")
 
 
 def similar_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -300,7 +302,7 @@ def pairs_of_parts(open_sets: DataFrame) -> DataFrame:
 
 def pairs_across(open_sets: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """(a, b): all sets that share a segment but no component, unless sizes or sketches show that they differ too much."""
-    known = open_sets.join(classes.drop("first_doc", "wide"), "set_id")
+    known = open_sets.join(classes.drop("first_doc"), "set_id")
     met = (F.col("a.key") == F.col("b.key")) & (F.col("a.part") < F.col("b.part")) & can_be_similar(percent)
     return known.alias("a").join(known.alias("b"), met).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
 
