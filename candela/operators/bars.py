@@ -28,6 +28,8 @@ def ohlcv_bars(trades: DataFrame, width: str = "minute", with_avg: bool = True,
     Open and close are the prices of the first and last trade ordered by
     (event_time, event_id); ties in time are broken by event id compared as a
     string.  ``avg_price`` is the exact unweighted mean rounded once, half up.
+    ``total_volume`` is null where the volumes add up to more than a bigint
+    holds, so that one such bar does not stop all others.
     """
     order = F.struct("event_time", "event_id")
     g = trades.withColumn("time_bucket", bucket_start("event_time", width))
@@ -36,7 +38,7 @@ def ohlcv_bars(trades: DataFrame, width: str = "minute", with_avg: bool = True,
         F.max("price").alias("high_price"),
         F.min("price").alias("low_price"),
         F.max_by("price", order).alias("close_price"),
-        F.sum("volume").cast("bigint").alias("total_volume"),
+        F.try_sum("volume").alias("total_volume"),
         F.count(F.lit(1)).alias("trade_count"),
     ]
     if with_avg:

@@ -105,19 +105,29 @@ def check_references(buckets: DataFrame, symbols: DataFrame, dim: DataFrame | No
     )
 
 
-def orphan_buckets(buckets: DataFrame, symbols: DataFrame) -> DataFrame:
-    """Quarantine rows for buckets whose symbol is unknown."""
-    b = buckets.select("symbol", "time_bucket").distinct().join(symbols.select("symbol"), "symbol", "left_anti")
-    return b.select(
+def bar_failed() -> Column:
+    """Whether a bar could not be made: its volumes add up to more than the tables hold."""
+    return F.col("total_volume").isNull()
+
+
+def quarantine_rows(buckets: DataFrame, reason: str, retry_count: int) -> DataFrame:
+    """Quarantine rows for (symbol, time_bucket) buckets."""
+    return buckets.select(
         F.lit(None).cast("string").alias("job_id"),
         F.lit(JOB_TYPE_STAGING).alias("job_type"),
         "symbol",
         "time_bucket",
-        F.lit(0).alias("retry_count"),
-        F.lit("unknown_symbol").alias("reason"),
+        F.lit(retry_count).alias("retry_count"),
+        F.lit(reason).alias("reason"),
     )
 
 
+def orphan_buckets(buckets: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Quarantine rows for buckets whose symbol is unknown."""
+    b = buckets.select("symbol", "time_bucket").distinct().join(symbols.select("symbol"), "symbol", "left_anti")
+    return quarantine_rows(b, "unknown_symbol", 0)
+
+
 def orphan_trades(trades: DataFrame, symbols: DataFrame) -> DataFrame:
     """Per unknown symbol: trades, volume, first and last time, distinct minutes."""
     o = trades.join(symbols.select("symbol"), "symbol", "left_anti")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from candela.functions.timecols import time_id
 from candela.operators import bars as B
 from candela.operators import warehouse as W
+from candela.operators.jobs import MAX_RETRIES
 from candela.operators.reports import latest_bars_per_symbol
 
 
@@ -40,7 +41,7 @@ class StepResult:
     warehouse: Warehouse
     buckets: DataFrame
     bars: DataFrame
-    orphans: DataFrame
+    quarantine: DataFrame
 
 
 def bucket_bars(trades: DataFrame, buckets: DataFrame) -> DataFrame:
@@ -65,6 +66,23 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def bars_with_retries(trades: DataFrame, buckets: DataFrame, materialize: Materialize) -> tuple[DataFrame, DataFrame]:
+    """Minute bars of the named buckets, and quarantine rows of those that failed at every try.
+
+    A bucket fails by itself: its bar tells the error, and only failed buckets are tried again.
+    """
+    tried = materialize(bucket_bars(trades, buckets))
+    bars = tried.where(~W.bar_failed())
+    failed = tried.where(W.bar_failed()).select("symbol", "time_bucket")
+    for _ in range(MAX_RETRIES):
+        if failed.isEmpty():
+            break
+        tried = materialize(bucket_bars(trades, failed))
+        bars = bars.unionByName(tried.where(~W.bar_failed()))
+        failed = tried.where(W.bar_failed()).select("symbol", "time_bucket")
+    return bars, W.quarantine_rows(failed, "retries_exhausted", MAX_RETRIES)
+
+
 def rebuild_buckets(
     wh: Warehouse,
     buckets: DataFrame,
@@ -75,17 +93,17 @@ def rebuild_buckets(
 ) -> StepResult:
     """Recompute staging, time rows and facts of the given (symbol, time_bucket) buckets.
 
-    Only buckets of known symbols are written; the others become orphan
-    quarantine rows.  With ``drop_empty`` a bucket that has no trades left
-    loses its staging bar and fact (refresh mode only); otherwise it keeps
-    them.  ``mode="insert_only"`` adds facts only for keys that have none.
+    Only buckets of known symbols are written; the others become quarantine
+    rows, as do those that fail at every try.  With ``drop_empty`` a bucket
+    that has no trades left or fails loses its staging bar and fact (refresh
+    mode only); otherwise it keeps them.  ``mode="insert_only"`` adds facts only for keys that have none.
     ``materialize`` is applied to the recomputed bars, which every output
     table reads.
     """
     b = materialize(buckets.select("symbol", "time_bucket").distinct())
     known = b.join(wh.symbols.select("symbol"), "symbol", "left_semi")
-    orphans = W.orphan_buckets(b, wh.symbols)
-    bars = materialize(bucket_bars(B.trades_of_raw(wh.raw), known))
+    bars, failed = bars_with_retries(B.trades_of_raw(wh.raw), known, materialize)
+    quarantine = W.orphan_buckets(b, wh.symbols).unionByName(failed)
 
     replaced = known if drop_empty else bars.select("symbol", "time_bucket")
     stage_kept = wh.stage.join(replaced, ["symbol", "time_bucket"], "left_anti")
@@ -101,7 +119,7 @@ def rebuild_buckets(
         fact_kept = wh.fact.join(replaced_keys, ["symbol", "time_id"], "left_anti")
         ts = now if now is not None else F.localtimestamp()
         fact = fact_kept.unionByName(facts_new.withColumn("created_at", ts.cast("timestamp_ntz")).select(*wh.fact.columns))
-    return StepResult(replace(wh, stage=stage, fact=fact, dim=dim), b, bars, orphans)
+    return StepResult(replace(wh, stage=stage, fact=fact, dim=dim), b, bars, quarantine)
 
 
 def changed_symbols(bars: DataFrame, buckets: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def repair_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """
     t = TableSet(spark, root)
     stage, fact = t.read("bar_stage"), t.read("bar_fact")
-    expected = B.ohlcv_bars(W.known_symbol_trades(B.trades_of_raw(t.read("raw_trades")), t.read("symbols")))
+    expected = B.ohlcv_bars(W.known_symbol_trades(B.trades_of_raw(t.read("raw_trades")), t.read("symbols"))).where(~W.bar_failed())
     wrong = ("stale", "missing", "unexpected")
     found = checkpointed(
         W.compare_bars(expected, stage, fact).where(F.col("stage_status").isin(*wrong) | F.col("fact_status").isin(*wrong))

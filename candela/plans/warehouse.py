@@ -34,7 +34,7 @@ def _warehouse(t: TableSet) -> Warehouse:
 
 def _new_bars(t: TableSet) -> DataFrame:
     trades = W.known_symbol_trades(B.trades_of_raw(t.read("raw_trades")), t.read("symbols"))
-    return B.ohlcv_bars(trades)
+    return B.ohlcv_bars(trades).where(~W.bar_failed())
 
 
 def upsert_staging_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -135,7 +135,7 @@ def rebuild_all_bars(spark: SparkSession, root: str) -> DataFrame:
     res = rebuild_buckets(fresh, buckets, "refresh", True, materialize=checkpointed)
     write_partitioned(res.warehouse.stage, out, "bar_stage")
     write_partitioned(res.warehouse.dim, out, "minute_dim")
-    write_table(conform(res.orphans, "quarantine"), f"{out}/quarantine")
+    write_table(conform(res.quarantine, "quarantine"), f"{out}/quarantine")
     fact = write_partitioned(res.warehouse.fact, out, "bar_fact")
     return fact.select(*FACT_COLUMNS)
 
@@ -170,29 +170,25 @@ def process_rebuild_requests(spark: SparkSession, root: str) -> DataFrame:
     out = S.new_run_dir(spark, "process_rebuild_requests")
     res, fact = rebuild_and_write(t, runs.select("symbol", "time_bucket"), out)
     elapsed = int((time.monotonic() - started) * 1000)
-    _record_jobs(spark, t, runs, out, elapsed)
+    _record_jobs(spark, t, runs, res.quarantine, out, elapsed)
     hot = latest_bars_per_symbol(t.read("bar_fact"), None)
     write_table(refresh_hot_rows(hot, fact, changed_symbols(res.bars, res.buckets)), f"{out}/hot_bars")
     return fact.select(*FACT_COLUMNS)
 
 
-def _record_jobs(spark: SparkSession, t: TableSet, jobs: DataFrame, out: str, duration_ms: int) -> None:
+def _record_jobs(spark: SparkSession, t: TableSet, jobs: DataFrame, quarantine: DataFrame, out: str, duration_ms: int) -> None:
     """Log one attempt per processed job and write the ledger with its outcome.
 
-    A job of an unknown symbol cannot succeed later by itself, so its attempt
-    counts as the last one and the job as failed.
+    A job whose bucket is quarantined cannot succeed later by itself, so its
+    attempt counts as the last one and the job as failed.
     """
-    known = t.read("symbols").select("symbol").distinct().withColumn("_known", F.lit(True))
-    r = jobs.select("job_id", "job_type", "symbol", "time_bucket").join(known, "symbol", "left")
-    results = r.select(
-        "job_id",
-        F.coalesce("_known", F.lit(False)).alias("ok"),
-        F.when(F.col("_known"), F.lit(duration_ms).cast("bigint")).alias("duration_ms"),
-        F.when(F.col("_known").isNull(), F.lit("unknown symbol")).alias("error_msg"),
-    )
+    held = quarantine.select("symbol", "time_bucket", F.regexp_replace("reason", "_", " ").alias("error_msg"))
+    r = jobs.select("job_id", "job_type", "symbol", "time_bucket").join(held, ["symbol", "time_bucket"], "left")
+    ok = F.col("error_msg").isNull()
+    results = r.select("job_id", ok.alias("ok"), F.when(ok, F.lit(duration_ms).cast("bigint")).alias("duration_ms"), "error_msg")
     log = t.read("job_attempts")
     base = log.agg(F.coalesce(F.max("attempt_seq"), F.lit(-1)) + 1).scalar()
-    tries = F.when(F.col("_known"), F.lit(0)).otherwise(F.lit(J.MAX_RETRIES)).alias("retry_count")
+    tries = F.when(ok, F.lit(0)).otherwise(F.lit(J.MAX_RETRIES)).alias("retry_count")
     attempts = J.attempt_rows(r.select("job_id", "job_type", "symbol", "time_bucket", tries), results, base)
     write_table(attempts, f"{out}/job_attempts_added")
     changed = J.job_ledger(spark.read.parquet(f"{out}/job_attempts_added"))
@@ -259,7 +255,7 @@ def rebuild_and_write(t: TableSet, buckets: DataFrame, out: str) -> tuple[StepRe
     res = rebuild_buckets(_bars_on(wh, days), buckets, "refresh", drop_empty=False, materialize=checkpointed)
     write_partitioned(res.warehouse.stage, out, "bar_stage")
     write_partitioned(res.warehouse.dim, out, "minute_dim")
-    write_table(conform(res.orphans, "quarantine"), f"{out}/quarantine")
+    write_table(conform(res.quarantine, "quarantine"), f"{out}/quarantine")
     return res, write_days(wh.fact, res.warehouse.fact, days, out, "bar_fact")
 
 

@@ -1,21 +1,22 @@
-"""A folder of date-partitioned warehouse tables maintained in place.
-
-Each table is Parquet, partitioned by a date derived from its time column.
-An update rewrites only the partitions it touches: the new content of those
-partitions is computed, checkpointed (which cuts the lineage back to the
-files about to be replaced), and written with dynamic partition overwrite.
-A touched partition left with no rows gets an empty file in place of its rows.
-
-Small tables are written whole, each time to a new version folder.  Readers
-take the newest version whose write was completed, so a failed write leaves the
-content as it was.
-
-Append-style tables (quarantine, requests, counts) are partitioned by batch
-id, so re-running a batch replaces its own rows instead of adding copies.
+"""A folder of warehouse tables with versions.
+
+Tables are Parquet, those of trades and bars with one folder per day of their
+time column and sorted by symbol and time within it, so that file statistics
+let a reader skip other symbols.  Files are never changed.  An update writes the
+new content of the days it touches to a folder of its own, then adds a commit to
+the table's log: a small file that names the folder of every day.  Readers
+follow the last commit.  A job that is stopped at any point before its commit
+changes nothing, and earlier versions stay readable, as do DataFrames that were
+read from them.
+
+Append-style tables (rejected messages, requests, counts) are partitioned by
+batch id, so re-running a batch replaces its own rows instead of adding copies.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -32,11 +33,14 @@ PARTITIONS: dict[str, tuple[str, Callable[[], Column]]] = {
     "raw_trades": ("event_date", lambda: F.to_date("event_time")),
     "bar_stage": ("bucket_date", lambda: F.to_date("time_bucket")),
     "bar_fact": ("bar_date", lambda: F.date_from_unix_date(F.floor(F.col("time_id") / MINUTES_PER_DAY).cast("int"))),
+    "quarantine": ("bucket_date", lambda: F.to_date("time_bucket")),
 }
+# Order of the rows within a day.
+SORTED_BY = {"raw_trades": ("symbol", "event_time"), "bar_stage": ("symbol", "time_bucket"), "bar_fact": ("symbol", "time_id")}
 # Tables small by construction (one row per calendar minute or per listed
 # symbol), rewritten whole when they change.
 WHOLE_TABLES = ("minute_dim", "symbols", "hot_bars")
-BATCH_TABLES = ("quarantine", "rebuild_requests", "rejected_messages", "field_errors", "intake_counts", "job_attempts", "trade_msgs")
+BATCH_TABLES = ("rebuild_requests", "rejected_messages", "field_errors", "intake_counts", "job_attempts", "trade_msgs")
 
 
 def days_of(minutes: DataFrame, column: str = "time_bucket") -> DataFrame:
@@ -50,14 +54,18 @@ def on_days(df: DataFrame, name: str, days: DataFrame, others: bool = False) ->
     return df.join(days, derive() == F.col("_day"), "left_anti" if others else "left_semi")
 
 
+def dealt_by_day(df: DataFrame, name: str) -> DataFrame:
+    """Rows with their day, few files' worth per day, sorted within it; AQE splits a day that holds a large share of the rows."""
+    col, derive = PARTITIONS[name]
+    return df.withColumn(col, derive()).hint("rebalance", col).sortWithinPartitions(col, *SORTED_BY.get(name, ()))
+
+
 def write_partitioned(df: DataFrame, out: str, name: str) -> DataFrame:
     """Write a table under ``out``, a dated one in few files per date, and read it back."""
     if name not in PARTITIONS:
         write_table(conform(df, name), f"{out}/{name}")
         return read_written(df.sparkSession, f"{out}/{name}", name)
-    col, derive = PARTITIONS[name]
-    rows = conform(df, name).withColumn(col, derive()).hint("rebalance", col)
-    write_table(rows, f"{out}/{name}", [col])
+    write_table(dealt_by_day(conform(df, name), name), f"{out}/{name}", [PARTITIONS[name][0]])
     return conform(df.sparkSession.read.schema(schemas.TABLES[name]).parquet(f"{out}/{name}"), name)
 
 
@@ -73,7 +81,7 @@ def write_days(old: DataFrame, new: DataFrame, days: DataFrame, out: str, name:
 
 @dataclass
 class TableStore:
-    """Warehouse tables under one folder, read and updated partition by partition."""
+    """Warehouse tables under one folder, read and updated day by day."""
 
     spark: SparkSession
     root: str
@@ -86,75 +94,106 @@ class TableStore:
         p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _versions(self, name: str) -> list[tuple[int, bool]]:
-        """Number of each version of a whole table, and whether its write was completed."""
-        path, fs = self._files(self.path(name))
-        folders = [str(f.getPath()) for f in fs.listStatus(path)] if fs.exists(path) else []
-        done = [self._files(f"{f}/_SUCCESS") for f in folders]
-        return sorted((int(f.rpartition("=")[2]), bool(fs.exists(p))) for f, (p, fs) in zip(folders, done, strict=True))
-
-    def _current(self, name: str) -> str | None:
-        """Folder that holds a table's content now; null if it was never written."""
-        if name in WHOLE_TABLES:
-            done = [v for v, complete in self._versions(name) if complete]
-            return f"{self.path(name)}/version={done[-1]}" if done else None
-        path, fs = self._files(self.path(name))
-        return self.path(name) if fs.exists(path) else None
+    def _names(self, path: str) -> list[str]:
+        """Names in a folder; none if it is missing."""
+        p, fs = self._files(path)
+        return [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+
+    def versions(self, name: str) -> list[int]:
+        """Numbers of the versions of a table, oldest first."""
+        return sorted(int(n) for n in self._names(f"{self.path(name)}/commits") if n.isdecimal())
+
+    def _folders(self, name: str, version: int | None = None) -> dict[str, str]:
+        """Folder written for each day of a table, or for all of it under an empty name."""
+        known = self.versions(name)
+        if version is None and not known:
+            return {}
+        path, fs = self._files(f"{self.path(name)}/commits/{known[-1] if version is None else version}")
+        stream = fs.open(path)
+        try:
+            return json.loads(bytes(stream.readAllBytes()).decode())
+        finally:
+            stream.close()
+
+    def _commit(self, name: str, folders: dict[str, str]) -> None:
+        """Add a version.  Its file gets its name once it is complete; a second writer of the same number fails."""
+        number = max(self.versions(name), default=-1) + 1
+        part, fs = self._files(f"{self.path(name)}/commits/_{uuid.uuid4().hex}")
+        out = fs.create(part, False)
+        out.write(bytearray(json.dumps(folders), "utf-8"))
+        out.close()
+        final, _ = self._files(f"{self.path(name)}/commits/{number}")
+        if fs.exists(final) or not fs.rename(part, final):
+            raise RuntimeError(f"another job has written version {number} of {name}")
+
+    def _write(self, name: str, df: DataFrame, kept: dict[str, str]) -> None:
+        """Write rows to a new folder and commit them together with the ``kept`` folders of other days."""
+        folder = f"write=w{uuid.uuid4().hex}"
+        path = f"{self.path(name)}/data/{folder}"
+        if name in PARTITIONS:
+            dealt_by_day(conform(df, name), name).write.partitionBy(PARTITIONS[name][0]).parquet(path)
+            written = [n for n in self._names(path) if "=" in n]
+        else:
+            conform(df, name).write.parquet(path)
+            written = [""]
+        self._commit(name, kept | dict.fromkeys(written, folder))
 
     def exists(self, name: str) -> bool:
         """Whether a table has been written (a file-system lookup, no schema inference)."""
-        return self._current(name) is not None
+        if name in BATCH_TABLES:
+            path, fs = self._files(self.path(name))
+            return fs.exists(path)
+        return bool(self.versions(name))
 
-    def _scan(self, name: str) -> DataFrame:
-        """A scan with the declared schema plus the layout column, so nothing is inferred."""
+    def _scan(self, name: str, version: int | None = None) -> DataFrame | None:
+        """A scan with the declared schema plus the layout column, so nothing is inferred; null if there are no rows."""
         schema = schemas.TABLES[name]
-        extra = None
-        if name in PARTITIONS:
-            extra = T.StructField(PARTITIONS[name][0], T.DateType(), True)
-        elif name in BATCH_TABLES:
-            extra = T.StructField("batch_id", T.LongType(), True)
-        full = T.StructType(schema.fields + ([extra] if extra else []))
-        return self.spark.read.schema(full).parquet(self._current(name))
-
-    def read(self, name: str) -> DataFrame:
-        """The current content of a table in its declared schema (empty if never written)."""
-        if not self.exists(name):
-            return empty(self.spark, name)
-        return conform(self._scan(name), name)
+        if name in BATCH_TABLES:
+            if not self.exists(name):
+                return None
+            full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType(), True)])
+            return self.spark.read.schema(full).parquet(self.path(name))
+        data = f"{self.path(name)}/data"
+        paths = [f"{data}/{folder}/{day}".rstrip("/") for day, folder in sorted(self._folders(name, version).items())]
+        if not paths:
+            return None
+        extra = [T.StructField(PARTITIONS[name][0], T.DateType(), True)] if name in PARTITIONS else []
+        return self.spark.read.schema(T.StructType([*schema.fields, *extra])).option("basePath", data).parquet(*paths)
+
+    def read(self, name: str, version: int | None = None) -> DataFrame:
+        """The content of a table now or at a version, in its declared schema (empty if never written)."""
+        rows = self._scan(name, version)
+        return empty(self.spark, name) if rows is None else conform(rows, name)
 
     def read_partitions(self, name: str, dates: DataFrame) -> DataFrame:
-        """Rows of the given date partitions only (partition pruning by semi-join)."""
-        if name in WHOLE_TABLES:
+        """Rows of the given days only (partition pruning by semi-join)."""
+        rows = self._scan(name)
+        if rows is None or name in WHOLE_TABLES:
             return self.read(name)
         col, _ = PARTITIONS[name]
-        if not self.exists(name):
-            return empty(self.spark, name)
-        df = self._scan(name)
-        return conform(df.join(F.broadcast(dates.select(F.col("d").alias(col)).distinct()), col, "left_semi"), name)
+        return conform(rows.join(F.broadcast(dates.select(F.col("d").alias(col)).distinct()), col, "left_semi"), name)
 
     def initialize(self, name: str, df: DataFrame) -> None:
-        """Write a table's full content (used to load a starting state)."""
-        self._write(name, df, mode="overwrite", dynamic=False)
+        """Write a table's full content."""
+        self._write(name, df, {})
 
     def replace_partitions(self, name: str, new_rows: DataFrame, touched_dates: DataFrame) -> None:
-        """Replace the touched date partitions of a table with ``new_rows``.
+        """Replace the touched days of a table with ``new_rows``, the full new content of those days.
 
-        ``new_rows`` is the full new content of those partitions.  It is
-        checkpointed first, so the overwrite never reads the files it replaces.
-        Touched partitions that end with no rows are cleared.
+        ``new_rows`` may read the table itself.  Touched days without rows are left out of the new version.
         """
         if name in WHOLE_TABLES:
-            self.initialize(name, conform(new_rows, name).checkpoint(eager=True))
+            self.initialize(name, new_rows)
             return
-        col, derive = PARTITIONS[name]
-        # Touched dates are bounded by calendar days, not by rows, so they are
-        # brought to the driver before any file they derive from is replaced.
-        touched = {r[0] for r in touched_dates.select("d").distinct().collect()}
-        rows = conform(new_rows, name).withColumn(col, derive()).checkpoint(eager=True)
-        kept = {r[0] for r in rows.select(col).distinct().collect()}
-        self._write(name, rows, mode="overwrite", dynamic=True, with_partition=True)
-        for d in sorted(touched - kept):
-            self._clear_partition(name, col, d.isoformat())
+        # Touched days are bounded by the calendar, not by rows.
+        col, _ = PARTITIONS[name]
+        touched = {f"{col}={r[0].isoformat()}" for r in touched_dates.select("d").distinct().collect() if r[0]}
+        self._write(name, new_rows, {day: folder for day, folder in self._folders(name).items() if day not in touched})
+
+    def unused_folders(self, name: str, keep: int = 10) -> list[str]:
+        """Folders that the last ``keep`` versions of a table don't need, for whoever tidies up; nothing is removed here."""
+        used = {folder for v in self.versions(name)[-keep:] for folder in self._folders(name, v).values()}
+        return [f"{self.path(name)}/data/{n}" for n in self._names(f"{self.path(name)}/data") if n not in used]
 
     def append_batch(self, name: str, rows: DataFrame, batch_id: int) -> None:
         """Write one batch's rows of an append-style table, replacing any earlier try."""
@@ -162,35 +201,13 @@ class TableStore:
         out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.path(name))
 
     def read_batches(self, name: str) -> DataFrame:
-        """All batches of an append-style table."""
-        if not self.exists(name):
-            return empty(self.spark, name)
-        return conform(self._scan(name), name)
-
-    def discard(self, name: str, rows: DataFrame) -> None:
-        """Take the rows that equal ``rows`` (in its columns) out of an append-style table.
-
-        Only the batches that hold such rows are rewritten.
-        """
-        if not self.exists(name):
-            return
-        all_rows = self._scan(name)
-        gone = rows.distinct().checkpoint(eager=True)
-        batches = [r[0] for r in all_rows.join(gone, gone.columns, "left_semi").select("batch_id").distinct().collect()]
-        if not batches:
-            return
-        left = all_rows.where(F.col("batch_id").isin(batches)).join(gone, gone.columns, "left_anti").select(all_rows.columns)
-        left = left.checkpoint(eager=True)
-        left.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.path(name))
-        kept = {r[0] for r in left.select("batch_id").distinct().collect()}
-        for batch in sorted(set(batches) - kept):
-            self._clear_partition(name, "batch_id", batch)
+        """All rows of a table, over all batches."""
+        return self.read(name)
 
     def read_batch(self, name: str, batch_id: int) -> DataFrame:
         """One batch of an append-style table (partition pruned by batch id)."""
-        if not self.exists(name):
-            return empty(self.spark, name)
-        return conform(self._scan(name).where(F.col("batch_id") == batch_id), name)
+        rows = self._scan(name)
+        return empty(self.spark, name) if rows is None else conform(rows.where(F.col("batch_id") == batch_id), name)
 
     def new_messages(self, msgs: DataFrame, batch_id: int) -> DataFrame:
         """Messages that no other batch has recorded; records them for this batch.
@@ -213,26 +230,3 @@ class TableStore:
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch_id", "broker_date").parquet(self.path("seen_messages"))
         return fresh
-
-    def _write(self, name: str, df: DataFrame, mode: str, dynamic: bool, with_partition: bool = False) -> None:
-        if name in WHOLE_TABLES:
-            number = max((v for v, _ in self._versions(name)), default=-1) + 1
-            conform(df, name).write.parquet(f"{self.path(name)}/version={number}")
-            return
-        col, derive = PARTITIONS.get(name, (None, None))
-        out = conform(df, name)
-        if col is not None:
-            out = df.select(*out.columns, col) if with_partition else out.withColumn(col, derive())
-        if col is not None:
-            # Rebalance by the partition column: few files per date, and AQE
-            # splits a date that holds a large share of the rows.
-            out = out.hint("rebalance", col)
-        w = out.write.mode(mode).option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-        if col is not None:
-            w = w.partitionBy(col)
-        w.parquet(self.path(name))
-
-    def _clear_partition(self, name: str, col: str, value: object) -> None:
-        """Leave one partition without rows; the others are not touched."""
-        none = empty(self.spark, name)
-        none.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{self.path(name)}/{col}={value}")

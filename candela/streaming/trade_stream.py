@@ -11,8 +11,9 @@ DataFrame and can use joins and partition rewrites:
    still knows which buckets a correction left);
 3. merge accepted trades into the raw layer by event id (larger arrival wins);
 4. rebuild the requested buckets' staging bars, time rows and facts from raw;
-5. quarantine buckets of unknown symbols and refresh hot rows of changed
-   symbols.
+5. quarantine buckets of unknown symbols and those that failed at every try,
+   take the ones that loaded out of the quarantine, and refresh hot rows of
+   changed symbols.
 
 Every write is keyed by batch id or is a recompute from raw, so when Spark
 re-runs a batch after a failure (or a restart resumes from the checkpoint)
@@ -30,13 +31,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela import schemas
-from candela.functions.timecols import time_id
+from candela.functions.timecols import minute_start, time_id
 from candela.operators import bars as B
 from candela.operators import ingest as I
 from candela.operators.reports import latest_bars_per_symbol
 from candela.plans.pipeline import StepResult, Warehouse, advance_hot_rows, checkpointed, rebuild_buckets
 from candela.sources.store import TableStore
-from candela.sources.tables import conform
+from candela.sources.tables import conform, empty
 
 STEPS = ("messages", "rejects", "counts", "raw", "bars", "hot")
 
@@ -109,9 +110,9 @@ class TradeStreamJob:
         if "bars" not in steps:
             return
         res = self.rebuild(requests)
-        st.append_batch("quarantine", res.orphans, batch_id)
+        self._judge(res.buckets, res.quarantine)
         if "hot" in steps:
-            st.initialize("hot_bars", self._hot_bars(res.buckets).checkpoint(eager=True))
+            st.initialize("hot_bars", self._hot_bars(res.buckets))
 
     def _hot_bars(self, buckets: DataFrame) -> DataFrame:
         """The newest facts of every symbol after ``buckets`` were rebuilt."""
@@ -141,10 +142,37 @@ class TradeStreamJob:
         st.replace_partitions("bar_fact", res.warehouse.fact, dates)
         return res
 
+    def _judge(self, buckets: DataFrame, held: DataFrame) -> None:
+        """Let the quarantine hold those of ``buckets`` that are in ``held``, and no other of them."""
+        key = ["symbol", "time_bucket"]
+        if held.isEmpty() and self.store.read("quarantine").join(buckets, key, "left_semi").isEmpty():
+            return
+        dates = buckets.select(F.to_date("time_bucket").alias("d")).distinct()
+        others = self.store.read_partitions("quarantine", dates).join(buckets, key, "left_anti")
+        self.store.replace_partitions("quarantine", others.select(held.columns).unionByName(held), dates)
+
+    def outcomes(self) -> DataFrame:
+        """What became of every (symbol, minute) that has a trade: loaded, or quarantined with a reason."""
+        trades = B.trades_of_raw(self.store.read("raw_trades"))
+        minutes = trades.groupBy("symbol", minute_start("event_time").alias("time_bucket")).agg(
+            F.count(F.lit(1)).alias("trade_count"), F.try_sum("volume").alias("total_volume")
+        )
+        held = self.store.read("quarantine").select("symbol", "time_bucket", "reason", "retry_count")
+        quarantined = F.col("reason").isNotNull()
+        return minutes.join(held, ["symbol", "time_bucket"], "left").select(
+            "symbol",
+            "time_bucket",
+            F.when(quarantined, F.lit("quarantined")).otherwise(F.lit("loaded")).alias("outcome"),
+            "reason",
+            F.coalesce("retry_count", F.lit(0)).alias("retry_count"),
+            "trade_count",
+            F.when(~quarantined, F.col("total_volume")).alias("total_volume"),
+        )
+
     def replay_quarantine(self, more: DataFrame | None = None) -> DataFrame:
         """Rebuild quarantined buckets, and ``more``, and take those that succeed out of the quarantine; returns them.
 
-        A bucket fails while it holds trades of a symbol that is still unknown.
+        A bucket fails while it holds trades of a symbol that is still unknown, or more volume than a bar holds.
         """
         st = self.store
         waiting = st.read_batches("quarantine").select("symbol", "time_bucket")
@@ -154,15 +182,15 @@ class TradeStreamJob:
         traded = B.minute_buckets(B.trades_of_raw(st.read_partitions("raw_trades", dates)))
         held = unknown.join(traded, ["symbol", "time_bucket"], "left_semi")
         released = checkpointed(waiting.join(held, ["symbol", "time_bucket"], "left_anti"))
-        self.rebuild(released)
-        st.discard("quarantine", released)
-        return released
+        known = released.join(st.read("symbols").select("symbol"), "symbol", "left_semi")
+        failed = self.rebuild(known).quarantine
+        self._judge(released, failed)
+        return released.join(failed, ["symbol", "time_bucket"], "left_anti")
 
     def purge_quarantine(self) -> int:
         """Empty the quarantine and return how many requests it held."""
-        held = self.store.read_batches("quarantine")
-        n = held.count()
-        self.store.discard("quarantine", held.select("symbol", "time_bucket"))
+        n = self.store.read("quarantine").count()
+        self.store.initialize("quarantine", empty(self.spark, "quarantine"))
         return n
 
     def run(self, source: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:

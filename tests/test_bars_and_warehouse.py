@@ -93,10 +93,10 @@ def test_unknown_symbol_is_quarantined_then_loads_after_seeding(spark):
     buckets = raw.select("symbol", F.lit(at(10, 0)).cast("timestamp_ntz").alias("time_bucket"))
     wh = Warehouse(raw, empty(spark, "bar_stage"), empty(spark, "bar_fact"), empty(spark, "minute_dim"), _symbols(spark, ["AAA"]))
     res = rebuild_buckets(wh, buckets)
-    assert res.warehouse.fact.count() == 0 and [r.reason for r in res.orphans.collect()] == ["unknown_symbol"]
+    assert res.warehouse.fact.count() == 0 and [r.reason for r in res.quarantine.collect()] == ["unknown_symbol"]
     seeded = W.seed_dim_symbol(wh.symbols, raw.select("symbol"))
     again = rebuild_buckets(Warehouse(raw, wh.stage, wh.fact, wh.dim, seeded), buckets)
-    assert again.warehouse.fact.count() == 1 and again.orphans.count() == 0
+    assert again.warehouse.fact.count() == 1 and again.quarantine.count() == 0
 
 
 def _fact(spark, rows):

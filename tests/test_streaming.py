@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from candela import schemas
 from candela.operators import ingest as I
 from candela.operators.reports import latest_bars_per_symbol
+from candela.plans import pipeline
 from candela.plans.pipeline import Warehouse, rebuild_buckets
 from candela.sources.store import TableStore
 from candela.sources.tables import conform, empty
@@ -171,3 +172,73 @@ def test_hot_rows_follow_corrections(spark):
     assert land(1, ("e4", 4.0, 0), ("e2", 5.0, 2)) == [(1, 3, 3.0), (2, 2, 5.0)]
     # The newest trade moves behind all others, so the third newest bar comes back.
     assert land(2, ("e3", 6.0, 0)) == [(1, 2, 5.0), (2, 1, 1.0)]
+
+
+def test_a_minute_that_does_not_fit_is_kept_to_itself(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="candela-large-")
+    store = _store(spark, folder)
+    job = TradeStreamJob(spark, store, ("raw", "bars", "hot"))
+    tries = []
+    first = pipeline.bucket_bars
+    monkeypatch.setattr(pipeline, "bucket_bars", lambda trades, buckets: tries.append(1) or first(trades, buckets))
+
+    def land(n, *trades):
+        rows = [(10 * n + i, _payload(e, s, 1.0, minute, i).replace('"volume": 100', f'"volume": {v}'), 10) for i, (e, s, minute, v) in enumerate(trades)]
+        _land(spark, folder, n, rows)
+        tries.clear()
+        job.run(f"{folder}/landing/part=*", f"{folder}/checkpoint")
+        return {(r.symbol, r.time_bucket.minute): (r.outcome, r.reason, r.retry_count, r.trade_count, r.total_volume) for r in job.outcomes().collect()}
+
+    large = 9 * 10**18
+    got = land(0, ("e1", "AAA", 1, large), ("e2", "AAA", 1, large), ("e3", "AAA", 2, 5), ("e4", "ZZZ", 2, 7))
+    assert got == {
+        ("AAA", 1): ("quarantined", "retries_exhausted", 3, 2, None),
+        ("AAA", 2): ("loaded", None, 0, 1, 5),
+        ("ZZZ", 2): ("quarantined", "unknown_symbol", 0, 1, None),
+    }
+    assert len(tries) == 4 and store.read("raw_trades").count() == 4
+    assert [r.time_id % 60 for r in store.read("bar_fact").collect()] == [2]
+    # A restart finds nothing to do; a replay fails again; a correction lets the minute load.
+    job.run(f"{folder}/landing/part=*", f"{folder}/checkpoint")
+    assert job.replay_quarantine().collect() == [] and store.read("quarantine").count() == 2
+    got = land(1, ("e2", "AAA", 1, 1))
+    assert got["AAA", 1] == ("loaded", None, 0, 2, large + 1)
+    assert [r.symbol for r in store.read("quarantine").collect()] == ["ZZZ"]
+    assert store.read("bar_fact").count() == 2 and job.purge_quarantine() == 1 and store.read("quarantine").count() == 0
+
+
+def test_a_job_stopped_before_its_commit_loses_nothing(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="candela-stop-")
+    store = _store(spark, folder)
+    job = TradeStreamJob(spark, store, ("raw", "bars"))
+    _land(spark, folder, 0, [(i, _payload(f"e{i}", "AAA", 1.0 + i, i, 0), 10) for i in range(5)])
+    job.run(f"{folder}/landing/part=*", f"{folder}/checkpoint")
+    before = sorted(store.read("raw_trades").collect())
+    old = store.read("raw_trades")
+
+    for stopped in ("raw_trades", "bar_stage", "bar_fact"):
+        n = len(store.versions("raw_trades"))
+        _land(spark, folder, n, [(10 * n, _payload("e1", "AAA", 10.0 * n, 1, 0), 10), (10 * n + 1, _payload(f"new{n}", "AAA", 1.0, 9, n), 10)])
+        commit = TableStore._commit
+
+        def stop(self, name, folders, stopped=stopped, commit=commit):
+            if name == stopped:
+                raise RuntimeError("stopped before the commit")
+            commit(self, name, folders)
+
+        with monkeypatch.context() as m:
+            m.setattr(TableStore, "_commit", stop)
+            with pytest.raises(Exception, match="stopped before the commit"):
+                job.run(f"{folder}/landing/part=*", f"{folder}/checkpoint")
+        stored = {r.event_id for r in store.read("raw_trades").collect()}
+        assert {r.event_id for r in before} <= stored
+        job.run(f"{folder}/landing/part=*", f"{folder}/checkpoint")
+        prices = {r.event_id: float(r.price) for r in store.read("raw_trades").collect()}
+        assert prices["e1"] == 10.0 * n and len(prices) == len(stored | {f"new{n}"})
+        minutes = {r.time_bucket.minute: r.event_count for r in store.read("bar_stage").collect()}
+        assert sum(minutes.values()) == len(prices) and store.read("bar_fact").count() == len(minutes)
+
+    # Earlier versions stay readable, also through a DataFrame made back then.
+    assert sorted(old.collect()) == before and sorted(store.read("raw_trades", 1).collect()) == before
+    assert store.unused_folders("raw_trades", keep=len(store.versions("raw_trades"))) != []
+    assert len(store.unused_folders("raw_trades", keep=1)) > len(store.unused_folders("raw_trades", keep=3))
