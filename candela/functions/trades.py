@@ -65,6 +65,27 @@ def whole_value(parsed: Column) -> Column:
     )
 
 
+def object_with_repeats(payload: Column | str) -> Column:
+    """A payload that is one whole JSON object as a VARIANT in which the last value of a repeated field counts; else null.
+
+    VARIANT itself takes no repeated fields, so the object is read as a map
+    first.  The field behind the payload is only found, as the second of two,
+    when the payload was one value.
+    """
+    p = F.col(payload) if isinstance(payload, str) else payload
+    text = F.concat(F.lit('{"payload":'), p, F.lit(',"end":1}'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    read = F.from_json(text, "payload map<string, variant>, end int", strict)
+    fields = F.map_entries(read["payload"])
+    last = F.filter(fields, lambda f, i: ~F.exists(F.slice(fields, i + 2, F.size(fields)), lambda later: later["key"] == f["key"]))
+    return F.when((read["end"] == 1) & (F.size(F.json_object_keys(text)) == 2), F.to_variant_object(F.map_from_entries(last)))
+
+
+def payload_value(payload: str, parsed: Column) -> Column:
+    """The one value of a payload, of which ``parsed`` is :func:`parse_with_end`."""
+    return F.coalesce(whole_value(parsed), object_with_repeats(payload))
+
+
 def is_json_object(v: Column) -> Column:
     """True when the parsed payload is a JSON object (``{}`` included)."""
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))

@@ -29,7 +29,7 @@ def decode_trades(msgs: DataFrame) -> DataFrame:
     ``volume`` and ``event_time_text``; other columns are kept.
     """
     v = F.col("_v")
-    decoded = msgs.withColumn("_parsed", TR.parse_with_end("payload")).withColumn("_v", TR.whole_value(F.col("_parsed")))
+    decoded = msgs.withColumn("_parsed", TR.parse_with_end("payload")).withColumn("_v", TR.payload_value("payload", F.col("_parsed")))
     # A payload that is not an object has no fields, so each field lookup is
     # already null for it; no field needs a guard on the object test.
     fields = F.struct(
@@ -278,10 +278,11 @@ def payload_fields(msgs: DataFrame) -> DataFrame:
     """Which top-level fields payloads carry, of which JSON kind, in how many messages and since when.
 
     Messages count once per ``msg_id``; payloads that are not a JSON object are
-    left out, rejected trades are not.  A quoted number is a string.
+    left out, rejected trades are not.  A quoted number is a string; of a
+    repeated field the last value counts.
     """
     parsed = distinct_messages(msgs.select("msg_id", "payload", "broker_ts")).select(
-        "broker_ts", TR.whole_value(TR.parse_with_end("payload")).alias("_v")
+        "broker_ts", TR.payload_value("payload", TR.parse_with_end("payload")).alias("_v")
     )
     objects = parsed.where(TR.is_json_object(F.col("_v")))
     fields = objects.lateralJoin(objects.sparkSession.tvf.variant_explode(F.col("_v").outer()))
