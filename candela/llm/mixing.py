@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candela.llm.staging import staged
@@ -58,31 +58,29 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_epochs: int)
     )
 
 
-def mix_sources(
-    docs: DataFrame, weights: Sequence[float] = (5.0, 2.0, 1.0), max_epochs: int = 3, seed: int = 17
-) -> DataFrame:
-    """How often the mix takes each document.
+def word_count(text: str = "text") -> Column:
+    """Words of a text; none if it is null."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
-    ``docs`` needs ``doc_id``, ``source`` and ``text``; other columns are
-    ignored.  Returns doc_id, size (words), source_size, target (of the
-    source, in words), taken (words taken, repeats counted) and copies.
 
-    Null text counts as no words; documents without words are taken zero
-    times.  A null source is a source of its own.  Repeated rows are separate
-    documents.  An empty table gives an empty result.
-    """
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = staged(docs.select("doc_id", "source", size.alias("size")), "mix_sizes")
+def place_in_queue(doc_id: Column, size: Column, seed: int, slices: int) -> Column:
+    """What the queue of a source is ordered by: slice, shuffling hash and id."""
+    place = F.xxhash64(F.lit(seed), doc_id, size)
+    return F.struct(F.pmod(place, F.lit(slices)).alias("slice"), place.alias("place"), doc_id.alias("doc_id"))
+
+
+def served(docs: DataFrame, weights: Sequence[float], max_epochs: int, seed: int) -> tuple[DataFrame, int]:
+    """Every document with its source, size, target and the copies that the mix takes, and the number of slices."""
+    sized = staged(docs.select("doc_id", "source", word_count().alias("size")), "mix_sizes")
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n"))
     targets = staged(source_targets(sizes, weights, max_epochs), "mix_targets")
     totals = sizes.agg(F.sum("source_size").alias("words"), F.sum("n").alias("rows")).first()
     budget, slices = totals["words"] or 0, max(1, (totals["rows"] or 0) // ROWS_PER_SLICE)
 
-    shuffled = F.xxhash64(F.lit(seed), "doc_id", "size")
     rows = (
-        sized.join(targets, sized["source"].eqNullSafe(targets["source"]))
-        .select("doc_id", "size", "source_no", "source_size", "target", shuffled.alias("place"))
-        .withColumn("slice", F.pmod("place", F.lit(slices)))
+        sized.join(targets.withColumnRenamed("source", "_source"), sized["source"].eqNullSafe(F.col("_source")))
+        .withColumn("_at", place_in_queue(F.col("doc_id"), F.col("size"), seed, slices))
+        .select("doc_id", "source", "size", "source_no", "source_size", "target", "_at.place", "_at.slice")
     )
     queue = Window.partitionBy("source_no").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     ahead = (
@@ -129,17 +127,48 @@ def mix_sources(
             first_out = F.struct(F.lit(cut["finish"]), F.lit(cut["place"]), F.lit(cut["doc_id"]).cast(docs.schema["doc_id"].dataType))
             served = F.struct(t.alias("col1"), F.col("place").alias("col2"), F.col("doc_id").alias("col3")) < first_out
             taken += F.when((F.col("size") > 0) & served, 1).otherwise(0)
-    return queued.select(
-        "doc_id", "size", "source_size", "target",
-        (F.col("size") * taken).cast("long").alias("taken"), taken.cast("int").alias("copies"),
-    )
+    return queued.select("doc_id", "source", "size", "source_size", "target", taken.cast("int").alias("copies")), slices
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` as the mix serves them: each row as often as it is taken, numbered in ``mix_copy``.
+def mix_sources(
+    docs: DataFrame, weights: Sequence[float] = (5.0, 2.0, 1.0), max_epochs: int = 3, seed: int = 17
+) -> DataFrame:
+    """How often the mix takes each document.
+
+    ``docs`` needs ``doc_id``, ``source`` and ``text``; other columns are
+    ignored.  Returns doc_id, size (words), source_size, target (of the
+    source, in words), taken (words taken, repeats counted) and copies.
+
+    Null text counts as no words; documents without words are taken zero
+    times.  A null source is a source of its own.  Repeated rows are separate
+    documents.  An empty table gives an empty result.
+    """
+    mix, _ = served(docs, weights, max_epochs, seed)
+    taken = (F.col("size") * F.col("copies")).cast("long").alias("taken")
+    return mix.select("doc_id", "size", "source_size", "target", taken, "copies")
+
+
+def mixed_documents(
+    docs: DataFrame, weights: Sequence[float] = (5.0, 2.0, 1.0), max_epochs: int = 3, seed: int = 17
+) -> DataFrame:
+    """``docs`` as the mix serves them: each row as often as it is taken, numbered in a last column.
 
-    Rows that share a ``doc_id`` share the larger count.
+    That column is ``mix_copy``, with underscores added if ``docs`` has one of
+    that name.  A source serves its queue in order, so each copy number ends at
+    one place in it.  These places are all that is joined to the documents; no
+    text is shuffled.
     """
-    copies = mix_sources(docs, **options).groupBy("doc_id").agg(F.max("copies").alias("__copies"))
-    d = docs.drop("mix_copy").alias("d").join(copies.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")))
-    return d.where("__copies > 0").select("d.*", F.explode(F.sequence(F.lit(1), F.col("__copies"))).alias("mix_copy"))
+    mix, slices = served(docs, weights, max_epochs, seed)
+    at = place_in_queue(F.col("doc_id"), F.col("size"), seed, slices)
+    ends = [F.max(F.when(F.col("copies") > n, at)).alias(f"end{n}") for n in range(max_epochs)]
+    # One row for each source.
+    last = staged(mix.where("size > 0").groupBy("source").agg(*ends), "mix_ends").alias("last")
+    name = "mix_copy"
+    while name in docs.columns:
+        name += "_"
+    d = docs.alias("d")
+    size = word_count("d.text")
+    mine = place_in_queue(F.col("d.doc_id"), size, seed, slices)
+    copies = sum((F.when((size > 0) & (mine <= F.col(f"last.end{n}")), 1).otherwise(0) for n in range(max_epochs)), F.lit(0))
+    taken = d.join(last, F.col("d.source").eqNullSafe(F.col("last.source"))).select("d.*", F.sequence(F.lit(0), copies).alias("_copies"))
+    return taken.select(*docs.columns, F.explode(F.slice("_copies", 2, max_epochs)).alias(name))

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -202,9 +203,22 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4) ->
 def first_of_each_group(docs: DataFrame, shingle: int = 4, max_distance: int = 4) -> DataFrame:
     """``docs`` with one row for each near-duplicate group: that of the smallest doc_id, columns as they are.
 
-    Of rows that share this doc_id one stays.  Rows with a null doc_id stay, as nothing names their group.
+    Rows that share a doc_id are judged by their own texts; of those with equal
+    fingerprints one stays.  Rows with a null doc_id stay, as nothing names
+    their group.  Only rows that share an id are shuffled with their texts.
     """
-    groups = near_duplicates(docs, shingle, max_distance)
-    repeats = groups.where("doc_id != component_id").select("doc_id").distinct()
-    left = docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
-    return left.where("doc_id is null").unionByName(left.where("doc_id is not null").dropDuplicates(["doc_id"]))
+    groups = staged(near_duplicates(docs, shingle, max_distance).where("doc_id is not null"), "groups")
+    shared = groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id")
+    repeats = groups.where("doc_id != component_id").select("doc_id").join(shared, "doc_id", "left_anti")
+    alone = docs.join(repeats.unionByName(shared), "doc_id", "left_anti").select(docs.columns)
+
+    @F.pandas_udf("string")
+    def own_fingerprint(text: pd.Series) -> pd.Series:
+        return text.map(lambda t: f"{fingerprint(t, shingle):016x}")
+
+    first = groups.where("doc_id = component_id").join(shared, "doc_id", "left_semi").select(
+        F.col("doc_id").alias("_id"), F.col("fingerprint").alias("_kept")
+    ).distinct()
+    together = docs.join(shared, "doc_id", "left_semi").select(*docs.columns, own_fingerprint("text").alias("_own"))
+    judged = together.join(first, (F.col("doc_id") == F.col("_id")) & (F.col("_own") == F.col("_kept")), "left_semi")
+    return alone.unionByName(judged.dropDuplicates(["doc_id", "_own"]).select(docs.columns))

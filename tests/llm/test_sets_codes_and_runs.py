@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from candela.llm import jaccard, queries, repetition, vector_codes
+from candela.llm import jaccard, mixing, queries, repetition, simhash, vector_codes
 from candela.llm.words import WordReader
 
 
@@ -175,3 +175,26 @@ def test_repeated_stretches_are_cut_to_one_period(spark):
     assert tuple(report[1, 1])[2:6] == (1, 30, 3, 10_000)
     assert tuple(report[2, 0])[2:6] == (None,) * 4
     assert repetition.find_runs(df.limit(0)).collect() == []
+
+
+def test_mixed_documents_are_those_that_the_mix_takes(spark):
+    rng = random.Random(8)
+    rows = [(i, " ".join(["w"] * rng.randint(0, 40)), rng.choice(["a", "b", "c", None]), i % 3) for i in range(400)]
+    df = spark.createDataFrame([*rows, rows[5], (None, "x y", "a", 1)], "doc_id long, text string, source string, mix_copy int").repartition(4)
+    want = {}
+    for r in mixing.mix_sources(df).where("copies > 0").collect():
+        want.setdefault(r.doc_id, []).append(r.copies)
+    mixed = mixing.mixed_documents(df)
+    assert mixed.columns == [*df.columns, "mix_copy_"]
+    got = {}
+    for r in mixed.groupBy("doc_id", "text", "source", "mix_copy").agg(F.max("mix_copy_").alias("n"), F.count(F.lit(1)).alias("rows")).collect():
+        got[r.doc_id] = r.n
+        assert r.rows == r.n * (2 if r.doc_id == 5 else 1)
+    assert got == {i: max(n) for i, n in want.items()}
+
+
+def test_first_of_each_group_judges_rows_by_their_own_text(spark):
+    texts = [" ".join(f"{w}{i}" for i in range(40)) for w in "abc"]
+    rows = [(1, texts[0]), (2, texts[0]), (2, texts[1]), (3, texts[2]), (3, texts[2]), (None, texts[0]), (4, texts[1])]
+    kept = simhash.first_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, texts[0]), (1, texts[0]), (2, texts[1]), (3, texts[2])]
