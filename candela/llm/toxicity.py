@@ -42,7 +42,7 @@ WIDE = {chr(0xFF21 + i): chr(97 + i) for i in range(26)} | {chr(0xFF41 + i): chr
 # Signs and invisible characters that part words.
 BREAKS = {chr(c): " " for c in (*range(128), *range(0x2000, 0x2070), 0xA0) if not chr(c).isalnum() and chr(c) not in "@$"}
 FOLD = str.maketrans(LOOK_ALIKES | DIGITS | WIDE | BREAKS)
-STEM_LENGTHS = range(3, 8)
+SHORTEST, LONGEST = 3, 31  # letters of stems besides whole words
 
 
 def fold(text: str | None) -> str:
@@ -51,9 +51,9 @@ def fold(text: str | None) -> str:
 
 
 def stems(text: str | None) -> set[str]:
-    """The beginnings of all words of a text."""
-    words = set(fold(text).split())
-    return {w[:n] for w in words for n in STEM_LENGTHS if len(w) >= n}
+    """The beginnings of all words of a text, and the words themselves."""
+    words = {w for w in fold(text).split() if len(w) >= SHORTEST}
+    return words | {w[:n] for w in words for n in range(SHORTEST, min(len(w), LONGEST + 1))}
 
 
 def build_automaton(lexicon: dict[str, float], exceptions: tuple[str, ...] = EXCEPTIONS) -> ahocorasick.Automaton:
@@ -102,8 +102,7 @@ def fit_curve(density: np.ndarray, toxic: np.ndarray, n: np.ndarray, rounds: int
 
 
 def fit(
-    docs: DataFrame, labels: DataFrame, sample_rows: int = 60_000, min_docs: int = 8, min_ratio: float = 40.0,
-    max_candidates: int = 50_000,
+    docs: DataFrame, labels: DataFrame, sample_rows: int = 60_000, min_docs: int = 4, min_ratio: float = 40.0
 ) -> ToxicityModel:
     """Learn stems, weights and curve from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
@@ -136,7 +135,7 @@ def fit(
         return df.mapInPandas(count_stems(among), "stem string, docs long").groupBy("stem").agg(F.sum("docs").alias("docs"))
 
     common = counted(marked.where("toxic"), None).where((F.col("docs") >= min_docs) | (F.col("stem") == ""))
-    in_toxic = {r["stem"]: r["docs"] for r in common.orderBy(F.desc("docs"), "stem").limit(max_candidates).collect()}
+    in_toxic = {r["stem"]: r["docs"] for r in common.collect()}  # the sample bounds them
     in_clean = {r["stem"]: r["docs"] for r in counted(marked.where("not toxic"), set(in_toxic)).collect()}
     n_toxic, n_clean = in_toxic.pop("", 0), in_clean.pop("", 0)
     weights = {

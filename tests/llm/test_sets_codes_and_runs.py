@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from candela.llm import jaccard, mixing, queries, repetition, simhash, vector_codes
+from candela.llm import jaccard, mixing, queries, repetition, simhash, toxicity, vector_codes
 from candela.llm.words import WordReader
 
 
@@ -198,3 +198,15 @@ def test_first_of_each_group_judges_rows_by_their_own_text(spark):
     rows = [(1, texts[0]), (2, texts[0]), (2, texts[1]), (3, texts[2]), (3, texts[2]), (None, texts[0]), (4, texts[1])]
     kept = simhash.first_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, texts[0]), (1, texts[0]), (2, texts[1]), (3, texts[2])]
+
+
+def test_toxic_words_that_begin_like_clean_ones_are_told_apart(spark):
+    # Made-up words; each toxic one shares its first nine letters with a clean one.
+    clean = ["verkommenheit", "desgraciadamente", "malheureusement", "understandable"]
+    bad = ["verkommenster", "desgraciados", "malheureuxxx", "understandoid"]
+    rng = random.Random(2)
+    rows = [(i, " ".join(rng.choices("one two three four five".split(), k=20) + [(bad if i % 4 == 0 else clean)[i // 4 % 4]])) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(0, 400) if i % 3], "doc_id long, toxic int")
+    got = {r.doc_id: r.score for r in toxicity.score(docs, toxicity.fit(docs, labels)).collect()}
+    assert all((got[i] > 0.7) == (i % 4 == 0) for i in range(400))
