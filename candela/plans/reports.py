@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from candela.functions.numbers import rounded_quotient
+from candela.functions.trades import canonical_symbol
 from candela.operators import bars as B
 from candela.operators import reports as R
+from candela.operators.asof import nearest_in_time, resolve_ranges, summary_bars
+from candela.operators.ingest import validate_trades
+from candela.plans.intake import VALIDATE_TRADES_SQL
 from candela.sources.tables import TableSet
 
 # Report time arguments resolved by resolve_time_bounds: (range_id, from, to).
@@ -93,6 +99,39 @@ def latest_bars_per_symbol(spark: SparkSession, root: str, n: int = 20) -> DataF
     return R.latest_bars_per_symbol(t.read("bar_fact"), t.read("minute_dim"), n)
 
 
+def answer_report_requests(spark: SparkSession, root: str) -> DataFrame:
+    """A report request for every ledger job, from its bucket on for as many days as the day of the month; bounds and one bar each."""
+    t = TableSet(spark, root)
+    start = F.col("time_bucket")
+    requests = t.read("job_runs").select(
+        F.col("id").alias("request_id"), canonical_symbol("symbol").alias("symbol"), start.alias("start"),
+        (start + F.make_dt_interval(days=F.dayofmonth(start))).alias("end"),
+    )
+    facts = t.read("bar_fact").join(t.read("minute_dim").select("time_id", "ts"), "time_id")
+    bars = summary_bars(requests, facts)
+    answered = resolve_ranges(requests, t.read("minute_dim")).join(bars, "request_id", "left")
+    return answered.select(
+        "request_id", "symbol", "lo_ts", "hi_ts", F.coalesce("bars", F.lit(0)).cast("bigint").alias("bars"),
+        "open_price", "max_price", "min_price", "close_price", "total_volume", "trade_count",
+    )
+
+
+def check_trade_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Each accepted trade beside the last bar that its symbol had closed by then, and how far the price is from it."""
+    t = TableSet(spark, root)
+    facts = t.read("bar_fact").join(t.read("minute_dim").select("time_id", "ts"), "time_id")
+    closed = F.col("ts") + F.expr("INTERVAL 1 MINUTE")
+    bar = F.struct("ts", "time_id", "close_price")
+    trades = validate_trades(t.read("trade_msgs"))
+    found = nearest_in_time(trades, F.col("event_time"), facts, closed, bar, "bar", by=("symbol",))
+    price, close = ((F.col(c) * 10000).cast("decimal(18,0)") for c in ("price", "bar.close_price"))
+    off = rounded_quotient((price - close) * 1000000, close)
+    return found.select(
+        "msg_id", "event_id", "symbol", "event_time", "price", F.col("bar.ts").alias("bar_ts"), F.col("bar.close_price").alias("bar_close"),
+        (off.cast("decimal(28,0)") / 10000).cast("decimal(28,4)").alias("deviation_pct"),
+    )
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 _SYMBOL_DAYS_SQL = """
 select cast(ts as date) as day, symbol, arg_min(open_price, time_id) as open_price, arg_max(close_price, time_id) as close_price,
@@ -171,3 +210,23 @@ select symbol, rn, time_id, symbol || ':' || cast(time_id as varchar) as id, ts
 from (select f.*, m.ts, row_number() over (partition by symbol order by f.time_id desc) as rn
       from bar_fact f left join minute_dim m on f.time_id = m.time_id)
 where rn <= 20"""
+
+ANSWER_REPORT_REQUESTS_SQL = """
+with r as (select id as request_id, upper(symbol) as symbol, time_bucket as lo, time_bucket + to_days(cast(day(time_bucket) as integer)) as hi from job_runs),
+f as (select f.*, ts from bar_fact f join minute_dim using (time_id)),
+b as (select request_id, count(*) as bars, arg_min(open_price, time_id) as open_price, max(max_price) as max_price, min(min_price) as min_price,
+             arg_max(close_price, time_id) as close_price, cast(sum(total_volume) as bigint) as total_volume,
+             cast(sum(trade_count) as bigint) as trade_count
+      from r join f on f.symbol = r.symbol and f.ts between r.lo and r.hi group by 1)
+select r.request_id, r.symbol, (select min(ts) from minute_dim where ts >= r.lo) as lo_ts, (select max(ts) from minute_dim where ts <= r.hi) as hi_ts,
+       coalesce(bars, 0) as bars, open_price, max_price, min_price, close_price, total_volume, trade_count
+from r left join b using (request_id)"""
+
+CHECK_TRADE_PRICES_SQL = f"""
+with t as ({VALIDATE_TRADES_SQL}),
+f as (select symbol, ts, time_id, close_price, ts + interval 1 minute as closed from bar_fact join minute_dim using (time_id)),
+j as (select t.*, f.ts as bar_ts, f.close_price as bar_close from t asof left join f on t.symbol = f.symbol and t.event_time >= f.closed),
+n as (select *, cast((price - bar_close) * 10000 as hugeint) * 1000000 as num, cast(bar_close * 10000 as hugeint) as den from j)
+select msg_id, event_id, symbol, event_time, price, bar_ts, bar_close,
+       cast(cast(sign(num) * ((2 * abs(num) + den) // nullif(2 * den, 0)) as decimal(28,0)) * 0.0001 as decimal(28,4)) as deviation_pct
+from n"""

@@ -21,6 +21,8 @@ CASES = {
     "symbol_activity": (bars.symbol_activity, bars.SYMBOL_ACTIVITY_SQL),
     "daily_price_change": (reports.daily_price_change, reports.DAILY_PRICE_CHANGE_SQL),
     "sector_daily_report": (reports.sector_daily_report, reports.SECTOR_DAILY_REPORT_SQL),
+    "answer_report_requests": (reports.answer_report_requests, reports.ANSWER_REPORT_REQUESTS_SQL),
+    "check_trade_prices": (reports.check_trade_prices, reports.CHECK_TRADE_PRICES_SQL),
     "payload_fields": (intake.payload_fields, intake.PAYLOAD_FIELDS_SQL),
     "bar_avg_price": (bars.bar_avg_price, bars.BAR_AVG_PRICE_SQL),
     "hourly_bars": (bars.hourly_bars, bars.HOURLY_BARS_SQL),
