@@ -178,13 +178,15 @@ def to_raw_trades(msgs: DataFrame, now: Column | None = None) -> DataFrame:
     return latest_versions(acc, "msg_id", now)
 
 
-def latest_versions(trades: DataFrame, seq_col: str, now: Column | None = None) -> DataFrame:
-    """The newest version (largest ``seq_col``) of each event id, as raw rows."""
+# What orders the records of a topic: a correction may lie in another partition than what it corrects.
+ARRIVAL = ("broker_ts", "topic_partition", "msg_offset")
+
+
+def latest_versions(trades: DataFrame, seq_col: str, now: Column | None = None, order: tuple[str, ...] = ()) -> DataFrame:
+    """The newest version of each event id, as raw rows: that of the largest ``seq_col``, or the last by the columns ``order``, which are kept."""
     ts = now if now is not None else F.localtimestamp()
-    win = trades.groupBy("event_id").agg(
-        F.max_by(F.struct("symbol", "price", "volume", "event_time"), F.col(seq_col)).alias("v"),
-        F.max(seq_col).alias("seq"),
-    )
+    version = F.struct("symbol", "price", "volume", "event_time", F.col(seq_col).alias("seq"), *order)
+    win = trades.groupBy("event_id").agg(F.max_by(version, F.struct(*order) if order else F.col(seq_col)).alias("v"))
     return win.select(
         "event_id",
         "v.symbol",
@@ -192,21 +194,20 @@ def latest_versions(trades: DataFrame, seq_col: str, now: Column | None = None)
         "v.volume",
         "v.event_time",
         ts.cast("timestamp_ntz").alias("created_at"),
-        "seq",
+        "v.seq",
+        *[f"v.{c}" for c in order],
     )
 
 
-def merge_raw(raw: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge new raw rows into the raw layer by event id; the larger ``seq`` wins.
+def merge_raw(raw: DataFrame, updates: DataFrame, order: tuple[str, ...] = ("seq",)) -> DataFrame:
+    """Merge new raw rows into the raw layer by event id; the one that is last by ``order`` wins.
 
-    Stored rows whose id is not updated are kept unchanged.  Because the
-    larger arrival number wins, merging the same updates twice, or in any
-    order, gives the same table.
+    Stored rows whose id is not updated are kept unchanged; those without a
+    place in the order lose to any update.  Because the order decides, merging
+    the same updates twice, or in any order, gives the same table.
     """
-    old = raw.select("event_id", F.col("seq").alias("_old_seq"))
-    winners = updates.join(old, "event_id", "left").where(
-        F.col("_old_seq").isNull() | (F.col("seq") > F.col("_old_seq"))
-    ).drop("_old_seq")
+    old = raw.select("event_id", F.struct(*order).alias("_old"))
+    winners = updates.join(old, "event_id", "left").where(F.col("_old").isNull() | (F.struct(*order) > F.col("_old"))).drop("_old")
     kept = raw.join(winners.select("event_id"), "event_id", "left_anti")
     return kept.unionByName(winners.select(*raw.columns))
 
@@ -297,7 +298,8 @@ def messages_of_records(records: DataFrame) -> DataFrame:
     These are the columns Spark's topic source delivers, in a batch or a
     stream.  ``msg_id`` is made from partition and offset, so a record
     delivered twice has one id and ids rise with the offset; it holds offsets
-    below 2^44 and partitions below 2^19.
+    below 2^44 and partitions below 2^19.  It does not tell which of two
+    partitions' records came last; the columns ``ARRIVAL`` do.
     """
     partition, offset = F.col("partition").cast("int"), F.col("offset").cast("bigint")
     return records.select(

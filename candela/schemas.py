@@ -38,6 +38,12 @@ RAW_TRADES = _s(
     ("seq", T.LongType()),
 )
 
+# The raw layer fed by a topic: rows know the record they came from, null for those stored before.
+TOPIC_TRADES = T.StructType([
+    *RAW_TRADES.fields,
+    *_s(("broker_ts", T.TimestampType()), ("topic_partition", T.IntegerType()), ("msg_offset", T.LongType())).fields,
+])
+
 SYMBOLS = _s(
     ("symbol", T.StringType()),
     ("company_name", T.StringType()),
@@ -197,6 +203,7 @@ HOT_BARS = _s(
 TABLES: dict[str, T.StructType] = {
     "trade_msgs": TRADE_MSGS,
     "raw_trades": RAW_TRADES,
+    "topic_trades": TOPIC_TRADES,
     "symbols": SYMBOLS,
     "minute_dim": MINUTE_DIM,
     "bar_stage": BAR_STAGE,

@@ -31,12 +31,18 @@ from candela.sources.tables import conform, empty, read_written, write_table
 # Partition column of each maintained table, and how it derives from the row.
 PARTITIONS: dict[str, tuple[str, Callable[[], Column]]] = {
     "raw_trades": ("event_date", lambda: F.to_date("event_time")),
+    "topic_trades": ("event_date", lambda: F.to_date("event_time")),
     "bar_stage": ("bucket_date", lambda: F.to_date("time_bucket")),
     "bar_fact": ("bar_date", lambda: F.date_from_unix_date(F.floor(F.col("time_id") / MINUTES_PER_DAY).cast("int"))),
     "quarantine": ("bucket_date", lambda: F.to_date("time_bucket")),
 }
 # Order of the rows within a day.
-SORTED_BY = {"raw_trades": ("symbol", "event_time"), "bar_stage": ("symbol", "time_bucket"), "bar_fact": ("symbol", "time_id")}
+SORTED_BY = {
+    "raw_trades": ("symbol", "event_time"),
+    "topic_trades": ("symbol", "event_time"),
+    "bar_stage": ("symbol", "time_bucket"),
+    "bar_fact": ("symbol", "time_id"),
+}
 # Tables small by construction (one row per calendar minute or per listed
 # symbol), rewritten whole when they change.
 WHOLE_TABLES = ("minute_dim", "symbols", "hot_bars")

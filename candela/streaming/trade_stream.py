@@ -63,12 +63,24 @@ def read_topic_stream(spark: SparkSession, servers: str, topic: str) -> DataFram
 
 @dataclass
 class TradeStreamJob:
-    """A restartable streaming job maintaining tables in a :class:`TableStore`."""
+    """A restartable streaming job maintaining tables in a :class:`TableStore`.
+
+    Of several versions of a trade the one with the largest ``msg_id`` wins.
+    Messages of a topic have no such number across partitions.  With
+    ``from_topic`` the raw layer is the table ``topic_trades``, and the record
+    that arrived last wins, also over any trade stored before.
+    """
 
     spark: SparkSession
     store: TableStore
     steps: tuple[str, ...] = STEPS
     hot_rows: int = 20
+    from_topic: bool = False
+
+    @property
+    def raw(self) -> str:
+        """Name of the raw layer's table."""
+        return "topic_trades" if self.from_topic else "raw_trades"
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch; safe to run again for the same batch id."""
@@ -85,28 +97,29 @@ class TradeStreamJob:
             st.append_batch("trade_msgs", msgs, batch_id)
         if not ({"rejects", "counts", "raw", "bars"} & set(steps)):
             return
-        view = checkpointed(I.intake_view(msgs))
+        order = I.ARRIVAL if self.from_topic else ()
+        view = checkpointed(I.intake_view(msgs, keep=("msg_id", "msg_key", *order)))
         if "rejects" in steps:
             st.append_batch("rejected_messages", I.rejects_from_view(view), batch_id)
         if "counts" in steps:
             st.append_batch("intake_counts", I.counts_from_view(view), batch_id)
         if not ({"raw", "bars"} & set(steps)):
             return
-        acc = I.accepted_from_view(view)
+        acc = I.accepted_from_view(view, keep=("msg_id", *order))
         # Stored versions of the batch's ids, found once: they name the buckets
         # a correction leaves and the raw partitions the merge rewrites.
-        stored = checkpointed(I.stored_versions(acc, st.read("raw_trades")))
+        stored = checkpointed(I.stored_versions(acc, st.read(self.raw)))
         earlier = st.read_batch("rebuild_requests", batch_id).select("symbol", "time_bucket")
         touched = I.touched_buckets_of(acc, stored).unionByName(earlier).distinct()
         st.append_batch("rebuild_requests", B.rebuild_requests(touched, F.lit(batch_id)), batch_id)
         requests = st.read_batch("rebuild_requests", batch_id).select("symbol", "time_bucket")
 
-        new_rows = I.latest_versions(acc, "msg_id")
+        new_rows = I.latest_versions(acc, "msg_id", order=order)
         raw_dates = new_rows.select(F.to_date("event_time").alias("d")).unionByName(
             stored.select(F.to_date("event_time").alias("d"))
         ).distinct()
-        merged = I.merge_raw(st.read_partitions("raw_trades", raw_dates), new_rows)
-        st.replace_partitions("raw_trades", merged, raw_dates)
+        merged = I.merge_raw(st.read_partitions(self.raw, raw_dates), new_rows, order or ("seq",))
+        st.replace_partitions(self.raw, merged, raw_dates)
         if "bars" not in steps:
             return
         res = self.rebuild(requests)
@@ -130,7 +143,7 @@ class TradeStreamJob:
         st = self.store
         dates = requests.select(F.to_date("time_bucket").alias("d")).distinct()
         wh = Warehouse(
-            raw=st.read_partitions("raw_trades", dates),
+            raw=st.read_partitions(self.raw, dates),
             stage=st.read_partitions("bar_stage", dates),
             fact=st.read_partitions("bar_fact", dates),
             dim=st.read_partitions("minute_dim", dates),
@@ -153,7 +166,7 @@ class TradeStreamJob:
 
     def outcomes(self) -> DataFrame:
         """What became of every (symbol, minute) that has a trade: loaded, or quarantined with a reason."""
-        trades = B.trades_of_raw(self.store.read("raw_trades"))
+        trades = B.trades_of_raw(self.store.read(self.raw))
         minutes = trades.groupBy("symbol", minute_start("event_time").alias("time_bucket")).agg(
             F.count(F.lit(1)).alias("trade_count"), F.try_sum("volume").alias("total_volume")
         )
@@ -179,7 +192,7 @@ class TradeStreamJob:
         waiting = checkpointed((waiting if more is None else waiting.unionByName(more)).distinct())
         unknown = waiting.join(st.read("symbols").select("symbol"), "symbol", "left_anti")
         dates = unknown.select(F.to_date("time_bucket").alias("d")).distinct()
-        traded = B.minute_buckets(B.trades_of_raw(st.read_partitions("raw_trades", dates)))
+        traded = B.minute_buckets(B.trades_of_raw(st.read_partitions(self.raw, dates)))
         held = unknown.join(traded, ["symbol", "time_bucket"], "left_semi")
         released = checkpointed(waiting.join(held, ["symbol", "time_bucket"], "left_anti"))
         known = released.join(st.read("symbols").select("symbol"), "symbol", "left_semi")
