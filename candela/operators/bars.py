@@ -189,13 +189,15 @@ def trades_for_buckets(trades: DataFrame, buckets: DataFrame) -> DataFrame:
     """All trades of the named (symbol, time_bucket) buckets, once each.
 
     A semi-join: a trade appears once however many requests name its bucket.
-    Trades before the first or after the last requested minute are dropped
-    before the join, so they are never shuffled.
+    The first and last requested minute bound the scan, and trades of days
+    without a request are dropped before the join, so they are never shuffled.
     """
     first = buckets.agg(F.min("time_bucket")).scalar()
     last = buckets.agg(F.max("time_bucket")).scalar()
     asked = (F.col("event_time") >= first) & (F.col("event_time") < last + F.expr("INTERVAL 1 MINUTE"))
-    t = trades.where(asked).withColumn("time_bucket", minute_start("event_time"))
+    days = buckets.select(F.to_date("time_bucket").alias("_day")).distinct()  # bounded by the calendar
+    t = trades.where(asked).join(F.broadcast(days), F.to_date("event_time") == F.col("_day"), "left_semi")
+    t = t.withColumn("time_bucket", minute_start("event_time"))
     b = buckets.select("symbol", "time_bucket").distinct()
     return t.join(b, ["symbol", "time_bucket"], "left_semi").select(
         "event_id", "symbol", "price", "volume", "event_time", "time_bucket"

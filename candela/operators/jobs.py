@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from candela.functions.numbers import round_half_up
 from candela.functions.timecols import minute_start
+from candela.operators.reports import page_of
 from candela.operators.warehouse import orphan_buckets
 from candela.schemas import JOB_TYPE_STAGING
 
@@ -148,9 +149,7 @@ def find_job(runs: DataFrame, job_ids: DataFrame) -> DataFrame:
 def list_jobs(runs: DataFrame, status: str | None = None, page: int = 0, size: int = 20) -> DataFrame:
     """A page of ledger rows, newest created_at first, ties by job_id."""
     r = runs if status is None else runs.where(F.col("status") == status)
-    order = [F.desc("created_at"), F.asc("job_id")]
-    top = r.orderBy(*order).offset(page * size).limit(size)
-    return top.withColumn("rn", (F.row_number().over(Window.orderBy(*order)) + page * size).cast("bigint"))
+    return page_of(r, [F.desc("created_at"), F.asc("job_id")], F.to_date("created_at"), page, size)
 
 
 def replay_candidates(runs: DataFrame, k: int = 10) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candela.functions.numbers import rounded_quotient
-from candela.functions.timecols import minute_start, time_id
+from candela.functions.timecols import MINUTES_PER_DAY, minute_start, time_id
 from candela.functions.trades import canonical_symbol
 
 REPORT_COLUMNS = (
@@ -102,13 +102,29 @@ def filter_bars(
     return rows
 
 
-def page_of(rows: DataFrame, order: Sequence[Column], page: int, size: int) -> DataFrame:
-    """Zero-based page of ``size`` rows under a total order, with 1-based position ``rn``."""
+# Up to this many rows before a page are kept by every task that looks for it; beyond, days are counted first.
+SHALLOW = 10_000
+
+
+def page_of(rows: DataFrame, order: Sequence[Column], day: Column, page: int, size: int) -> DataFrame:
+    """Zero-based page of ``size`` rows under a total order, with 1-based position ``rn``.
+
+    ``order`` starts with the newest ``day``.  For a deep page the rows of each
+    day are counted, and only the days that the page lies on are sorted.
+    """
     if page < 0 or size <= 0:
         raise ValueError("page must be >= 0 and size > 0")
-    top = rows.orderBy(*order).offset(page * size).limit(size)
-    w = Window.orderBy(*order)
-    return top.withColumn("rn", (F.row_number().over(w) + page * size).cast("bigint"))
+    before, upto = page * size, (page + 1) * size
+    if upto <= SHALLOW:
+        top = rows.orderBy(*order).offset(before).limit(size)
+        return top.withColumn("rn", (F.row_number().over(Window.orderBy(*order)) + before).cast("bigint"))
+    newer = Window.orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)  # one row per calendar day
+    days = rows.groupBy(day.alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
+    days = days.select("_day", "_n", F.coalesce(F.sum("_n").over(newer), F.lit(0)).alias("_before"))
+    days = days.where((F.col("_before") < upto) & (F.col("_before") + F.col("_n") > before))
+    place = F.col("_before") + F.row_number().over(Window.partitionBy("_day").orderBy(*order))
+    placed = rows.join(F.broadcast(days), day.eqNullSafe(F.col("_day"))).withColumn("rn", place.cast("bigint"))
+    return placed.where(F.col("rn").between(before + 1, upto)).select(*rows.columns, "rn")
 
 
 def query_bars(
@@ -129,7 +145,8 @@ def query_bars(
     """
     rows = filter_bars(fact, dim, symbol, start, end, min_price, max_price)
     total = rows.agg(F.count(F.lit(1))).scalar()
-    p = page_of(rows, [F.desc("time_id"), F.asc("symbol")], page, size)
+    day = F.floor(F.col("time_id") / MINUTES_PER_DAY)
+    p = page_of(rows, [F.desc("time_id"), F.asc("symbol")], day, page, size)
     return p.select("rn", *REPORT_COLUMNS, total.alias("total"))
 
 

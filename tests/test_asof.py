@@ -1,11 +1,13 @@
-"""As-of lookups against pairing all rows, on small rows made up for the test."""
+"""As-of lookups and deep pages against plain Python, on small rows made up for the test."""
 
 import datetime as dt
 import random
 
 from pyspark.sql import functions as F
 
+from candela.operators import reports
 from candela.operators.asof import nearest_in_time, resolve_ranges
+from candela.operators.jobs import list_jobs
 
 START = dt.datetime(2026, 3, 1)
 
@@ -36,3 +38,17 @@ def test_ranges_outside_the_known_minutes_stay_open(spark):
     rows = [(1, day(0), day(9)), (2, day(2), day(4)), (3, day(6), day(9)), (4, day(1), day(1)), (5, day(-3), day(0))]
     got = {r.id: (r.lo_ts, r.hi_ts) for r in resolve_ranges(spark.createDataFrame(rows, "id int, start timestamp_ntz, end timestamp_ntz"), dim).collect()}
     assert got == {1: (day(1), day(5)), 2: (day(5), day(1)), 3: (None, day(5)), 4: (day(1), day(1)), 5: (day(1), None)}
+
+
+def test_deep_pages_continue_shallow_ones(spark, monkeypatch):
+    rng = random.Random(3)
+    rows = [(i, START + dt.timedelta(minutes=rng.randrange(6 * 1440)) if i % 50 else None) for i in range(500)]
+    df = spark.createDataFrame(rows, "job_id int, created_at timestamp_ntz").withColumn("status", F.lit("SUCCESS")).repartition(3)
+    want = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or START).timestamp(), r[0]))
+    for limit in (10_000, 0):
+        monkeypatch.setattr(reports, "SHALLOW", limit)
+        for page in (0, 3, 6, 7, 8):
+            got = sorted(list_jobs(df, "SUCCESS", page, 70).collect(), key=lambda r: r.rn)
+            assert [(r.rn, r.job_id) for r in got] == [(n + 1, r[0]) for n, r in enumerate(want)][page * 70 : page * 70 + 70]
+    plan = list_jobs(df, None, 5, 70)._jdf.queryExecution().optimizedPlan().toString()
+    assert "GlobalLimit" not in plan
