@@ -7,6 +7,7 @@ import json
 from decimal import Decimal
 
 from candela import schemas
+from candela.functions import trades as TR
 from candela.operators import ingest as I
 from candela.plans import intake
 
@@ -33,24 +34,21 @@ def reasons(spark, payloads):
     return [r.reason for r in df.orderBy("msg_id").collect()]
 
 
-def test_each_rule_rejects_its_field(spark):
-    payloads = [
-        trade(),
-        trade(event_id=""),
-        trade(price=-10.00),
-        trade(volume=0),
-        trade(symbol="TOOLONGSYMBOL"),
-        trade(price=99999999.00),
-        trade(price=_MISSING),
-        "this is not json",
-        trade(symbol="\t"),
-        trade(event_id="x" * 37),
-        trade(price=9999999.9999),
-        trade(price=10000000),
-    ]
-    assert reasons(spark, payloads) == [
-        None, "eventId", "price", "volume", "symbol", "price", "price", "payload", "symbol", "eventId", None, "price",
+def test_fields_are_accepted_up_to_their_limits(spark):
+    ids, symbols, most = TR.MAX_EVENT_ID_LENGTH, TR.MAX_SYMBOL_LENGTH, Decimal(TR.MAX_PRICE)
+    step = Decimal("0.0001")
+    # Field, values just inside its rule, values just outside.
+    limits = [
+        ("event_id", ["i", "i" * ids], [" ", "\n\t", "i" * (ids + 1)]),
+        ("symbol", ["s", "s" * symbols], ["  ", "\r", "s" * (symbols + 1)]),
+        ("price", [str(step), str(most)], ["0", str(-step), str(most + step), None, "ten"]),
+        ("volume", [1, 2**63 - 1], [0, -1, 2**63, None, "1.0"]),
     ]
+    names = {"event_id": "eventId"}
+    cases = [(trade(**{f: v}), None) for f, good, _ in limits for v in good]
+    cases += [(trade(**{f: v}), names.get(f, f)) for f, _, bad in limits for v in bad]
+    cases += [(trade(**{f: _MISSING}), names.get(f, f)) for f, _, _ in limits]
+    assert reasons(spark, [payload for payload, _ in cases]) == [reason for _, reason in cases]
 
 
 def test_strict_iso_times(spark):
