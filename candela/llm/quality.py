@@ -165,5 +165,8 @@ def grade(docs: DataFrame, model: OrdinalModel, good: int) -> DataFrame:
 
 def select_good(docs: DataFrame, ratings: DataFrame, good: int = 1, least: float = 0.5) -> DataFrame:
     """The rows of ``docs`` whose chance of grade ``good`` or better is at least ``least``, columns as they are."""
-    graded = grade(docs, fit(docs, ratings), good)
-    return graded.where(F.coalesce(F.col("p_good") >= least, F.lit(True))).select(docs.columns)
+    # Columns of the caller that have the names of the grades are set aside.
+    aside = {c: f"__own_{c}" for c in ("expected_grade", "p_good") if c in docs.columns}
+    graded = grade(docs.withColumnsRenamed(aside), fit(docs, ratings), good)
+    kept = graded.where(F.coalesce(F.col("p_good") >= least, F.lit(True)))
+    return kept.select(*[F.col(aside.get(c, c)).alias(c) for c in docs.columns])

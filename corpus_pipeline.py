@@ -6,7 +6,10 @@ returns the mix.  Every stage's result is written as Parquet and read back, so
 a lost executor repeats at most one stage.
 
     from corpus_pipeline import run
+    spark.conf.set("candela.pseudonym.key", secret)
     run(spark, "/data/corpus").write.parquet("/data/mix")
+
+Without a secret key of your own, whoever has this code can turn pseudonyms back.
 """
 
 from __future__ import annotations
@@ -36,8 +39,8 @@ def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in place of personal data and secrets."""
-    return pii.replace_personal_data(docs, PSEUDONYM_KEY)
+    """Put pseudonyms in place of personal data and secrets, made with the key that the session's setting names."""
+    return pii.replace_personal_data(docs, spark.conf.get("candela.pseudonym.key", PSEUDONYM_KEY))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

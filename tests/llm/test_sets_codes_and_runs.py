@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from candela.llm import jaccard, mixing, queries, repetition, simhash, toxicity, vector_codes
+import corpus_pipeline
+from candela.llm import jaccard, mixing, quality, queries, repetition, simhash, toxicity, vector_codes
 from candela.llm.words import WordReader
 
 
@@ -210,3 +211,21 @@ def test_toxic_words_that_begin_like_clean_ones_are_told_apart(spark):
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(0, 400) if i % 3], "doc_id long, toxic int")
     got = {r.doc_id: r.score for r in toxicity.score(docs, toxicity.fit(docs, labels)).collect()}
     assert all((got[i] > 0.7) == (i % 4 == 0) for i in range(400))
+
+
+def test_selection_keeps_columns_named_like_its_grades(spark):
+    rows = [(i, "good words here" if i % 2 else "bad junk 1 2 3", "mine", str(i)) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, p_good string, expected_grade string")
+    kept = quality.select_good(docs, docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("grade")))
+    assert kept.schema == docs.schema
+    assert sorted(map(tuple, kept.collect())) == sorted(r for r in rows if r[0] % 2)
+
+
+def test_the_pipeline_takes_a_secret_key(spark):
+    docs = spark.createDataFrame([(1, "Write to jane.doe@example.org or call +1 415 555 0134.", "en", "s", 54)], "doc_id long, text string, lang string, source string, n_chars long")
+    plain = corpus_pipeline.hide_personal_data(spark, docs, "").first().text
+    spark.conf.set("candela.pseudonym.key", "a key made up for the test")
+    try:
+        assert plain != docs.first().text != corpus_pipeline.hide_personal_data(spark, docs, "").first().text != plain
+    finally:
+        spark.conf.unset("candela.pseudonym.key")
