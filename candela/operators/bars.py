@@ -105,9 +105,10 @@ def symbol_activity(trades: DataFrame, late_after: str = "1 hour") -> DataFrame:
     )
 
 
-def bars_as_facts(bars: DataFrame) -> DataFrame:
-    """Minute bars in the fact table's shape, keyed by (symbol, time_id)."""
+def bars_as_facts(bars: DataFrame, *keep: str) -> DataFrame:
+    """Minute bars in the fact table's shape, keyed by (symbol, time_id), with the columns in ``keep``."""
     return bars.select(
+        *keep,
         "symbol",
         time_id("time_bucket").alias("time_id"),
         "avg_price",

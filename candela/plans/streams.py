@@ -14,6 +14,7 @@ from candela import session as S
 from candela.operators.reports import latest_bars_per_symbol
 from candela.sources.store import TableStore
 from candela.sources.tables import TableSet
+from candela.streaming.change_feed import FactFeed
 from candela.streaming.trade_stream import TradeStreamJob, intake_totals, load_starting_state
 
 WAREHOUSE_TABLES = ("raw_trades", "bar_stage", "bar_fact", "minute_dim", "symbols")
@@ -78,3 +79,16 @@ def refresh_latest_bars(spark: SparkSession, root: str) -> DataFrame:
     """The newest-twenty-per-symbol table kept current by the streaming pipeline."""
     store = run_stream_job(spark, root, "refresh_latest_bars", ("rejects", "raw", "bars", "hot"), WAREHOUSE_TABLES).store
     return store.read("hot_bars")
+
+
+def fact_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of the fact table, per day of messages, as published for downstream copies."""
+    run = S.new_run_dir(spark, "fact_change_feed")
+    store = TableStore(spark, f"{run}/tables")
+    t = TableSet(spark, root)
+    load_starting_state(store, {n: t.read(n) for n in WAREHOUSE_TABLES})
+    feed = FactFeed(TradeStreamJob(spark, store, ("raw", "bars")))
+    for _ in range(2):
+        feed.land(_message_files(root), f"{run}/checkpoint")
+        feed.publish()
+    return feed.read()

@@ -87,6 +87,14 @@ BAR_FACT = _s(
     ("created_at", NTZ),
 )
 
+# Changes of the fact table: its measures before or after, per day, fact and kind of change.
+FACT_CHANGES = T.StructType([
+    T.StructField("day", T.DateType()),
+    *BAR_FACT.fields[:2],
+    T.StructField("change_type", T.StringType()),
+    *BAR_FACT.fields[2:-1],
+])
+
 JOB_RUNS = _s(
     ("id", T.LongType()),
     ("job_id", T.StringType()),

@@ -100,14 +100,22 @@ class TableStore:
         p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _names(self, path: str) -> list[str]:
+    def names(self, path: str) -> list[str]:
         """Names in a folder; none if it is missing."""
         p, fs = self._files(path)
         return [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
 
+    def move(self, part: str, final: str) -> None:
+        """Give a complete file or folder its name; fails if the name is taken."""
+        source, fs = self._files(part)
+        target, _ = self._files(final)
+        fs.mkdirs(target.getParent())
+        if fs.exists(target) or not fs.rename(source, target):
+            raise RuntimeError(f"another job has written {final}")
+
     def versions(self, name: str) -> list[int]:
         """Numbers of the versions of a table, oldest first."""
-        return sorted(int(n) for n in self._names(f"{self.path(name)}/commits") if n.isdecimal())
+        return sorted(int(n) for n in self.names(f"{self.path(name)}/commits") if n.isdecimal())
 
     def _folders(self, name: str, version: int | None = None) -> dict[str, str]:
         """Folder written for each day of a table, or for all of it under an empty name."""
@@ -124,13 +132,12 @@ class TableStore:
     def _commit(self, name: str, folders: dict[str, str]) -> None:
         """Add a version.  Its file gets its name once it is complete; a second writer of the same number fails."""
         number = max(self.versions(name), default=-1) + 1
-        part, fs = self._files(f"{self.path(name)}/commits/_{uuid.uuid4().hex}")
+        commits = f"{self.path(name)}/commits"
+        part, fs = self._files(f"{commits}/_{uuid.uuid4().hex}")
         out = fs.create(part, False)
         out.write(bytearray(json.dumps(folders), "utf-8"))
         out.close()
-        final, _ = self._files(f"{self.path(name)}/commits/{number}")
-        if fs.exists(final) or not fs.rename(part, final):
-            raise RuntimeError(f"another job has written version {number} of {name}")
+        self.move(part.toString(), f"{commits}/{number}")
 
     def _write(self, name: str, df: DataFrame, kept: dict[str, str]) -> None:
         """Write rows to a new folder and commit them together with the ``kept`` folders of other days."""
@@ -138,7 +145,7 @@ class TableStore:
         path = f"{self.path(name)}/data/{folder}"
         if name in PARTITIONS:
             dealt_by_day(conform(df, name), name).write.partitionBy(PARTITIONS[name][0]).parquet(path)
-            written = [n for n in self._names(path) if "=" in n]
+            written = [n for n in self.names(path) if "=" in n]
         else:
             conform(df, name).write.parquet(path)
             written = [""]
@@ -199,16 +206,17 @@ class TableStore:
     def unused_folders(self, name: str, keep: int = 10) -> list[str]:
         """Folders that the last ``keep`` versions of a table don't need, for whoever tidies up; nothing is removed here."""
         used = {folder for v in self.versions(name)[-keep:] for folder in self._folders(name, v).values()}
-        return [f"{self.path(name)}/data/{n}" for n in self._names(f"{self.path(name)}/data") if n not in used]
+        return [f"{self.path(name)}/data/{n}" for n in self.names(f"{self.path(name)}/data") if n not in used]
 
     def append_batch(self, name: str, rows: DataFrame, batch_id: int) -> None:
         """Write one batch's rows of an append-style table, replacing any earlier try."""
         out = conform(rows, name).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.path(name))
 
-    def read_batches(self, name: str) -> DataFrame:
-        """All rows of a table, over all batches."""
-        return self.read(name)
+    def read_batches(self, name: str, *keep: str) -> DataFrame:
+        """All rows of a table, over all batches; ``keep`` may name ``batch_id``, for tables written batch by batch."""
+        rows = self._scan(name) if keep else None
+        return self.read(name) if rows is None else rows.select(*schemas.TABLES[name].names, *keep)
 
     def read_batch(self, name: str, batch_id: int) -> DataFrame:
         """One batch of an append-style table (partition pruned by batch id)."""

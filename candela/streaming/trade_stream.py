@@ -87,11 +87,12 @@ class TradeStreamJob:
         once = batch.dropDuplicates(["msg_id"]).persist(StorageLevel.MEMORY_AND_DISK)
         msgs = self.store.new_messages(once, batch_id)
         try:
-            self._apply(msgs, batch_id)
+            self.apply(msgs, batch_id)
         finally:
             once.unpersist()
 
-    def _apply(self, msgs: DataFrame, batch_id: int) -> None:
+    def apply(self, msgs: DataFrame, batch_id: int) -> None:
+        """Apply distinct messages to the tables; doing it again under the same id changes nothing more."""
         st, steps = self.store, self.steps
         if "messages" in steps:
             st.append_batch("trade_msgs", msgs, batch_id)
