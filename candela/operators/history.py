@@ -132,3 +132,34 @@ def bar_revisions(accepted: DataFrame, raw: DataFrame, final: DataFrame) -> Data
         "symbol", "time_bucket", status.alias("status"),
         *[F.col(f"_{side}.{source}").alias(f"{side}_{name}") for name, source in columns.items() for side in ("first", "last")],
     )
+
+
+def trace_trades(checked: DataFrame, raw: DataFrame, fact: DataFrame, symbols: DataFrame) -> DataFrame:
+    """What became of every event id that a message or the raw layer holds.
+
+    ``checked`` has ``msg_id``, ``event_id`` and the reject ``reason`` of each
+    message; the other tables are as the messages left them.  A trade that was
+    never stored is ``rejected``, one of an unlisted symbol ``held``, one whose
+    minute has a fact ``loaded``, any other ``stored``.
+    """
+    sent = checked.where(F.col("event_id").isNotNull()).dropDuplicates(["msg_id"]).groupBy("event_id").agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if(F.col("reason").isNull()).alias("accepted"), F.max_by("reason", "msg_id").alias("_reason")
+    )
+    kept = B.trades_of_raw(raw).select("event_id", "symbol", minute_start("event_time").alias("time_bucket"), time_id("event_time").alias("time_id"))
+    kept = kept.join(symbols.select("symbol", F.lit(True).alias("_listed")), "symbol", "left")
+    kept = kept.join(fact.select("symbol", "time_id", F.lit(True).alias("_loaded")), ["symbol", "time_id"], "left")
+    outcome = (
+        F.when(F.col("time_bucket").isNull(), F.lit("rejected"))
+        .when(F.col("_listed").isNull(), F.lit("held"))
+        .when(F.col("_loaded").isNotNull(), F.lit("loaded"))
+        .otherwise(F.lit("stored"))
+    )
+    return sent.join(kept, "event_id", "full").select(
+        "event_id",
+        F.coalesce("messages", F.lit(0)).cast("bigint").alias("messages"),
+        F.coalesce("accepted", F.lit(0)).cast("bigint").alias("accepted"),
+        "symbol",
+        "time_bucket",
+        outcome.alias("outcome"),
+        F.when(F.col("time_bucket").isNull(), F.col("_reason")).alias("reason"),
+    )

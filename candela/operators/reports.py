@@ -236,3 +236,24 @@ def sector_daily_report(fact: DataFrame, dim: DataFrame, symbols: DataFrame) ->
         F.count_if(F.col("close_price") < F.col("open_price")).alias("falling"),
         F.count_if(F.col("close_price") == F.col("open_price")).alias("unchanged"),
     )
+
+
+def continuous_bars(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """Fact bars without holes: minutes without a trade repeat the close before them, with no volume.
+
+    A symbol's day runs from its first fact to the day's last known minute, so
+    no task orders more than one day of one symbol.
+    """
+    minutes = dim.select("time_id", F.col("ts").alias("timestamp"), F.to_date("ts").alias("_day"))
+    facts = fact.join(minutes.select("time_id", "_day"), "time_id")
+    starts = facts.groupBy("symbol", "_day").agg(F.min("time_id").alias("_first"))
+    grid = starts.join(minutes, "_day").where(F.col("time_id") >= F.col("_first"))
+    rows = grid.join(facts.drop("_day"), ["symbol", "time_id"], "left")
+    before = Window.partitionBy("symbol", "_day").orderBy("time_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("_close", F.last("close_price", ignorenulls=True).over(before))
+    return rows.select(
+        "symbol", "time_id", "timestamp",
+        *[F.coalesce(c, "_close").alias(c) for c in ("open_price", "max_price", "min_price", "close_price")],
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("total_volume", "trade_count")],
+        F.col("trade_count").isNull().alias("filled"),
+    )

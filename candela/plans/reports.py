@@ -132,6 +132,12 @@ def check_trade_prices(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def continuous_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Minute bars for charts and models, in which quiet minutes carry the last close forward."""
+    t = TableSet(spark, root)
+    return R.continuous_bars(t.read("bar_fact"), t.read("minute_dim"))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 _SYMBOL_DAYS_SQL = """
 select cast(ts as date) as day, symbol, arg_min(open_price, time_id) as open_price, arg_max(close_price, time_id) as close_price,
@@ -230,3 +236,14 @@ n as (select *, cast((price - bar_close) * 10000 as hugeint) * 1000000 as num, c
 select msg_id, event_id, symbol, event_time, price, bar_ts, bar_close,
        cast(cast(sign(num) * ((2 * abs(num) + den) // nullif(2 * den, 0)) as decimal(28,0)) * 0.0001 as decimal(28,4)) as deviation_pct
 from n"""
+
+CONTINUOUS_BARS_SQL = """
+with f as (select f.*, cast(m.ts as date) as day from bar_fact f join minute_dim m using (time_id)),
+g as (select d.symbol, d.day, m.time_id, m.ts
+      from (select symbol, day, min(time_id) as first_id from f group by 1, 2) d
+      join minute_dim m on cast(m.ts as date) = d.day and m.time_id >= d.first_id),
+c as (select g.symbol, g.time_id, g.ts, f.trade_count as n, f.total_volume as v, f.open_price as o, f.max_price as h, f.min_price as l,
+             last_value(f.close_price ignore nulls) over (partition by g.symbol, g.day order by g.time_id) as c
+      from g left join f on f.symbol = g.symbol and f.time_id = g.time_id)
+select symbol, time_id, ts as timestamp, coalesce(o, c) as open_price, coalesce(h, c) as max_price, coalesce(l, c) as min_price,
+       c as close_price, coalesce(v, 0) as total_volume, coalesce(n, 0) as trade_count, n is null as filled from c"""

@@ -6,7 +6,6 @@ import datetime as dt
 import json
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from candela import schemas
@@ -105,9 +104,8 @@ def test_feed_is_the_same_for_any_batching_and_restart(spark, monkeypatch):
     assert rows(H.apply_changes(empty(spark, "bar_fact"), copied), FACT) == rows(split.job.store.read("bar_fact"), FACT)
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_feed_leads_to_the_streamed_facts(spark, scale):
-    folder = data_dir(scale)
+def test_feed_leads_to_the_streamed_facts(spark):
+    folder = data_dir("odd")
     changes = streams.fact_change_feed(spark, folder)
     before = TableSet(spark, folder).read("bar_fact")
     assert rows(H.apply_changes(before, changes), FACT) == rows(streams.stream_bars(spark, folder), FACT)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from candela.plans import bars, intake, jobs, monitoring, reports, warehouse
+from candela.plans import bars, history, intake, jobs, monitoring, reports, warehouse
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
@@ -23,6 +23,9 @@ CASES = {
     "sector_daily_report": (reports.sector_daily_report, reports.SECTOR_DAILY_REPORT_SQL),
     "answer_report_requests": (reports.answer_report_requests, reports.ANSWER_REPORT_REQUESTS_SQL),
     "check_trade_prices": (reports.check_trade_prices, reports.CHECK_TRADE_PRICES_SQL),
+    "continuous_bars": (reports.continuous_bars, reports.CONTINUOUS_BARS_SQL),
+    "bar_revisions": (history.bar_revisions, history.BAR_REVISIONS_SQL),
+    "trace_trades": (history.trace_trades, history.TRACE_TRADES_SQL),
     "payload_fields": (intake.payload_fields, intake.PAYLOAD_FIELDS_SQL),
     "bar_avg_price": (bars.bar_avg_price, bars.BAR_AVG_PRICE_SQL),
     "hourly_bars": (bars.hourly_bars, bars.HOURLY_BARS_SQL),
