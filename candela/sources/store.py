@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from candela import schemas
 from candela.functions.timecols import MINUTES_PER_DAY
+from candela.sources.id_index import IdIndex
 from candela.sources.tables import conform, empty, read_written, write_table
 
 # Partition column of each maintained table, and how it derives from the row.
@@ -117,8 +118,8 @@ class TableStore:
         """Numbers of the versions of a table, oldest first."""
         return sorted(int(n) for n in self.names(f"{self.path(name)}/commits") if n.isdecimal())
 
-    def _folders(self, name: str, version: int | None = None) -> dict[str, str]:
-        """Folder written for each day of a table, or for all of it under an empty name."""
+    def parts(self, name: str, version: int | None = None) -> dict:
+        """What the commit of a version names: the folder written for each day of a table, or for all of it under an empty name."""
         known = self.versions(name)
         if version is None and not known:
             return {}
@@ -129,7 +130,7 @@ class TableStore:
         finally:
             stream.close()
 
-    def _commit(self, name: str, folders: dict[str, str]) -> None:
+    def commit(self, name: str, folders: dict) -> None:
         """Add a version.  Its file gets its name once it is complete; a second writer of the same number fails."""
         number = max(self.versions(name), default=-1) + 1
         commits = f"{self.path(name)}/commits"
@@ -139,9 +140,14 @@ class TableStore:
         out.close()
         self.move(part.toString(), f"{commits}/{number}")
 
+    @staticmethod
+    def new_part() -> str:
+        """Name of a new folder for one write."""
+        return f"write=w{uuid.uuid4().hex}"
+
     def _write(self, name: str, df: DataFrame, kept: dict[str, str]) -> None:
         """Write rows to a new folder and commit them together with the ``kept`` folders of other days."""
-        folder = f"write=w{uuid.uuid4().hex}"
+        folder = self.new_part()
         path = f"{self.path(name)}/data/{folder}"
         if name in PARTITIONS:
             dealt_by_day(conform(df, name), name).write.partitionBy(PARTITIONS[name][0]).parquet(path)
@@ -149,7 +155,7 @@ class TableStore:
         else:
             conform(df, name).write.parquet(path)
             written = [""]
-        self._commit(name, kept | dict.fromkeys(written, folder))
+        self.commit(name, kept | dict.fromkeys(written, folder))
 
     def exists(self, name: str) -> bool:
         """Whether a table has been written (a file-system lookup, no schema inference)."""
@@ -167,7 +173,7 @@ class TableStore:
             full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType(), True)])
             return self.spark.read.schema(full).parquet(self.path(name))
         data = f"{self.path(name)}/data"
-        paths = [f"{data}/{folder}/{day}".rstrip("/") for day, folder in sorted(self._folders(name, version).items())]
+        paths = [f"{data}/{folder}/{day}".rstrip("/") for day, folder in sorted(self.parts(name, version).items())]
         if not paths:
             return None
         extra = [T.StructField(PARTITIONS[name][0], T.DateType(), True)] if name in PARTITIONS else []
@@ -186,14 +192,24 @@ class TableStore:
         col, _ = PARTITIONS[name]
         return conform(rows.join(F.broadcast(dates.select(F.col("d").alias(col)).distinct()), col, "left_semi"), name)
 
+    def stored_trades(self, name: str, ids: DataFrame) -> DataFrame:
+        """Trades of the days on which those with the given event ids may lie, found through the table's index."""
+        rows, days = self._scan(name), IdIndex(self, name).days(ids)
+        if rows is None or not days:
+            return empty(self.spark, name)
+        return conform(rows.where(F.col(PARTITIONS[name][0]).isin(days)), name)
+
     def initialize(self, name: str, df: DataFrame) -> None:
         """Write a table's full content."""
+        if IdIndex(self, name).exists():
+            IdIndex(self, name).add(df)
         self._write(name, df, {})
 
-    def replace_partitions(self, name: str, new_rows: DataFrame, touched_dates: DataFrame) -> None:
+    def replace_partitions(self, name: str, new_rows: DataFrame, touched_dates: DataFrame, added: DataFrame | None = None) -> None:
         """Replace the touched days of a table with ``new_rows``, the full new content of those days.
 
         ``new_rows`` may read the table itself.  Touched days without rows are left out of the new version.
+        For trades, ``added`` holds those of ``new_rows`` that the index of event ids may not know yet.
         """
         if name in WHOLE_TABLES:
             self.initialize(name, new_rows)
@@ -201,11 +217,13 @@ class TableStore:
         # Touched days are bounded by the calendar, not by rows.
         col, _ = PARTITIONS[name]
         touched = {f"{col}={r[0].isoformat()}" for r in touched_dates.select("d").distinct().collect() if r[0]}
-        self._write(name, new_rows, {day: folder for day, folder in self._folders(name).items() if day not in touched})
+        if added is not None:
+            IdIndex(self, name).add(added)
+        self._write(name, new_rows, {day: folder for day, folder in self.parts(name).items() if day not in touched})
 
     def unused_folders(self, name: str, keep: int = 10) -> list[str]:
         """Folders that the last ``keep`` versions of a table don't need, for whoever tidies up; nothing is removed here."""
-        used = {folder for v in self.versions(name)[-keep:] for folder in self._folders(name, v).values()}
+        used = {folder for v in self.versions(name)[-keep:] for part in self.parts(name, v).items() for folder in part}
         return [f"{self.path(name)}/data/{n}" for n in self.names(f"{self.path(name)}/data") if n not in used]
 
     def append_batch(self, name: str, rows: DataFrame, batch_id: int) -> None:

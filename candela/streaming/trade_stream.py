@@ -109,7 +109,7 @@ class TradeStreamJob:
         acc = I.accepted_from_view(view, keep=("msg_id", *order))
         # Stored versions of the batch's ids, found once: they name the buckets
         # a correction leaves and the raw partitions the merge rewrites.
-        stored = checkpointed(I.stored_versions(acc, st.read(self.raw)))
+        stored = checkpointed(I.stored_versions(acc, st.stored_trades(self.raw, acc)))
         earlier = st.read_batch("rebuild_requests", batch_id).select("symbol", "time_bucket")
         touched = I.touched_buckets_of(acc, stored).unionByName(earlier).distinct()
         st.append_batch("rebuild_requests", B.rebuild_requests(touched, F.lit(batch_id)), batch_id)
@@ -120,7 +120,7 @@ class TradeStreamJob:
             stored.select(F.to_date("event_time").alias("d"))
         ).distinct()
         merged = I.merge_raw(st.read_partitions(self.raw, raw_dates), new_rows, order or ("seq",))
-        st.replace_partitions(self.raw, merged, raw_dates)
+        st.replace_partitions(self.raw, merged, raw_dates, added=new_rows)
         if "bars" not in steps:
             return
         res = self.rebuild(requests)

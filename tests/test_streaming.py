@@ -219,7 +219,7 @@ def test_a_job_stopped_before_its_commit_loses_nothing(spark, monkeypatch):
     for stopped in ("raw_trades", "bar_stage", "bar_fact"):
         n = len(store.versions("raw_trades"))
         _land(spark, folder, n, [(10 * n, _payload("e1", "AAA", 10.0 * n, 1, 0), 10), (10 * n + 1, _payload(f"new{n}", "AAA", 1.0, 9, n), 10)])
-        commit = TableStore._commit
+        commit = TableStore.commit
 
         def stop(self, name, folders, stopped=stopped, commit=commit):
             if name == stopped:
@@ -227,7 +227,7 @@ def test_a_job_stopped_before_its_commit_loses_nothing(spark, monkeypatch):
             commit(self, name, folders)
 
         with monkeypatch.context() as m:
-            m.setattr(TableStore, "_commit", stop)
+            m.setattr(TableStore, "commit", stop)
             with pytest.raises(Exception, match="stopped before the commit"):
                 job.run(f"{folder}/landing/part=*", f"{folder}/checkpoint")
         stored = {r.event_id for r in store.read("raw_trades").collect()}
