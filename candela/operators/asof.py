@@ -73,6 +73,8 @@ def summary_bars(requests: DataFrame, facts: DataFrame) -> DataFrame:
     days = minutes.groupBy("symbol", "day").agg(*bar("bars"))
     first, last = F.to_date("start"), F.to_date("end")
     asked = requests.where("start <= end").select("request_id", "symbol", "start", "end", F.explode(F.sequence(first, last)).alias("day"))
+    # A range has many more rows by day than the planner expects, so it must not be the side that is broadcast.
+    asked = asked.hint("merge")
     at_edge = (F.col("day") == first) | (F.col("day") == last)
     inner = asked.where(~at_edge).join(days, ["symbol", "day"]).select("request_id", *days.columns[2:])
     edges = asked.where(at_edge).join(minutes, ["symbol", "day"]).where("ts between start and end").select("request_id", *days.columns[2:])

@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from candela.operators import reports
-from candela.operators.asof import nearest_in_time, resolve_ranges
+from candela.operators.asof import nearest_in_time, resolve_ranges, summary_bars
 from candela.operators.jobs import list_jobs
 
 START = dt.datetime(2026, 3, 1)
@@ -40,6 +40,29 @@ def test_ranges_outside_the_known_minutes_stay_open(spark):
     assert got == {1: (day(1), day(5)), 2: (day(5), day(1)), 3: (None, day(5)), 4: (day(1), day(1)), 5: (day(1), None)}
 
 
+def test_ranges_by_day_are_never_broadcast(spark):
+    facts = [("a", START + dt.timedelta(hours=7 * n), n) for n in range(100)]
+    asked = [(n, "a", START + dt.timedelta(hours=n), START + dt.timedelta(hours=n * 5)) for n in range(90)]
+    f = spark.createDataFrame(facts, "symbol string, ts timestamp_ntz, time_id long").select(
+        "*", *[F.col("time_id").cast("decimal(18,4)").alias(c) for c in ("open_price", "max_price", "min_price", "close_price")],
+        F.lit(2).alias("total_volume"), F.lit(1).alias("trade_count"),
+    )
+    start = F.lit(START).cast("timestamp_ntz")
+    # The planner knows the size of a range of numbers, as it does that of a file.
+    requests = spark.range(90).select(
+        F.col("id").cast("int").alias("request_id"), F.lit("a").alias("symbol"),
+        (start + F.make_dt_interval(hours=F.col("id"))).alias("start"), (start + F.make_dt_interval(hours=F.col("id") * 5)).alias("end"),
+    )
+    bars = summary_bars(requests, f)
+    want = {}
+    for i, _, start, end in asked:
+        if inside := [n for _, t, n in facts if start <= t <= end]:
+            want[i] = (len(inside), inside[0], inside[-1], 2 * len(inside))
+    assert {r.request_id: (r.bars, int(r.open_price), int(r.close_price), r.total_volume) for r in bars.collect()} == want
+    # A range of weeks is many rows, which the planner takes for one.
+    assert "Broadcast" not in bars._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_deep_pages_continue_shallow_ones(spark, monkeypatch):
     rng = random.Random(3)
     rows = [(i, START + dt.timedelta(minutes=rng.randrange(6 * 1440)) if i % 50 else None) for i in range(500)]
