@@ -86,6 +86,32 @@ def write_days(old: DataFrame, new: DataFrame, days: DataFrame, out: str, name:
     return conform(on_days(old, name, days, others=True), name).unionByName(written)
 
 
+class Scratch:
+    """Results that several steps of one job read, written once as Parquet; they are removed when the job is done.
+
+    A step reads only the columns it needs, and the planner knows their size.
+    """
+
+    def __init__(self, store: TableStore):
+        self.store = store
+        self.path = store.path(f"_work/{uuid.uuid4().hex}")
+        self.count = 0
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """``df`` written and read back."""
+        path = f"{self.path}/{self.count}"
+        self.count += 1
+        df.write.parquet(path)
+        return self.store.spark.read.schema(df.schema).parquet(path)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        path, fs = self.store._files(self.path)
+        fs.delete(path, True)
+
+
 @dataclass
 class TableStore:
     """Warehouse tables under one folder, read and updated day by day."""
@@ -258,7 +284,9 @@ class TableStore:
             seen = self.spark.read.schema(schema).parquet(self.path("seen_messages"))
             seen = seen.where(F.col("broker_date").isin(days) & (F.col("batch_id") != batch_id))
             fresh = msgs.join(seen.select("msg_id"), "msg_id", "left_anti").select(msgs.columns)
-        keys.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
+        # Dealt by date, or every task would write a file for every date.
+        dealt = keys.withColumn("batch_id", F.lit(batch_id).cast("long")).hint("rebalance", "broker_date")
+        dealt.write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch_id", "broker_date").parquet(self.path("seen_messages"))
         return fresh

@@ -26,7 +26,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +34,8 @@ from candela.functions.timecols import minute_start, time_id
 from candela.operators import bars as B
 from candela.operators import ingest as I
 from candela.operators.reports import latest_bars_per_symbol
-from candela.plans.pipeline import StepResult, Warehouse, advance_hot_rows, checkpointed, rebuild_buckets
-from candela.sources.store import TableStore
+from candela.plans.pipeline import Materialize, StepResult, Warehouse, advance_hot_rows, checkpointed, rebuild_buckets
+from candela.sources.store import Scratch, TableStore
 from candela.sources.tables import conform, empty
 
 STEPS = ("messages", "rejects", "counts", "raw", "bars", "hot")
@@ -84,22 +83,24 @@ class TradeStreamJob:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch; safe to run again for the same batch id."""
-        once = batch.dropDuplicates(["msg_id"]).persist(StorageLevel.MEMORY_AND_DISK)
-        msgs = self.store.new_messages(once, batch_id)
-        try:
-            self.apply(msgs, batch_id)
-        finally:
-            once.unpersist()
+        with Scratch(self.store) as scratch:
+            # Dealt first, so that messages are sorted once and not again after the shuffle.
+            once = scratch.keep(batch.repartition("msg_id").dropDuplicates(["msg_id"]))
+            self.apply(self.store.new_messages(once, batch_id), batch_id)
 
     def apply(self, msgs: DataFrame, batch_id: int) -> None:
         """Apply distinct messages to the tables; doing it again under the same id changes nothing more."""
+        with Scratch(self.store) as scratch:
+            self._apply(msgs, batch_id, scratch.keep)
+
+    def _apply(self, msgs: DataFrame, batch_id: int, keep: Materialize) -> None:
         st, steps = self.store, self.steps
         if "messages" in steps:
             st.append_batch("trade_msgs", msgs, batch_id)
         if not ({"rejects", "counts", "raw", "bars"} & set(steps)):
             return
         order = I.ARRIVAL if self.from_topic else ()
-        view = checkpointed(I.intake_view(msgs, keep=("msg_id", "msg_key", *order)))
+        view = keep(I.intake_view(msgs, keep=("msg_id", "msg_key", *order)).drop("errors", "wire_price", "event_time_text"))
         if "rejects" in steps:
             st.append_batch("rejected_messages", I.rejects_from_view(view), batch_id)
         if "counts" in steps:
@@ -109,13 +110,13 @@ class TradeStreamJob:
         acc = I.accepted_from_view(view, keep=("msg_id", *order))
         # Stored versions of the batch's ids, found once: they name the buckets
         # a correction leaves and the raw partitions the merge rewrites.
-        stored = checkpointed(I.stored_versions(acc, st.stored_trades(self.raw, acc)))
+        stored = keep(I.stored_versions(acc, st.stored_trades(self.raw, acc)))
         earlier = st.read_batch("rebuild_requests", batch_id).select("symbol", "time_bucket")
         touched = I.touched_buckets_of(acc, stored).unionByName(earlier).distinct()
         st.append_batch("rebuild_requests", B.rebuild_requests(touched, F.lit(batch_id)), batch_id)
         requests = st.read_batch("rebuild_requests", batch_id).select("symbol", "time_bucket")
 
-        new_rows = I.latest_versions(acc, "msg_id", order=order)
+        new_rows = keep(I.latest_versions(acc, "msg_id", order=order))
         raw_dates = new_rows.select(F.to_date("event_time").alias("d")).unionByName(
             stored.select(F.to_date("event_time").alias("d"))
         ).distinct()
@@ -123,7 +124,7 @@ class TradeStreamJob:
         st.replace_partitions(self.raw, merged, raw_dates, added=new_rows)
         if "bars" not in steps:
             return
-        res = self.rebuild(requests)
+        res = self.rebuild(requests, keep)
         self._judge(res.buckets, res.quarantine)
         if "hot" in steps:
             st.initialize("hot_bars", self._hot_bars(res.buckets))
@@ -139,8 +140,11 @@ class TradeStreamJob:
         rebuilt = st.read_partitions("bar_fact", dates).join(touched, ["symbol", "time_id"], "left_semi")
         return advance_hot_rows(st.read("hot_bars"), fact, buckets, rebuilt, self.hot_rows)
 
-    def rebuild(self, requests: DataFrame) -> StepResult:
-        """Rebuild the store's bars, minutes and facts of (symbol, time_bucket) buckets from its raw trades."""
+    def rebuild(self, requests: DataFrame, keep: Materialize = checkpointed) -> StepResult:
+        """Rebuild the store's bars, minutes and facts of (symbol, time_bucket) buckets from its raw trades.
+
+        ``keep`` holds the rebuilt bars, which the result reads.
+        """
         st = self.store
         dates = requests.select(F.to_date("time_bucket").alias("d")).distinct()
         wh = Warehouse(
@@ -150,7 +154,7 @@ class TradeStreamJob:
             dim=st.read_partitions("minute_dim", dates),
             symbols=st.read("symbols"),
         )
-        res = rebuild_buckets(wh, requests, "refresh", drop_empty=True, materialize=checkpointed)
+        res = rebuild_buckets(wh, requests, "refresh", drop_empty=True, materialize=keep)
         st.replace_partitions("bar_stage", res.warehouse.stage, dates)
         st.replace_partitions("minute_dim", res.warehouse.dim, dates)
         st.replace_partitions("bar_fact", res.warehouse.fact, dates)

@@ -242,3 +242,16 @@ def test_a_job_stopped_before_its_commit_loses_nothing(spark, monkeypatch):
     assert sorted(old.collect()) == before and sorted(store.read("raw_trades", 1).collect()) == before
     assert store.unused_folders("raw_trades", keep=len(store.versions("raw_trades"))) != []
     assert len(store.unused_folders("raw_trades", keep=1)) > len(store.unused_folders("raw_trades", keep=3))
+
+
+def test_a_batch_writes_few_files_and_leaves_no_scratch(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "tables"))
+    store.initialize("raw_trades", empty(spark, "raw_trades"))
+    start = dt.datetime(2026, 4, 2, 10, 0, tzinfo=dt.timezone.utc)
+    # Trade messages made up for the test, of four days.
+    rows = [(n, 0, n, "K", _payload(f"e{n}", "AAA", 1.0, n % 60, 0), start + dt.timedelta(days=n % 4)) for n in range(400)]
+    msgs = spark.createDataFrame(rows, schemas.TRADE_MSGS).repartition(8)
+    TradeStreamJob(spark, store, ("rejects", "raw")).process_batch(msgs.unionByName(msgs), 0)
+    assert store.read("raw_trades").count() == 400
+    assert len(list((tmp_path / "tables/seen_messages").rglob("*.parquet"))) == 4
+    assert store.names(store.path("_work")) == []
