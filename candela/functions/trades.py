@@ -42,9 +42,15 @@ FIELD_MESSAGES = {
 }
 
 
-def _kind(v: Column, field: str) -> Column:
-    """JSON kind of a field as VARIANT names it: STRING, BIGINT, DECIMAL(p,s), ..."""
-    return F.schema_of_variant(F.try_variant_get(v, f"$.{field}", "variant"))
+def variant_kind(v: Column) -> Column:
+    """JSON kind of a value as VARIANT names it: STRING, BIGINT, DECIMAL(p,s), ..."""
+    return F.schema_of_variant(v)
+
+
+def wire_fields(v: Column) -> Column:
+    """The fields of a trade message, each as a VARIANT; null if the payload is not a JSON object."""
+    names = ("eventId", "symbol", "price", "volume", "eventTime")
+    return F.try_variant_get(v, "$", f"struct<{', '.join(f'{n}: variant' for n in names)}>")
 
 
 def parse_with_end(payload: Column | str) -> Column:
@@ -104,25 +110,23 @@ def json_kind(v: Column) -> Column:
     )
 
 
-def text_field(v: Column, field: str) -> Column:
-    """A JSON string field exactly as sent; null if missing, null or not a string."""
-    return F.when(_kind(v, field) == "STRING", F.variant_get(v, f"$.{field}", "string"))
+def text_field(v: Column) -> Column:
+    """A JSON string exactly as sent; null if missing, null or not a string."""
+    return F.when(variant_kind(v) == "STRING", F.variant_get(v, "$", "string"))
 
 
-def price_field(v: Column, field: str = "price") -> Column:
-    """A JSON number or numeric string as an exact ``decimal(38,18)``."""
-    k = _kind(v, field)
-    as_text = F.try_variant_get(v, f"$.{field}", "string").try_cast("decimal(38,18)")
-    as_number = F.try_variant_get(v, f"$.{field}", "decimal(38,18)")
-    return F.when(k == "STRING", as_text).when(k.isin(*_NUMBER_KINDS) | k.startswith("DECIMAL"), as_number)
+def price_field(v: Column, kind: Column) -> Column:
+    """A JSON number or numeric string, of the given kind, as an exact ``decimal(38,18)``."""
+    as_text = F.try_variant_get(v, "$", "string").try_cast("decimal(38,18)")
+    as_number = F.try_variant_get(v, "$", "decimal(38,18)")
+    return F.when(kind == "STRING", as_text).when(kind.isin(*_NUMBER_KINDS) | kind.startswith("DECIMAL"), as_number)
 
 
-def volume_field(v: Column, field: str = "volume") -> Column:
-    """A JSON integer or integer string as ``bigint``; fractions and overflow give null."""
-    k = _kind(v, field)
-    text = F.try_variant_get(v, f"$.{field}", "string")
-    return F.when(k.isin(*_INTEGER_KINDS), F.try_variant_get(v, f"$.{field}", "bigint")).when(
-        (k == "STRING") & text.rlike(INTEGER_TEXT), text.try_cast("bigint")
+def volume_field(v: Column, kind: Column) -> Column:
+    """A JSON integer or integer string, of the given kind, as ``bigint``; fractions and overflow give null."""
+    text = F.try_variant_get(v, "$", "string")
+    return F.when(kind.isin(*_INTEGER_KINDS), F.try_variant_get(v, "$", "bigint")).when(
+        (kind == "STRING") & text.rlike(INTEGER_TEXT), text.try_cast("bigint")
     )
 
 

@@ -28,17 +28,19 @@ def decode_trades(msgs: DataFrame) -> DataFrame:
     ``event_id``, ``symbol``, ``price`` (exact ``decimal(38,18)``),
     ``volume`` and ``event_time_text``; other columns are kept.
     """
-    v = F.col("_v")
     decoded = msgs.withColumn("_parsed", TR.parse_with_end("payload")).withColumn("_v", TR.payload_value("payload", F.col("_parsed")))
-    # A payload that is not an object has no fields, so each field lookup is
+    # The object is taken apart once, and the kinds that several tests need are named once.
+    decoded = decoded.withColumn("_wire", TR.wire_fields(F.col("_v")))
+    decoded = decoded.withColumns({f"_{f}_kind": TR.variant_kind(F.col(f"_wire.{f}")) for f in ("price", "volume")})
+    # A payload that is not an object has no fields, so each field is
     # already null for it; no field needs a guard on the object test.
     fields = F.struct(
-        (~TR.is_json_object(v)).alias("malformed"),
-        TR.text_field(v, "eventId").alias("event_id"),
-        TR.text_field(v, "symbol").alias("symbol"),
-        TR.price_field(v).alias("price"),
-        TR.volume_field(v).alias("volume"),
-        TR.text_field(v, "eventTime").alias("event_time_text"),
+        F.col("_wire").isNull().alias("malformed"),
+        TR.text_field(F.col("_wire.eventId")).alias("event_id"),
+        TR.text_field(F.col("_wire.symbol")).alias("symbol"),
+        TR.price_field(F.col("_wire.price"), F.col("_price_kind")).alias("price"),
+        TR.volume_field(F.col("_wire.volume"), F.col("_volume_kind")).alias("volume"),
+        TR.text_field(F.col("_wire.eventTime")).alias("event_time_text"),
     )
     # The fields come out of a one-row generator.  A filter on them (accepted
     # or rejected) then stays above the decode; pushed below it, the filter
@@ -46,21 +48,21 @@ def decode_trades(msgs: DataFrame) -> DataFrame:
     return decoded.select(*msgs.columns, F.inline(F.array(fields)))
 
 
-def _rules(decoded: DataFrame) -> TR.RuleColumns:
+def _rules(event_time: Column | None = None) -> TR.RuleColumns:
     return TR.rule_failures(
         F.col("malformed"),
         F.col("event_id"),
         F.col("symbol"),
         F.col("price"),
         F.col("volume"),
-        TR.parsed_time(F.col("event_time_text")),
+        TR.parsed_time(F.col("event_time_text")) if event_time is None else event_time,
     )
 
 
 def checked_messages(msgs: DataFrame) -> DataFrame:
     """Decoded messages with ``reason`` (first failing check, null when accepted)."""
     d = decode_trades(msgs)
-    return d.withColumn("reason", TR.first_failure(_rules(d)))
+    return d.withColumn("reason", TR.first_failure(_rules()))
 
 
 def intake_view(msgs: DataFrame, keep: tuple[str, ...] = ("msg_id", "msg_key")) -> DataFrame:
@@ -74,17 +76,17 @@ def intake_view(msgs: DataFrame, keep: tuple[str, ...] = ("msg_id", "msg_key"))
     each output from it, so jobs that write several outputs materialize this
     once instead of parsing every payload per output.
     """
-    d = decode_trades(msgs)
-    rules = _rules(d)
-    reason = TR.first_failure(rules)
+    d = decode_trades(msgs).withColumn("event_time", TR.parsed_time(F.col("event_time_text")))
+    rules = _rules(F.col("event_time"))
+    d = d.withColumn("reason", TR.first_failure(rules))
     return d.select(
         *[F.col(k) for k in keep],
-        reason.alias("reason"),
+        "reason",
         TR.failing_fields(rules).alias("errors"),
-        *_typed(d),
+        *_typed(F.col("event_time")),
         F.col("price").alias("wire_price"),
         "event_time_text",
-        F.when(reason.isNotNull(), F.col("payload")).alias("payload"),
+        F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"),
     )
 
 
@@ -114,13 +116,13 @@ def counts_from_view(view: DataFrame) -> DataFrame:
     ).select("messages", "accepted", (F.col("messages") - F.col("accepted")).alias("rejected"))
 
 
-def _typed(accepted: DataFrame) -> list[Column]:
+def _typed(event_time: Column) -> list[Column]:
     return [
         F.col("event_id"),
         TR.canonical_symbol("symbol").alias("symbol"),
         TR.stored_price(F.col("price")).alias("price"),
         F.col("volume"),
-        TR.parsed_time(F.col("event_time_text")).alias("event_time"),
+        event_time.alias("event_time"),
     ]
 
 
@@ -131,7 +133,7 @@ def accepted_trades(msgs: DataFrame, keep: tuple[str, ...] = ("msg_id",)) -> Dat
     with fraction digits beyond the sixth dropped.
     """
     c = checked_messages(msgs).where(F.col("reason").isNull())
-    return c.select(*[F.col(k) for k in keep], *_typed(c))
+    return c.select(*[F.col(k) for k in keep], *_typed(TR.parsed_time(F.col("event_time_text"))))
 
 
 def validate_trades(msgs: DataFrame) -> DataFrame:
@@ -143,7 +145,7 @@ def validate_trades(msgs: DataFrame) -> DataFrame:
 def validation_errors(msgs: DataFrame) -> DataFrame:
     """One row per rejected message and failing field, with a message text."""
     d = decode_trades(msgs.select("msg_id", "payload"))
-    errs = d.select("msg_id", F.explode(TR.failing_fields(_rules(d))).alias("e"))
+    errs = d.select("msg_id", F.explode(TR.failing_fields(_rules())).alias("e"))
     return errs.select("msg_id", "e.field", "e.message").dropDuplicates(["msg_id", "field"])
 
 
@@ -206,10 +208,15 @@ def merge_raw(raw: DataFrame, updates: DataFrame, order: tuple[str, ...] = ("seq
     place in the order lose to any update.  Because the order decides, merging
     the same updates twice, or in any order, gives the same table.
     """
-    old = raw.select("event_id", F.struct(*order).alias("_old"))
-    winners = updates.join(old, "event_id", "left").where(F.col("_old").isNull() | (F.struct(*order) > F.col("_old"))).drop("_old")
-    kept = raw.join(winners.select("event_id"), "event_id", "left_anti")
-    return kept.unionByName(winners.select(*raw.columns))
+    values = F.struct(*[c for c in raw.columns if c != "event_id"])
+    old, new = raw.select("event_id", values.alias("_old")), updates.select("event_id", values.alias("_new"))
+
+    def place(row: str) -> Column:
+        return F.struct(*[F.col(f"{row}.{c}") for c in order])
+
+    replaced = F.col("_old").isNull() | (F.col("_new").isNotNull() & (place("_new") > place("_old")))
+    merged = old.join(new, "event_id", "full").select("event_id", F.when(replaced, F.col("_new")).otherwise(F.col("_old")).alias("_row"))
+    return merged.select(*[c if c == "event_id" else f"_row.{c}" for c in raw.columns])
 
 
 def upsert_raw_trades(raw: DataFrame, msgs: DataFrame, now: Column | None = None) -> DataFrame:
@@ -264,8 +271,7 @@ def stored_versions(accepted: DataFrame, raw: DataFrame) -> DataFrame:
     Only raw's key columns are scanned; the batch's ids are the small side of
     the semi-join, so the planner broadcasts them when their size allows.
     """
-    ids = accepted.select("event_id").distinct()
-    return raw.join(ids, "event_id", "left_semi").select("event_id", "symbol", "event_time")
+    return raw.join(accepted.select("event_id"), "event_id", "left_semi").select("event_id", "symbol", "event_time")
 
 
 def touched_buckets_of(accepted: DataFrame, stored: DataFrame) -> DataFrame:

@@ -47,6 +47,8 @@ SORTED_BY = {
 # Tables small by construction (one row per calendar minute or per listed
 # symbol), rewritten whole when they change.
 WHOLE_TABLES = ("minute_dim", "symbols", "hot_bars")
+# Event ids are many if there is one for every so many stored trades.
+MANY_IDS = 20
 BATCH_TABLES = ("rebuild_requests", "rejected_messages", "field_errors", "intake_counts", "job_attempts", "trade_msgs")
 
 
@@ -219,9 +221,17 @@ class TableStore:
         return conform(rows.join(F.broadcast(dates.select(F.col("d").alias(col)).distinct()), col, "left_semi"), name)
 
     def stored_trades(self, name: str, ids: DataFrame) -> DataFrame:
-        """Trades of the days on which those with the given event ids may lie, found through the table's index."""
-        rows, days = self._scan(name), IdIndex(self, name).days(ids)
-        if rows is None or not days:
+        """Trades of the days on which those with the given event ids may lie, found through the table's index.
+
+        Many ids lie on nearly every day, so for them the whole table is read and no index is needed.
+        """
+        rows = self._scan(name)
+        if rows is None:
+            return empty(self.spark, name)
+        if MANY_IDS * ids.count() >= rows.count():
+            return conform(rows, name)
+        days = IdIndex(self, name).days(ids)
+        if not days:
             return empty(self.spark, name)
         return conform(rows.where(F.col(PARTITIONS[name][0]).isin(days)), name)
 
@@ -243,7 +253,7 @@ class TableStore:
         # Touched days are bounded by the calendar, not by rows.
         col, _ = PARTITIONS[name]
         touched = {f"{col}={r[0].isoformat()}" for r in touched_dates.select("d").distinct().collect() if r[0]}
-        if added is not None:
+        if added is not None and IdIndex(self, name).exists():
             IdIndex(self, name).add(added)
         self._write(name, new_rows, {day: folder for day, folder in self.parts(name).items() if day not in touched})
 
@@ -268,7 +278,7 @@ class TableStore:
         return empty(self.spark, name) if rows is None else conform(rows.where(F.col("batch_id") == batch_id), name)
 
     def new_messages(self, msgs: DataFrame, batch_id: int) -> DataFrame:
-        """Messages that no other batch has recorded; records them for this batch.
+        """Messages that no other batch has recorded, copies within ``msgs`` included; records them for this batch.
 
         The record is kept by broker date.  Copies of a message share its
         broker time, so only the dates of ``msgs`` are looked up, however late
@@ -276,10 +286,10 @@ class TableStore:
         """
         day = F.coalesce(F.to_date("broker_ts"), F.date_from_unix_date(F.lit(0)))
         keys = msgs.select("msg_id", day.alias("broker_date"))
-        days = [r[0] for r in keys.select("broker_date").distinct().collect()]  # calendar days, not rows
         path, fs = self._files(self.path("seen_messages"))
         fresh = msgs
         if fs.exists(path):
+            days = [r[0] for r in keys.select("broker_date").distinct().collect()]  # calendar days, not rows
             schema = "msg_id long, batch_id long, broker_date date"
             seen = self.spark.read.schema(schema).parquet(self.path("seen_messages"))
             seen = seen.where(F.col("broker_date").isin(days) & (F.col("batch_id") != batch_id))

@@ -42,7 +42,8 @@ class TableSet:
 def empty(spark: SparkSession, name_or_schema: str | T.StructType) -> DataFrame:
     """An empty DataFrame with a table's schema."""
     s = schemas.TABLES[name_or_schema] if isinstance(name_or_schema, str) else name_or_schema
-    return spark.createDataFrame([], s)
+    # Planned as a relation without rows, so that joins and unions with it cost nothing.
+    return spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in s.fields]).where(F.lit(False))
 
 
 def conform(df: DataFrame, name_or_schema: str | T.StructType) -> DataFrame:

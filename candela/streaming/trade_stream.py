@@ -84,12 +84,16 @@ class TradeStreamJob:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch; safe to run again for the same batch id."""
         with Scratch(self.store) as scratch:
-            # Dealt first, so that messages are sorted once and not again after the shuffle.
-            once = scratch.keep(batch.repartition("msg_id").dropDuplicates(["msg_id"]))
-            self.apply(self.store.new_messages(once, batch_id), batch_id)
+            if "messages" in self.steps:
+                # Dealt first, so that messages are sorted once and not again after the shuffle.
+                batch = scratch.keep(batch.repartition("msg_id").dropDuplicates(["msg_id"]))
+            self.apply(self.store.new_messages(batch, batch_id), batch_id)
 
     def apply(self, msgs: DataFrame, batch_id: int) -> None:
-        """Apply distinct messages to the tables; doing it again under the same id changes nothing more."""
+        """Apply messages to the tables; doing it again under the same id changes nothing more.
+
+        Only the table of messages needs them without copies; all other steps count a message once by its id.
+        """
         with Scratch(self.store) as scratch:
             self._apply(msgs, batch_id, scratch.keep)
 
@@ -110,13 +114,13 @@ class TradeStreamJob:
         acc = I.accepted_from_view(view, keep=("msg_id", *order))
         # Stored versions of the batch's ids, found once: they name the buckets
         # a correction leaves and the raw partitions the merge rewrites.
-        stored = keep(I.stored_versions(acc, st.stored_trades(self.raw, acc)))
+        new_rows = keep(I.latest_versions(acc, "msg_id", order=order))
+        stored = keep(I.stored_versions(new_rows, st.stored_trades(self.raw, new_rows)))
         earlier = st.read_batch("rebuild_requests", batch_id).select("symbol", "time_bucket")
         touched = I.touched_buckets_of(acc, stored).unionByName(earlier).distinct()
         st.append_batch("rebuild_requests", B.rebuild_requests(touched, F.lit(batch_id)), batch_id)
         requests = st.read_batch("rebuild_requests", batch_id).select("symbol", "time_bucket")
 
-        new_rows = keep(I.latest_versions(acc, "msg_id", order=order))
         raw_dates = new_rows.select(F.to_date("event_time").alias("d")).unionByName(
             stored.select(F.to_date("event_time").alias("d"))
         ).distinct()

@@ -59,3 +59,15 @@ def test_no_trades_and_empty_tables(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="candela-none-"))
     assert found(IdIndex(store, "raw_trades"), spark, "e1") == []
     assert store.stored_trades("raw_trades", trades(spark, [("e1", 0)])).count() == 0
+
+
+def test_a_large_batch_reads_the_table_and_needs_no_index(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="candela-large-batch-"))
+    store.initialize("raw_trades", trades(spark, [(f"e{n}", n % 7) for n in range(100)]))
+    assert store.stored_trades("raw_trades", trades(spark, [(f"e{n}", 0) for n in range(50)])).count() == 100
+    new = trades(spark, [("e3", 9), ("new", 9)])
+    store.replace_partitions("raw_trades", new, new.selectExpr("to_date(event_time) as d"), added=new)
+    assert not IdIndex(store, "raw_trades").exists()
+    # The first small batch makes the index, which knows what was stored before it.
+    assert store.stored_trades("raw_trades", trades(spark, [("new", 0)])).count() == 2
+    assert IdIndex(store, "raw_trades").exists()
