@@ -70,13 +70,16 @@ def bars_with_retries(trades: DataFrame, buckets: DataFrame, materialize: Materi
     """Minute bars of the named buckets, and quarantine rows of those that failed at every try.
 
     A bucket fails by itself: its bar tells the error, and only failed buckets are tried again.
+    Their trades are looked up once for all tries.
     """
     tried = materialize(bucket_bars(trades, buckets))
     bars = tried.where(~W.bar_failed())
     failed = tried.where(W.bar_failed()).select("symbol", "time_bucket")
-    for _ in range(MAX_RETRIES):
+    for attempt in range(MAX_RETRIES):
         if failed.isEmpty():
             break
+        if attempt == 0:
+            trades = materialize(B.trades_for_buckets(trades, failed).select("event_id", "symbol", "price", "volume", "event_time"))
         tried = materialize(bucket_bars(trades, failed))
         bars = bars.unionByName(tried.where(~W.bar_failed()))
         failed = tried.where(W.bar_failed()).select("symbol", "time_bucket")

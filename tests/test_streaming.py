@@ -255,3 +255,23 @@ def test_a_batch_writes_few_files_and_leaves_no_scratch(spark, tmp_path):
     assert store.read("raw_trades").count() == 400
     assert len(list((tmp_path / "tables/seen_messages").rglob("*.parquet"))) == 4
     assert store.names(store.path("_work")) == []
+
+
+def test_trades_of_failed_minutes_are_looked_up_once(spark, tmp_path):
+    start = dt.datetime(2026, 4, 2, 10)
+    trades = [("e1", "AAA", 1, 9 * 10**18, start), ("e2", "AAA", 1, 9 * 10**18, start), ("e3", "BBB", 1, 5, start)]
+    spark.createDataFrame(trades, "event_id string, symbol string, price int, volume long, event_time timestamp_ntz").selectExpr(
+        "event_id", "symbol", "cast(price as decimal(18,4)) as price", "volume", "event_time"
+    ).write.parquet(f"{tmp_path}/stored")
+    reads = []
+
+    def keep(df):
+        reads.append(any("/stored/" in f for f in df.inputFiles()))
+        df.write.parquet(f"{tmp_path}/{len(reads)}")
+        return spark.read.parquet(f"{tmp_path}/{len(reads)}")
+
+    stored = spark.read.parquet(f"{tmp_path}/stored")
+    buckets = spark.createDataFrame([("AAA", start), ("BBB", start)], "symbol string, time_bucket timestamp_ntz")
+    bars, failed = pipeline.bars_with_retries(stored, buckets, keep)
+    assert [r.symbol for r in bars.collect()] == ["BBB"] and [(r.symbol, r.retry_count) for r in failed.collect()] == [("AAA", 3)]
+    assert reads == [True, True, False, False, False]
