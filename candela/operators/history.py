@@ -7,6 +7,8 @@ that held then, and all days are worked out at once instead of one after another
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,30 +48,32 @@ def held_on(day: Column) -> Column:
     return (since.isNull() | (since <= day)) & (until.isNull() | (until > day))
 
 
-def fact_changes(accepted: DataFrame, raw: DataFrame, fact: DataFrame, symbols: DataFrame) -> DataFrame:
+def fact_changes(
+    accepted: DataFrame, raw: DataFrame, fact: DataFrame, symbols: DataFrame, keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """How the facts change from day to day as accepted trades are merged into the raw layer.
 
     ``accepted`` has the trades with ``msg_id`` and ``day``; the other tables are
     as they were before.  A fact changes on a day if it differs between the
     ends of that day and of the one before: ``insert``, ``delete``, or the pair
     ``update_before`` and ``update_after``.  Facts are rebuilt from all trades
-    of their minute once a message touches it, and not before.
+    of their minute once a message touches it, and not before.  ``keep`` holds
+    intermediate results that are read several times.
     """
     ids = accepted.select("event_id").distinct()
     stored = B.trades_of_raw(raw.join(ids, "event_id", "left_semi"))
     old = stored.select("event_id", *TRADE, F.coalesce("seq", F.lit(UNORDERED)).alias("seq"), F.lit(None).cast("date").alias("day"))
     new = accepted.select("event_id", *TRADE, F.col("msg_id").alias("seq"), "day")
-    versions = trade_versions(old.unionByName(new)).withColumn("time_bucket", minute_start("event_time")).checkpoint()
+    versions = keep(trade_versions(old.unionByName(new)).withColumn("time_bucket", minute_start("event_time")))
 
     first = accepted.groupBy("event_id").agg(F.min("day").alias("day"))
     minute = minute_start("event_time").alias("time_bucket")
-    touched = (
+    touched = keep(
         accepted.select("symbol", minute, "day")
         .unionByName(stored.join(first, "event_id").select("symbol", minute, "day"))
         .unionByName(versions.where(F.col("until").isNotNull()).select("symbol", "time_bucket", F.col("until").alias("day")))
         .join(symbols.select("symbol"), "symbol", "left_semi")
         .distinct()
-        .checkpoint()
     )
     minutes = touched.select("symbol", "time_bucket").distinct()
     others = B.trades_for_buckets(B.trades_of_raw(raw.join(ids, "event_id", "left_anti")), minutes)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from candela.operators import history as H
 from candela.operators import ingest as I
 from candela.schemas import FACT_CHANGES
+from candela.sources.store import Scratch
 from candela.streaming.trade_stream import TradeStreamJob
 
 # What a feed without parts covers: nothing, as no message is this old.
@@ -73,10 +74,11 @@ class FactFeed:
         batch = max(last[1], self._landed().agg(F.max("batch_id")).first()[0])
         part = f"part={last[0].isoformat()}_{batch}"
         msgs = self._messages(done, _bounds(part))
-        accepted = I.accepted_trades(msgs, keep=("msg_id", "day")).checkpoint()
         tables = [store.read(name) for name in (self.job.raw, "bar_fact", "symbols")]
         work = f"{self.path}/_work/{uuid.uuid4().hex}"
-        H.fact_changes(accepted, *tables).write.parquet(work)
+        with Scratch(store) as scratch:
+            accepted = scratch.keep(I.accepted_trades(msgs, keep=("msg_id", "day")))
+            H.fact_changes(accepted, *tables, keep=scratch.keep).write.parquet(work)
         store.move(work, f"{self.path}/_prepared/{part}")
         self._finish(part)
 

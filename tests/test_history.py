@@ -104,6 +104,15 @@ def test_feed_is_the_same_for_any_batching_and_restart(spark, monkeypatch):
     assert rows(H.apply_changes(empty(spark, "bar_fact"), copied), FACT) == rows(split.job.store.read("bar_fact"), FACT)
 
 
+def test_publishing_leaves_no_intermediate_results(spark):
+    checkpoints = f"{tempfile.mkdtemp(prefix='candela-feed-')}/checkpoints"
+    spark.sparkContext.setCheckpointDir(checkpoints)
+    feed, _ = feed_of(spark, [MESSAGES[:5]], [None])
+    store = feed.job.store
+    assert feed.read().count() == 2 and store.names(store.path("_work")) == []
+    assert [n for run in store.names(checkpoints) for n in store.names(f"{checkpoints}/{run}")] == []
+
+
 def test_feed_leads_to_the_streamed_facts(spark):
     folder = data_dir("odd")
     changes = streams.fact_change_feed(spark, folder)
