@@ -188,7 +188,8 @@ def latest_versions(trades: DataFrame, seq_col: str, now: Column | None = None,
     """The newest version of each event id, as raw rows: that of the largest ``seq_col``, or the last by the columns ``order``, which are kept."""
     ts = now if now is not None else F.localtimestamp()
     version = F.struct("symbol", "price", "volume", "event_time", F.col(seq_col).alias("seq"), *order)
-    win = trades.groupBy("event_id").agg(F.max_by(version, F.struct(*order) if order else F.col(seq_col)).alias("v"))
+    # Dealt first, so that trades are sorted once and not again after the shuffle; few ids have several versions to combine before it.
+    win = trades.repartition("event_id").groupBy("event_id").agg(F.max_by(version, F.struct(*order) if order else F.col(seq_col)).alias("v"))
     return win.select(
         "event_id",
         "v.symbol",
@@ -262,7 +263,7 @@ def touched_buckets(accepted: DataFrame, raw: DataFrame) -> DataFrame:
     the stored version it replaces, since a correction must also rebuild the
     bucket it leaves.
     """
-    return touched_buckets_of(accepted, stored_versions(accepted, raw))
+    return touched_buckets_of(accepted, stored_versions(accepted, raw)).distinct()
 
 
 def stored_versions(accepted: DataFrame, raw: DataFrame) -> DataFrame:
@@ -275,10 +276,10 @@ def stored_versions(accepted: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def touched_buckets_of(accepted: DataFrame, stored: DataFrame) -> DataFrame:
-    """Touched buckets from accepted trades and their already-found stored versions."""
+    """Touched buckets, with repeats, from accepted trades and their already-found stored versions."""
     new_b = accepted.select("symbol", minute_start("event_time").alias("time_bucket"))
     old_b = stored.select(TR.canonical_symbol("symbol").alias("symbol"), minute_start("event_time").alias("time_bucket"))
-    return new_b.unionByName(old_b).distinct()
+    return new_b.unionByName(old_b)
 
 
 def payload_fields(msgs: DataFrame) -> DataFrame:
