@@ -31,8 +31,15 @@ def ohlcv_bars(trades: DataFrame, width: str = "minute", with_avg: bool = True,
     ``total_volume`` is null where the volumes add up to more than a bigint
     holds, so that one such bar does not stop all others.
     """
+    return bars_of_buckets(trades.withColumn("time_bucket", bucket_start("event_time", width)), with_avg, by)
+
+
+def bars_of_buckets(trades: DataFrame, with_avg: bool = True, by: tuple[str, ...] = ()) -> DataFrame:
+    """Bars as :func:`ohlcv_bars` makes them, of trades that carry the ``time_bucket`` they belong to.
+
+    Trades that a join has already brought together by symbol and bucket are not shuffled again.
+    """
     order = F.struct("event_time", "event_id")
-    g = trades.withColumn("time_bucket", bucket_start("event_time", width))
     aggs = [
         F.min_by("price", order).alias("open_price"),
         F.max("price").alias("high_price"),
@@ -43,7 +50,7 @@ def ohlcv_bars(trades: DataFrame, width: str = "minute", with_avg: bool = True,
     ]
     if with_avg:
         aggs.append(F.sum("price").alias("_psum"))
-    bars = g.groupBy("symbol", "time_bucket", *by).agg(*aggs)
+    bars = trades.groupBy("symbol", "time_bucket", *by).agg(*aggs)
     if with_avg:
         bars = bars.withColumn("avg_price", exact_mean_price(F.col("_psum"), F.col("trade_count"))).drop("_psum")
     return bars

@@ -124,8 +124,8 @@ def quarantine_rows(buckets: DataFrame, reason: str, retry_count: int) -> DataFr
 
 def orphan_buckets(buckets: DataFrame, symbols: DataFrame) -> DataFrame:
     """Quarantine rows for buckets whose symbol is unknown."""
-    b = buckets.select("symbol", "time_bucket").distinct().join(symbols.select("symbol"), "symbol", "left_anti")
-    return quarantine_rows(b, "unknown_symbol", 0)
+    b = buckets.select("symbol", "time_bucket").join(symbols.select("symbol"), "symbol", "left_anti")
+    return quarantine_rows(b.distinct(), "unknown_symbol", 0)
 
 
 def orphan_trades(trades: DataFrame, symbols: DataFrame) -> DataFrame:

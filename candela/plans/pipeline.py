@@ -46,7 +46,7 @@ class StepResult:
 
 def bucket_bars(trades: DataFrame, buckets: DataFrame) -> DataFrame:
     """Minute bars (with exact average) of the named buckets, from all their trades."""
-    return B.ohlcv_bars(B.trades_for_buckets(trades, buckets))
+    return B.bars_of_buckets(B.trades_for_buckets(trades, buckets))
 
 
 Materialize = Callable[[DataFrame], DataFrame]
@@ -93,6 +93,7 @@ def rebuild_buckets(
     drop_empty: bool = True,
     now: Column | None = None,
     materialize: Materialize = _keep,
+    distinct: bool = False,
 ) -> StepResult:
     """Recompute staging, time rows and facts of the given (symbol, time_bucket) buckets.
 
@@ -101,9 +102,12 @@ def rebuild_buckets(
     that has no trades left or fails loses its staging bar and fact (refresh
     mode only); otherwise it keeps them.  ``mode="insert_only"`` adds facts only for keys that have none.
     ``materialize`` is applied to the recomputed bars, which every output
-    table reads.
+    table reads.  Buckets that are known to be ``distinct``, and cheap to read
+    again, are used as they are.
     """
-    b = materialize(buckets.select("symbol", "time_bucket").distinct())
+    b = buckets.select("symbol", "time_bucket")
+    if not distinct:
+        b = materialize(b.distinct())
     known = b.join(wh.symbols.select("symbol"), "symbol", "left_semi")
     bars, failed = bars_with_retries(B.trades_of_raw(wh.raw), known, materialize)
     quarantine = W.orphan_buckets(b, wh.symbols).unionByName(failed)

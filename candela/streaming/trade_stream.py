@@ -145,7 +145,7 @@ class TradeStreamJob:
         return advance_hot_rows(st.read("hot_bars"), fact, buckets, rebuilt, self.hot_rows)
 
     def rebuild(self, requests: DataFrame, keep: Materialize = checkpointed) -> StepResult:
-        """Rebuild the store's bars, minutes and facts of (symbol, time_bucket) buckets from its raw trades.
+        """Rebuild the store's bars, minutes and facts of distinct (symbol, time_bucket) buckets from its raw trades.
 
         ``keep`` holds the rebuilt bars, which the result reads.
         """
@@ -158,7 +158,7 @@ class TradeStreamJob:
             dim=st.read_partitions("minute_dim", dates),
             symbols=st.read("symbols"),
         )
-        res = rebuild_buckets(wh, requests, "refresh", drop_empty=True, materialize=keep)
+        res = rebuild_buckets(wh, requests, "refresh", drop_empty=True, materialize=keep, distinct=True)
         st.replace_partitions("bar_stage", res.warehouse.stage, dates)
         st.replace_partitions("minute_dim", res.warehouse.dim, dates)
         st.replace_partitions("bar_fact", res.warehouse.fact, dates)

@@ -8,6 +8,8 @@ import pytest
 
 from candela import schemas
 from candela.operators import ingest
+from candela.operators import bars as B
+from candela.plans.pipeline import bucket_bars
 
 
 @pytest.fixture
@@ -30,6 +32,12 @@ def rows(spark, name: str):
     return spark.createDataFrame(spark.sparkContext.emptyRDD(), schemas.TABLES[name])
 
 
+def test_bars_of_requested_minutes_are_not_shuffled_again_after_the_join(large):
+    trades = B.trades_of_raw(rows(large, "raw_trades"))
+    buckets = rows(large, "bar_stage").select("symbol", "time_bucket")
+    assert planned(bucket_bars(trades, buckets), r"Exchange hashpartitioning\(symbol#\d+, time_bucket#\d+") == 2
+
+
 def test_versions_of_trades_are_sorted_once(large):
     trades = rows(large, "raw_trades").drop("created_at")
     assert planned(ingest.latest_versions(trades, "seq"), r"Sort \[event_id") == 1
