@@ -146,7 +146,8 @@ def trace_trades(checked: DataFrame, raw: DataFrame, fact: DataFrame, symbols: D
     never stored is ``rejected``, one of an unlisted symbol ``held``, one whose
     minute has a fact ``loaded``, any other ``stored``.
     """
-    sent = checked.where(F.col("event_id").isNotNull()).dropDuplicates(["msg_id"]).groupBy("event_id").agg(
+    # Copies of a message agree on the event id, so one shuffle serves both steps.
+    sent = checked.where(F.col("event_id").isNotNull()).repartition("event_id").dropDuplicates(["event_id", "msg_id"]).groupBy("event_id").agg(
         F.count(F.lit(1)).alias("messages"), F.count_if(F.col("reason").isNull()).alias("accepted"), F.max_by("reason", "msg_id").alias("_reason")
     )
     kept = B.trades_of_raw(raw).select("event_id", "symbol", minute_start("event_time").alias("time_bucket"), time_id("event_time").alias("time_id"))
