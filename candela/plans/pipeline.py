@@ -148,11 +148,14 @@ def advance_hot_rows(hot: DataFrame, fact: DataFrame, buckets: DataFrame, rebuil
     ``rebuilt`` holds the facts those buckets have now, and ``hot`` was right
     before.  A symbol's new rows come from these two; only a symbol that lost
     a fact it had among its newest needs its older ones, from ``fact``.
+    Buckets and rebuilt facts may be many, so they are cut down to the few that
+    ``hot`` holds before they are compared with each other.
     """
     key = ["symbol", "time_id"]
-    touched = buckets.select("symbol", time_id("time_bucket").alias("time_id")).distinct()
-    changed = touched.select("symbol").distinct()
-    lost = hot.join(touched, key, "left_semi").join(rebuilt, key, "left_anti").select("symbol").distinct().checkpoint(eager=True)
+    held = hot.select(key)
+    changed = buckets.select("symbol").distinct()
+    touched = buckets.select("symbol", time_id("time_bucket").alias("time_id")).join(held, key, "left_semi")
+    lost = touched.join(rebuilt.select(key).join(held, key, "left_semi"), key, "left_anti").select("symbol").distinct().checkpoint(eager=True)
     columns = [c for c in hot.columns if c != "rn"]
     known = hot.join(changed, "symbol", "left_semi").join(touched, key, "left_anti").select(columns).unionByName(rebuilt.select(columns))
     if not lost.isEmpty():

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela import schemas
-from candela.functions.timecols import minute_start, time_id
+from candela.functions.timecols import minute_start
 from candela.operators import bars as B
 from candela.operators import ingest as I
 from candela.operators.reports import latest_bars_per_symbol
@@ -131,18 +131,15 @@ class TradeStreamJob:
         res = self.rebuild(requests, keep)
         self._judge(res.buckets, res.quarantine)
         if "hot" in steps:
-            st.initialize("hot_bars", self._hot_bars(res.buckets))
+            st.initialize("hot_bars", self._hot_bars(res))
 
-    def _hot_bars(self, buckets: DataFrame) -> DataFrame:
-        """The newest facts of every symbol after ``buckets`` were rebuilt."""
+    def _hot_bars(self, res: StepResult) -> DataFrame:
+        """The newest facts of every symbol after a rebuild."""
         st = self.store
         fact = st.read("bar_fact")
         if not st.exists("hot_bars"):
             return latest_bars_per_symbol(fact, None, self.hot_rows)
-        dates = buckets.select(F.to_date("time_bucket").alias("d")).distinct()
-        touched = buckets.select("symbol", time_id("time_bucket").alias("time_id"))
-        rebuilt = st.read_partitions("bar_fact", dates).join(touched, ["symbol", "time_id"], "left_semi")
-        return advance_hot_rows(st.read("hot_bars"), fact, buckets, rebuilt, self.hot_rows)
+        return advance_hot_rows(st.read("hot_bars"), fact, res.buckets, conform(B.bars_as_facts(res.bars), "bar_fact"), self.hot_rows)
 
     def rebuild(self, requests: DataFrame, keep: Materialize = checkpointed) -> StepResult:
         """Rebuild the store's bars, minutes and facts of distinct (symbol, time_bucket) buckets from its raw trades.

@@ -174,6 +174,20 @@ def test_hot_rows_follow_corrections(spark):
     assert land(2, ("e3", 6.0, 0)) == [(1, 2, 5.0), (2, 1, 1.0)]
 
 
+def test_hot_rows_do_not_read_rebuilt_facts_back(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="candela-hot-")
+    store = _store(spark, folder)
+    job = TradeStreamJob(spark, store, ("raw", "bars", "hot"))
+    read, first = [], TableStore.read_partitions
+    monkeypatch.setattr(TableStore, "read_partitions", lambda st, name, dates: read.append(name) or first(st, name, dates))
+    for n in range(2):
+        read.clear()
+        _land(spark, folder, n, [(n, _payload(f"e{n}", "AAA", 1.0 + n, n, 0), 10)])
+        job.run(f"{folder}/landing/part=*", f"{folder}/checkpoint")
+        assert read.count("bar_fact") == 1
+    assert [(r.rn, float(r.close_price)) for r in store.read("hot_bars").orderBy("rn").collect()] == [(1, 2.0), (2, 1.0)]
+
+
 def test_a_minute_that_does_not_fit_is_kept_to_itself(spark, monkeypatch):
     folder = tempfile.mkdtemp(prefix="candela-large-")
     store = _store(spark, folder)
